@@ -39,7 +39,7 @@ def split_fields(line: Column) -> tuple[Column, list[Column]]:
     parts = F.split(line, ",", -1)
     well_formed = F.when(quoted, F.regexp_like(line, F.lit(LINE_PATTERN))).otherwise(F.size(parts) == N_FIELDS)
     fields = [
-        F.when(quoted, _unquote(F.regexp_extract(line, LINE_PATTERN, i + 1))).otherwise(parts[i])
+        F.when(quoted, _unquote(F.regexp_extract(line, LINE_PATTERN, i + 1))).otherwise(F.get(parts, i))
         for i in range(N_FIELDS)
     ]
     return well_formed, fields

@@ -78,7 +78,18 @@ def group_gap(
     either mean is NULL) and ``higher_salary_gender`` (``a``, ``b`` or
     ``'Equal'``, which also covers a missing mean).
     """
-    cells = category_cells(df, keys, category, value)
+    return gap_from_cells(category_cells(df, keys, category, value), keys, category, a, b, scale)
+
+
+def gap_from_cells(
+    cells: DataFrame,
+    keys: Sequence[str],
+    category: str = "gender",
+    a: str = "Male",
+    b: str = "Female",
+    scale: int = 4,
+) -> DataFrame:
+    """:func:`group_gap` from per-(group, category) ``total`` and ``salaried`` columns."""
     cat = F.col(category)
     per = cells.groupBy(*keys).agg(
         F.count(cat).alias("n_categories"),

@@ -33,6 +33,11 @@ def bin_growth(
     agg = df.groupBy(*keys, band_code(F.col(col), bands).alias(code)).agg(
         F.sum(v).alias("total"), F.count(v).alias("salaried")
     )
+    return growth_from_totals(agg, keys, code)
+
+
+def growth_from_totals(agg: DataFrame, keys: Sequence[str] = (), code: str = "max_years") -> DataFrame:
+    """:func:`bin_growth` from per-band ``total`` and ``salaried`` columns."""
     m4 = half_away_ratio(F.col("total"), F.col("salaried"), 4)
     w = Window.partitionBy(*keys).orderBy(F.col(code).asc_nulls_first())
     return agg.select(

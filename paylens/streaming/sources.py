@@ -9,7 +9,7 @@ from paylens.schema import EXPORT_LINE_SCHEMA, PAY_RECORD_SCHEMA
 
 
 def _file_stream(spark: SparkSession, schema, folder: str, file_glob: str | None, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
@@ -20,7 +20,7 @@ def _file_stream(spark: SparkSession, schema, folder: str, file_glob: str | None
 def export_line_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Export lines landing as Parquet files in ``folder``, oldest file first.
+    """Export lines landing as Parquet files in ``folder`` or its sub-folders, oldest file first.
 
     The file source takes files in modification-time order, which is the
     order in which deliveries land (``received_at``); a file is read whole

@@ -24,7 +24,7 @@ class Band:
     code: int | None = None
 
 
-# Five-year age bands of the original pay report, then an open band from 60.
+# Five-year age bands of the pay report, then an open band from 60.
 AGE_BANDS: tuple[Band, ...] = (
     Band(20, 24, "20-24"),
     Band(25, 29, "25-29"),
@@ -37,7 +37,7 @@ AGE_BANDS: tuple[Band, ...] = (
     Band(60, None, "60+"),
 )
 
-# Experience bands of the original report: labels contain spaces, the first band
+# Experience bands of the pay report: labels contain spaces, the first band
 # is a year wider, and each band's code is its upper year (33 for the open band).
 EXPERIENCE_BANDS: tuple[Band, ...] = (
     Band(0, 3, "0 - 3", 3),

@@ -11,8 +11,10 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from paylens.operators.joins import broadcast_if_small
+from paylens.sources.tables import spread
 
 CATEGORICAL = ("gender", "education_level", "job_title")
 NUMERIC = ("age", "years_of_experience")
@@ -34,7 +36,9 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     """Imputation, one-hot encoding and a ridge-regularised linear regression.
 
     NULL categories get their own level (``handleInvalid='keep'``) and NULL
-    numbers the training mean, so every record can be scored.
+    numbers the training mean, so every record can be scored.  With up to
+    4096 features Spark solves the normal equations from one distributed
+    aggregation; beyond that it iterates with L-BFGS.
     """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
@@ -46,7 +50,9 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
     )
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, maxIter=100)
+    model = LinearRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="auto", maxIter=100
+    )
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 
@@ -63,18 +69,32 @@ def fit_salary_model(
 ) -> tuple[PipelineModel, dict[str, float], DataFrame]:
     """Fit on records with a salary, holding out ``test_fraction`` of them.
 
+    The labelled records get a uniform draw and are kept in memory (spilling
+    to disk) while the pipeline's stages make their passes over them, then
+    released; the draw splits them without the per-partition sort that
+    ``randomSplit`` repeats on every pass.
+
     Returns the model, held-out metrics (``rmse``, ``r2``, ``mae``, sizes) and
     the prepared records (rare titles merged) to score.
     """
     prepared = _features(_with_rare_titles(df, "job_title", min_title_records))
-    labelled = prepared.where(F.col("label").isNotNull())
-    train, test = labelled.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    model = salary_pipeline().fit(train)
-    scored = model.transform(test)
-    metrics = {
-        m: RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=m).evaluate(scored)
-        for m in ("rmse", "r2", "mae")
-    }
+    labelled = (
+        spread(prepared.where(F.col("label").isNotNull()))
+        .withColumn("_u", F.rand(seed))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        held_out = F.col("_u") < F.lit(test_fraction)
+        train, test = labelled.where(~held_out), labelled.where(held_out)
+        model = salary_pipeline().fit(train)
+        scored = model.transform(test).select("label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+        metrics = {
+            m: RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=m).evaluate(scored)
+            for m in ("rmse", "r2", "mae")
+        }
+        scored.unpersist()
+    finally:
+        labelled.unpersist()
     return model, metrics, prepared
 
 

@@ -151,22 +151,19 @@ QUALIFY count(*) OVER (PARTITION BY column_name, canonical) >= 2
 """
 
 
-def _ingest(spark: SparkSession, folder: str) -> tuple[str, str, str]:
-    root = new_run_dir(spark, "ingest_exports")
-    records, quarantine = exports.ingest_exports(spark, export_lines(spark, folder), root)
-    return records, quarantine, f"{root}/manifest"
+def _ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = exports.ingest_exports(spark, export_lines(spark, folder), new_run_dir(spark, "ingest_exports"))
+    return exports.read_committed(spark, root)
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every export line into typed records, write them and read back the committed table."""
-    records, _, manifest = _ingest(spark, folder)
-    return exports.read_committed(spark, records, manifest).select(*exports.RECORD_COLUMNS)
+    return exports.records_of(_ingest(spark, folder))
 
 
 def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines the ingest rejects, as written to the quarantine table."""
-    _, quarantine, manifest = _ingest(spark, folder)
-    return exports.read_committed(spark, quarantine, manifest).select(*exports.QUARANTINE_COLUMNS)
+    return exports.quarantine_of(_ingest(spark, folder)).select(*exports.QUARANTINE_COLUMNS)
 
 
 def export_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,7 +102,7 @@ def gender_gap_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Male-female gap of 4 dp means per title with exactly two genders.
 
     A title with Other and only one of Male and Female also has two genders;
-    its gap is NULL and it is labelled 'Equal', as the original report does.
+    its gap is NULL and it is labelled 'Equal', by the report's definition.
     """
     return (
         _title_gaps(spark, folder)
@@ -386,13 +386,13 @@ SELECT job_title, {_MEAN4} AS avg_sal, {_EXP_SQL} AS age_groups FROM cleaned
 WHERE job_title = 'Data Scientist' GROUP BY job_title, age_groups ORDER BY avg_sal DESC NULLS LAST
 """
 
-# Career ranges of the original report.  Its fourth cohort selects Data
-# Scientists, not Software Engineers; the report's conclusions rest on that.
+# Career ranges of the progression report.  By its definition the fourth
+# cohort selects Data Scientists, not Software Engineers.
 PROGRESSION_RANGES = (("0-5", 0, 5), ("5-10", 5, 10), ("10-15", 10, 15), ("15-20", 15, 20))
 
 
 def report_cohorts(education: str) -> list[Cohort]:
-    """The four cohorts of the original progression report for one education level."""
+    """The four cohorts of the progression report for one education level."""
     titles = (SOFTWARE_ENGINEER, SOFTWARE_ENGINEER, SOFTWARE_ENGINEER, DATA_SCIENTIST)
     return [Cohort(label, t, education, lo, hi) for (label, lo, hi), t in zip(PROGRESSION_RANGES, titles)]
 

@@ -16,7 +16,6 @@ from paylens.functions.exact import half_away_ratio, money
 from paylens.operators.gaps import gap_from_cells
 from paylens.operators.progression import growth_from_totals
 from paylens.session import new_run_dir
-from paylens.sources.exports import RECORD_COLUMNS
 from paylens.streaming import aggregates as agg
 from paylens.streaming import exports as sx
 
@@ -28,14 +27,14 @@ def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines ingested as a restartable stream; the records it appended."""
     root = new_run_dir(spark, "stream_ingest_exports")
     sx.ingest_stream(spark, folder, root, file_glob=EXPORT_FILES)
-    return sx.read_stream_table(spark, f"{root}/records", RECORD_COLUMNS)
+    return sx.stream_records(spark, root)
 
 
 def stream_clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines ingested and cleaned as a restartable stream; the snapshot rows it appended."""
     root = new_run_dir(spark, "stream_clean_snapshot")
     sx.ingest_stream(spark, folder, root, clean=True, file_glob=EXPORT_FILES)
-    return sx.read_stream_table(spark, f"{root}/records", RECORD_COLUMNS)
+    return sx.stream_records(spark, root)
 
 
 def stream_education_label_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paylens.functions.csvline import drop_one_cr, parse_pay_line
 from paylens.functions.text import BOM, LATIN1_BOM, header_name_col
 from paylens.schema import EXPORT_HEADERS, PAY_COLUMNS
+from paylens.sources.tables import spread
 
 RECORD_COLUMNS = ("export_file", "line_no", *PAY_COLUMNS)
 QUARANTINE_COLUMNS = ("line_id", "export_file", "line_no", "line")
@@ -98,6 +99,36 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS, "reason")
 
 
+def status_rows(classified: DataFrame) -> DataFrame:
+    """Classified lines in one layout for both outcomes, tagged by ``status``.
+
+    Accepted rows keep their parsed values and drop the raw text; rejected
+    rows keep the raw text and reason and drop the values.  Writing this once,
+    partitioned by ``status``, parses every line once and yields the records
+    table (``status=accepted``) and the quarantine table (``status=rejected``).
+    """
+    acc = F.col("accepted")
+    return classified.select(
+        F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "line_id",
+        "export_file",
+        "line_no",
+        F.when(~acc, F.col("line")).alias("line"),
+        "reason",
+        *[F.when(acc, F.col(c)).alias(c) for c in PAY_COLUMNS],
+    )
+
+
+def records_of(status_table: DataFrame) -> DataFrame:
+    """The accepted records of a status-partitioned table."""
+    return status_table.where(F.col("status") == F.lit("accepted")).select(*RECORD_COLUMNS)
+
+
+def quarantine_of(status_table: DataFrame) -> DataFrame:
+    """The rejected lines of a status-partitioned table."""
+    return status_table.where(F.col("status") == F.lit("rejected")).select(*QUARANTINE_COLUMNS, "reason")
+
+
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per export file: lines, header form, accepted and rejected lines, times and delay.
 
@@ -106,7 +137,7 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     """
     accepted, _, _ = parse_pay_line(F.col("line"))
     is_header = F.col("line_no") == 1
-    per_file = lines.groupBy("export_file").agg(
+    per_file = spread(lines).groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(F.when(is_header, header_form(F.col("line")))).alias("header_form"),
         F.max(F.when(is_header, header_is_valid(F.col("line")).cast("int"))).alias("_header_ok"),
@@ -130,27 +161,26 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_exports(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, str]:
+def ingest_exports(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Write the records and the quarantine of every export file not yet ingested.
 
-    Layout below ``root``: ``records/run=<id>``, ``quarantine/run=<id>`` and
-    the commit log ``manifest/run=<id>`` listing the files a run ingested.
-    The manifest is written last, so a run that dies part-way leaves output
-    no reader sees, and its files are taken again by the next run.  Files
-    already in the manifest are skipped, so each file is ingested once.
-    Returns the paths of the records and quarantine tables.
+    Layout below ``root``: ``lines/run=<id>/status=accepted`` (the records),
+    ``lines/run=<id>/status=rejected`` (the quarantine), both from one parse
+    and one write, and the commit log ``manifest/run=<id>`` listing the files
+    a run ingested.  The manifest is written last, so a run that dies
+    part-way leaves output no reader sees, and its files are taken again by
+    the next run.  Files already in the manifest are skipped, so each file is
+    ingested once.  Returns ``root``.
     """
     run = uuid.uuid4().hex
     manifest = f"{root}/manifest"
     done = committed_files(spark, manifest)
     todo = lines if done is None else lines.join(done, "export_file", "left_anti")
-    classified = classify_lines(todo)
-    accepted_records(classified).write.parquet(f"{root}/records/run={run}")
-    rejected_lines(classified).write.parquet(f"{root}/quarantine/run={run}")
+    status_rows(classify_lines(spread(todo))).write.partitionBy("status").parquet(f"{root}/lines/run={run}")
     todo.select("export_file").distinct().withColumn("ingested_at", F.current_timestamp()).write.parquet(
         f"{manifest}/run={run}"
     )
-    return f"{root}/records", f"{root}/quarantine"
+    return root
 
 
 def committed_files(spark: SparkSession, manifest: str) -> DataFrame | None:
@@ -161,7 +191,7 @@ def committed_files(spark: SparkSession, manifest: str) -> DataFrame | None:
         return None
 
 
-def read_committed(spark: SparkSession, table: str, manifest: str) -> DataFrame:
-    """Rows of ``table`` written by runs that committed to the manifest."""
-    runs = spark.read.parquet(manifest).select("run").distinct()
-    return spark.read.parquet(table).join(runs, "run", "left_semi").drop("run")
+def read_committed(spark: SparkSession, root: str) -> DataFrame:
+    """Status-partitioned lines written by runs that committed to the manifest."""
+    runs = spark.read.parquet(f"{root}/manifest").select("run").distinct()
+    return spark.read.parquet(f"{root}/lines").join(runs, "run", "left_semi").drop("run")

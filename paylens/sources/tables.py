@@ -23,3 +23,17 @@ def read_pay_records(spark: SparkSession, path: str) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least as many partitions as there are cores.
+
+    For CPU-heavy stages (parsing, model fitting) over inputs that arrive in
+    fewer partitions than cores, such as one small file.  Large inputs already
+    have many more partitions than cores and pass through untouched, so no
+    shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators.cleaning import clean_records
+from paylens.operators.cleaning import strip_suffix_token
 from paylens.sources import exports
+from paylens.sources.tables import spread
 from paylens.streaming.sources import export_line_stream, run_until_caught_up, write_batch
 
 
@@ -20,20 +21,20 @@ def ingest_stream(
 ) -> None:
     """Ingest every export file that has landed in ``folder`` and stop.
 
-    Accepted lines are appended to ``root/records`` (cleaned first when
-    ``clean``, which also drops blank-education records) and rejected lines to
-    ``root/quarantine``.  Progress lives in ``root/_checkpoint``: calling this
+    Each batch's lines are parsed once and written once to ``root/lines``,
+    partitioned by ``status``: accepted records (cleaned first when ``clean``,
+    which also drops blank-education records) and rejected lines, the
+    quarantine.  Progress lives in ``root/_checkpoint``: calling this
     again takes only files that landed since, and a batch interrupted by a
     failure is replayed into the same partitions.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = exports.classify_lines(batch)
-        records = exports.accepted_records(classified)
+        rows = exports.status_rows(exports.classify_lines(spread(batch)))
         if clean:
-            records = clean_records(records)
-        write_batch(records, f"{root}/records", batch_id)
-        write_batch(exports.rejected_lines(classified), f"{root}/quarantine", batch_id)
+            blank = (F.col("status") == F.lit("accepted")) & F.col("education_level").eqNullSafe(F.lit(""))
+            rows = strip_suffix_token(rows.where(~blank), "education_level", " Degree")
+        write_batch(rows, f"{root}/lines", batch_id, partition_by="status")
 
     query = (
         export_line_stream(spark, folder, file_glob, max_files)
@@ -45,9 +46,14 @@ def ingest_stream(
     run_until_caught_up(query)
 
 
-def read_stream_table(spark: SparkSession, table: str, columns) -> DataFrame:
-    """All rows a streaming job has written to ``table``."""
-    return spark.read.parquet(table).select(*columns)
+def stream_records(spark: SparkSession, root: str) -> DataFrame:
+    """All records an ingest stream has appended."""
+    return exports.records_of(spark.read.parquet(f"{root}/lines"))
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All lines an ingest stream has quarantined."""
+    return exports.quarantine_of(spark.read.parquet(f"{root}/lines"))
 
 
 def label_count_stream(
@@ -56,7 +62,7 @@ def label_count_stream(
     """Count raw education labels of accepted lines per micro-batch into ``root/partials``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = exports.accepted_records(exports.classify_lines(batch))
+        records = exports.accepted_records(exports.classify_lines(spread(batch)))
         partial = records.groupBy("education_level").agg(F.count(F.col("education_level")).alias("cnt"))
         write_batch(partial, f"{root}/partials", batch_id)
 
@@ -91,7 +97,7 @@ def daily_volume_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.to_date(F.col("exported_at"))
-        classified = exports.classify_lines(batch).select(day.alias("export_day"), "accepted")
+        classified = exports.classify_lines(spread(batch)).select(day.alias("export_day"), "accepted")
         headers = batch.where(F.col("line_no") == 1).select(
             day.alias("export_day"),
             (F.col("received_at") > F.col("exported_at") + F.expr("INTERVAL 24 HOURS")).alias("late"),

@@ -36,9 +36,12 @@ def pay_record_stream(
     return _file_stream(spark, PAY_RECORD_SCHEMA, folder, file_glob, max_files)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>`` of ``table``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table}/batch={batch_id}")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -1,4 +1,4 @@
-"""Small hand-built tables covering rounding, bands, NULLs and the kept quirks of the original report."""
+"""Small hand-built tables covering rounding, bands, NULLs and the report's deliberate definitions."""
 
 from __future__ import annotations
 

@@ -47,12 +47,12 @@ def test_ingest_restart_takes_only_new_files(spark, sf_small):
     header = lines.where(F.col("line_no") == 1)
     _land(first, landing, "d1")
     sx.ingest_stream(spark, landing, root)
-    after_first = spark.read.parquet(f"{root}/records").count()
+    after_first = sx.stream_records(spark, root).count()
     sx.ingest_stream(spark, landing, root)
-    assert spark.read.parquet(f"{root}/records").count() == after_first
+    assert sx.stream_records(spark, root).count() == after_first
     _land(second.unionByName(header.withColumn("line_id", F.col("line_id") + 10**9)), landing, "d2")
     sx.ingest_stream(spark, landing, root)
-    got = spark_rows(sx.read_stream_table(spark, f"{root}/records", ["export_file", "line_no"]))
+    got = spark_rows(sx.stream_records(spark, root).select("export_file", "line_no"))
     want = spark_rows(ingest.ingest_exports(spark, sf_small).select("export_file", "line_no"))
     assert rows_equal(got, want) is None
 

@@ -25,13 +25,17 @@ def header_name_col(raw: Column) -> Column:
     return F.replace(F.lower(stripped), F.lit(" "), F.lit("_"))
 
 
+# White-space characters removed around labels: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def canonical_label(value: Column) -> Column:
     """Leading and trailing white space removed, then lower-cased.
 
-    ``trim`` only removes spaces; the regular expression removes any Unicode
-    white space, as a canonical form of a label should.
+    A character-set trim, cheaper per row than a regular expression.
     """
-    return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
+    return F.lower(F.trim(value, F.lit(WHITE_SPACE)))
 
 
 def is_blank_text(value: Column) -> Column:

@@ -85,6 +85,11 @@ def label_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def utc_date(ts: F.Column) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def daily_volume_stream(
     spark: SparkSession, folder: str, root: str, file_glob: str | None = None, max_files: int | None = None
 ) -> None:
@@ -96,7 +101,7 @@ def daily_volume_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date(F.col("exported_at"))
+        day = utc_date(F.col("exported_at"))
         classified = exports.classify_lines(spread(batch)).select(day.alias("export_day"), "accepted")
         headers = batch.where(F.col("line_no") == 1).select(
             day.alias("export_day"),

@@ -80,3 +80,16 @@ def test_daily_volume_and_label_audit(spark, sf_small):
     labels = {r["education_level"]: r["cnt"] for r in streams.stream_education_label_audit(spark, sf_small).collect()}
     records = ingest.ingest_exports(spark, sf_small).groupBy("education_level").count().collect()
     assert labels == {r[0]: r[1] for r in records}
+
+
+def test_export_day_is_the_utc_date(spark):
+    df = spark.createDataFrame([(1,)], "x int").selectExpr(
+        "timestamp_seconds(1735689599) AS a", "timestamp_seconds(1735689600) AS b"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = df.select(sx.utc_date(F.col("a")).alias("a"), sx.utc_date(F.col("b")).alias("b")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (str(row["a"]), str(row["b"])) == ("2024-12-31", "2025-01-01")

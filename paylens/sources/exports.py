@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.csvline import drop_one_cr, parse_pay_line
 from paylens.functions.text import BOM, LATIN1_BOM, header_name_col
+from paylens.operators.joins import broadcast_if_small
 from paylens.schema import EXPORT_HEADERS, PAY_COLUMNS
 from paylens.sources.tables import spread
 
@@ -67,10 +68,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     A file whose header is not the pay-record header has all its lines
     rejected.  The header check joins each line to the list of files with a
-    bad header; that list is normally empty, so adaptive execution turns the
-    join into a broadcast at run time.
+    bad header.  That list is normally empty; it is broadcast after a size
+    check, so the lines are never shuffled for it, and only a list too large
+    to broadcast falls back to a shuffle join.
     """
-    bad_headers = (
+    bad_headers = broadcast_if_small(
         lines.where((F.col("line_no") == 1) & ~header_is_valid(F.col("line")))
         .select("export_file")
         .distinct()

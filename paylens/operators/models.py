@@ -121,22 +121,24 @@ def adjusted_gap(
     The fixed-effects least-squares estimate of the coefficient on the ``b``
     indicator equals sum(S_fy) / sum(S_ff), the within-cell co-moments of the
     indicator and pay summed over cells.  Each cell's moments come from one
-    aggregation whose sums are exact whole numbers, so the whole estimate is
-    two aggregations with no join.  The standard error assumes equal residual
+    aggregation whose sums are exact whole numbers (long sums, and a wide
+    decimal only for the sum of squares), so the whole estimate is two
+    aggregations with no join.  The standard error assumes equal residual
     variance; degrees of freedom are records - cells - 1.  One row.
     """
     cat = F.col(category)
     rows = df.where(cat.isin(a, b) & F.col(value).isNotNull())
-    f = F.when(cat == F.lit(b), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)")
-    y = F.col(value).cast("decimal(38,0)")
+    is_b = cat == F.lit(b)
+    y = F.col(value)
+    wide = "decimal(38,0)"
     per_cell = rows.groupBy(*cells).agg(
-        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"),
-        F.sum(f).alias("sf"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_b).alias("sf"),
         F.sum(y).alias("sy"),
-        F.sum(f * y).alias("sfy"),
-        F.sum(y * y).alias("syy"),
+        F.sum(F.when(is_b, y).otherwise(F.lit(0))).alias("sfy"),
+        F.sum(y.cast(wide) * y.cast(wide)).alias("syy"),
     )
-    n, sf, sy, sfy, syy = (F.col(c) for c in ("n", "sf", "sy", "sfy", "syy"))
+    n, sf, sy, sfy, syy = (F.col(c).cast(wide) for c in ("n", "sf", "sy", "sfy", "syy"))
     moments = per_cell.select(
         n,
         sf,

@@ -93,3 +93,15 @@ def test_export_day_is_the_utc_date(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (str(row["a"]), str(row["b"])) == ("2024-12-31", "2025-01-01")
+
+
+def test_many_small_batches_give_the_same_totals(spark, sf_small):
+    rows = raw_records(spark, sf_small)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for i, cond in enumerate(["age < 30", "age >= 30 AND age < 45", "age >= 45 OR age IS NULL"]):
+        _land(rows.where(cond), landing, f"part{i}")
+    aggregates.running_totals(spark, landing, root, [F.col("job_title")], max_files=1)
+    assert spark.read.parquet(f"{root}/changelog").select("batch").distinct().count() == 3
+    t = aggregates.current_totals(spark, root, ["job_title"])
+    got = t.select(half_away_ratio(F.col("total"), F.col("salaried"), 2).cast("double"), "job_title")
+    assert rows_equal(spark_rows(got), spark_rows(reports.salary_by_title(spark, sf_small))) is None

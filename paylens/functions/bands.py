@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -82,6 +82,33 @@ def band_code(value: Column, bands: Sequence[Band]) -> Column:
     return expr
 
 
-def in_band_spec(value: Column, low: Column, high: Column) -> Column:
-    """Membership test against a band table row: ``low <= v <= high``, open when ``high`` is NULL."""
-    return (value >= low) & (high.isNull() | (value <= high))
+# Most bands a band set of a parameter table may define.
+MAX_BANDS = 10_000
+
+
+def band_matches(value: Column, bands: Sequence[Band]) -> Column:
+    """Array of the labels of every band holding ``value`` (empty if none).
+
+    Bands of a table may overlap; a value then belongs to each of them, as a
+    range join would give, but without a join.
+    """
+    return F.array_compact(F.array(*[F.when(_member(value, b), F.lit(b.label)) for b in bands]))
+
+
+def bands_from_table(specs: DataFrame, band_set: str, max_bands: int = MAX_BANDS) -> tuple[Band, ...]:
+    """The bands of one set of a band table, in ordinal order.
+
+    A band table is a small parameter table: its rows for one set are read,
+    after checking there are at most ``max_bands`` of them, and become column
+    expressions, so banding a record is a projection and needs no join.
+    """
+    rows = (
+        specs.where(F.col("band_set") == F.lit(band_set))
+        .orderBy("ordinal")
+        .select("low", "high", "label")
+        .limit(max_bands + 1)
+        .collect()
+    )
+    if len(rows) > max_bands:
+        raise ValueError(f"band set {band_set!r} has more than {max_bands} bands")
+    return tuple(Band(r["low"], r["high"], r["label"]) for r in rows)

@@ -21,14 +21,17 @@ NUMERIC = ("age", "years_of_experience")
 RARE_LABEL = "(rare)"
 
 
-def _with_rare_titles(df: DataFrame, title: str, min_records: int) -> DataFrame:
-    """Replace titles with fewer than ``min_records`` records by one shared label.
+def _with_rare_titles(df: DataFrame, title: str, min_records: int, min_share: float = 1e-6) -> DataFrame:
+    """Replace rare titles by one shared label.
 
-    Keeps the feature space bounded as the long tail of titles grows.
+    A title is kept with at least ``min_records`` records and at least
+    ``min_share`` of all records, so at most ``1 / min_share`` titles become
+    features however long the tail of titles grows.
     """
     counts = df.groupBy(title).agg(F.count(F.lit(1)).alias("_title_records"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     joined = df.join(broadcast_if_small(counts), df[title].eqNullSafe(counts[title]), "left").drop(counts[title])
-    keep = F.col("_title_records") >= min_records
+    keep = (F.col("_title_records") >= min_records) & (F.col("_title_records") >= F.lit(min_share) * total)
     return joined.withColumn(title, F.when(keep, F.col(title)).otherwise(F.lit(RARE_LABEL))).drop("_title_records")
 
 

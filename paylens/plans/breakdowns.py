@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_label, in_band_spec
+from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_label, band_matches, bands_from_table
 from paylens.functions.exact import exact_mean, money, share_percent
 from paylens.functions.text import canonical_label
 from paylens.operators.aggregates import group_mean, group_profile
@@ -363,26 +363,27 @@ GROUP BY c.cohort_id, c.cohort_set, c.ordinal, c.cohort_label
 BAND_SET_COLUMNS = {"age": "age", "experience": "years_of_experience", "salary": "salary"}
 
 
-def _banded(records: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each record once per band set, with the label of its band (NULL if none).
+def _tag_with_set(name: str):
+    def tag(label):
+        return F.struct(F.lit(name).alias("band_set"), label.alias("label"))
 
-    The band table is small and broadcast after a size check; the join is a
-    hash join on the set name with the range as a join condition.
-    """
-    sets = F.array(
-        *[F.struct(F.lit(name).alias("band_set"), F.col(col).cast("double").alias("v")) for name, col in BAND_SET_COLUMNS.items()]
-    )
-    per_set = records.select(F.explode(sets).alias("_b"), "salary").select("_b.band_set", "_b.v", "salary")
-    s = broadcast_if_small(specs.select(F.col("band_set").alias("_set"), "low", "high", "label"))
-    joined = per_set.join(
-        s, (per_set["band_set"] == s["_set"]) & in_band_spec(per_set["v"], s["low"], s["high"]), "left"
-    )
-    return joined.select("band_set", "label", "salary")
+    return tag
 
 
 def band_summary_by_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Record count and 2 dp mean salary per band of every band set in the band table."""
-    banded = _banded(cleaned(spark, folder), spec_table(spark, folder, "band_specs"))
+    """Record count and 2 dp mean salary per band of every band set in the band table.
+
+    Each record gets, per set, the labels of every band holding its value (a
+    NULL label when none does); the (set, label) pairs are exploded and
+    aggregated.  Overlapping bands each count the record, as membership asks.
+    """
+    specs = spec_table(spark, folder, "band_specs")
+    per_set = []
+    for name, col in BAND_SET_COLUMNS.items():
+        matches = band_matches(F.col(col).cast("double"), bands_from_table(specs, name))
+        labels = F.when(F.size(matches) > 0, matches).otherwise(F.array(F.lit(None).cast("string")))
+        per_set.append(F.transform(labels, _tag_with_set(name)))
+    banded = cleaned(spark, folder).select(F.explode(F.concat(*per_set)).alias("_b"), "salary").select("_b.*", "salary")
     out = banded.groupBy("band_set", "label").agg(
         F.count(F.lit(1)).alias("records"), exact_mean(F.col("salary"), 2).alias("avg_sal")
     )
@@ -402,18 +403,25 @@ GROUP BY v.band_set, b.label
 
 
 def salary_histogram_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per salary band and gender, with the share of that gender's records."""
-    specs = spec_table(spark, folder, "band_specs").where(F.col("band_set") == F.lit("salary"))
-    s = broadcast_if_small(specs.select("low", "high", "label"))
-    rows = cleaned(spark, folder).select("gender", "salary")
-    joined = rows.join(s, in_band_spec(rows["salary"].cast("double"), s["low"], s["high"]), "left")
-    cells = joined.groupBy("label", "gender").agg(F.count(F.lit(1)).alias("records"))
+    """Records per salary band and gender, with the share of that gender's records.
+
+    A record counts in every band holding its salary, or once with a NULL
+    label; the share divides by the gender's number of records, counted from
+    the first exploded row of each record.
+    """
+    bands = bands_from_table(spec_table(spark, folder, "band_specs"), "salary")
+    matches = band_matches(F.col("salary").cast("double"), bands)
+    rows = cleaned(spark, folder).select("gender", F.posexplode_outer(matches).alias("_pos", "label"))
+    cells = rows.groupBy("label", "gender").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.coalesce(F.col("_pos"), F.lit(0)) == 0).alias("_firsts"),
+    )
     w = Window.partitionBy("gender")
     return cells.select(
         "label",
         "gender",
         F.col("records").cast("bigint"),
-        (F.col("records").cast("double") / F.sum("records").over(w).cast("double")).alias("share"),
+        (F.col("records").cast("double") / F.sum("_firsts").over(w).cast("double")).alias("share"),
     )
 
 
@@ -422,7 +430,8 @@ WITH {CLEANED_CTE},
 c AS (SELECT b.label, r.gender, count(*) AS records
       FROM cleaned r LEFT JOIN (SELECT * FROM band_specs WHERE band_set = 'salary') b
         ON r.salary >= b.low AND (b.high IS NULL OR r.salary <= b.high)
-      GROUP BY b.label, r.gender)
-SELECT label, gender, records, CAST(records AS DOUBLE) / CAST(sum(records) OVER (PARTITION BY gender) AS DOUBLE) AS share
-FROM c
+      GROUP BY b.label, r.gender),
+t AS (SELECT gender, count(*) AS n FROM cleaned GROUP BY gender)
+SELECT c.label, c.gender, c.records, CAST(c.records AS DOUBLE) / CAST(t.n AS DOUBLE) AS share
+FROM c JOIN t ON c.gender IS NOT DISTINCT FROM t.gender
 """

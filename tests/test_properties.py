@@ -57,3 +57,27 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 def test_one_scan_for_all_cohorts(spark, sf_small):
     plan = _plan(reports.progression_bachelors(spark, sf_small))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_no_pairs_or_python_in_any_batch_plan(spark, sf_small):
+    from paylens.plans import ingest, models
+
+    forbidden = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+    mods = (reports, breakdowns, statistics, ingest, models)
+    skip = {"salary_trimmed_mean_by_title", "salary_model", "title_pay_clusters", "ingest_exports", "export_quarantine"}
+    checked = 0
+    for mod in mods:
+        for name in dir(mod):
+            fn = getattr(mod, name)
+            if name.startswith("_") or name in skip or not callable(fn) or getattr(fn, "__module__", "") != mod.__name__:
+                continue
+            try:
+                df = fn(spark, sf_small)
+            except TypeError:
+                continue
+            if not hasattr(df, "_jdf"):
+                continue
+            plan = _plan(df)
+            assert not [f for f in forbidden if f in plan], name
+            checked += 1
+    assert checked > 50

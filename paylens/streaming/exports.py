@@ -95,22 +95,21 @@ def daily_volume_stream(
 ) -> None:
     """Per-batch counts of files, accepted and rejected lines and late files per export day.
 
-    A file counts once through its header line; it is late when it landed
-    more than 24 hours after export.  No watermark is used, so a late file is
+    A landed file is read whole within one batch, so counting its distinct
+    files per batch counts each file once; it is late when it landed more
+    than 24 hours after export.  No watermark is used, so a late file is
     added to its own export day however late it lands.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = utc_date(F.col("exported_at"))
         classified = exports.classify_lines(spread(batch)).select(day.alias("export_day"), "accepted")
-        headers = batch.where(F.col("line_no") == 1).select(
-            day.alias("export_day"),
-            (F.col("received_at") > F.col("exported_at") + F.expr("INTERVAL 24 HOURS")).alias("late"),
-        )
+        late = F.col("received_at") > F.col("exported_at") + F.expr("INTERVAL 24 HOURS")
+        per_file = batch.groupBy(day.alias("export_day"), "export_file").agg(F.max(late).alias("late"))
         lines = classified.groupBy("export_day").agg(
             F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
         )
-        files = headers.groupBy("export_day").agg(
+        files = per_file.groupBy("export_day").agg(
             F.count(F.lit(1)).alias("files"), F.count_if(F.col("late")).alias("late_files")
         )
         write_batch(files.join(lines, "export_day", "full"), f"{root}/partials", batch_id)

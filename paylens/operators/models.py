@@ -118,6 +118,7 @@ def adjusted_gap(
     b: str = "Female",
     value: str = "salary",
     z: float = 1.959963984540054,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Gap ``b - a`` in pay within cells (fixed effects), with a normal confidence interval.
 
@@ -127,14 +128,15 @@ def adjusted_gap(
     aggregation whose sums are exact whole numbers (long sums, and a wide
     decimal only for the sum of squares), so the whole estimate is two
     aggregations with no join.  The standard error assumes equal residual
-    variance; degrees of freedom are records - cells - 1.  One row.
+    variance; degrees of freedom are records - cells - 1.  One row, or one
+    row per value of the ``by`` keys, each estimated within its own cells.
     """
     cat = F.col(category)
     rows = df.where(cat.isin(a, b) & F.col(value).isNotNull())
     is_b = cat == F.lit(b)
     y = F.col(value)
     wide = "decimal(38,0)"
-    per_cell = rows.groupBy(*cells).agg(
+    per_cell = rows.groupBy(*by, *cells).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_b).alias("sf"),
         F.sum(y).alias("sy"),
@@ -143,6 +145,7 @@ def adjusted_gap(
     )
     n, sf, sy, sfy, syy = (F.col(c).cast(wide) for c in ("n", "sf", "sy", "sfy", "syy"))
     moments = per_cell.select(
+        *by,
         n,
         sf,
         sy,
@@ -151,7 +154,7 @@ def adjusted_gap(
         (_d(n * sfy - sf * sy) / _d(n)).alias("cfy"),
         (_d(n * syy - sy * sy) / _d(n)).alias("cyy"),
     )
-    tot = moments.agg(
+    tot = moments.groupBy(*by).agg(
         F.sum("n").alias("records"),
         F.count(F.lit(1)).alias("cells"),
         F.sum("sf").alias("n_b"),
@@ -164,13 +167,14 @@ def adjusted_gap(
     )
     beta = F.try_divide(F.col("cfy"), F.col("cff"))
     dof = F.col("records") - F.col("cells") - 1
-    rss = F.col("cyy") - beta * F.col("cfy")
-    se = F.sqrt(F.try_divide(F.try_divide(rss, _d(dof)), F.col("cff")))
+    rss = F.greatest(F.col("cyy") - beta * F.col("cfy"), F.lit(0.0))
+    se = F.when((dof > 0) & (F.col("cff") > 0), F.sqrt(rss / _d(dof) / F.col("cff")))
     n_a = F.col("records") - F.col("n_b")
     raw = F.try_divide(_d(F.col("sum_fy")), _d(F.col("n_b"))) - F.try_divide(
         _d(F.col("sum_y") - F.col("sum_fy")), _d(n_a)
     )
     return tot.select(
+        *by,
         F.col("records").cast("bigint").alias("records"),
         F.col("cells").cast("bigint").alias("cells"),
         F.col("mixed_cells").cast("bigint").alias("mixed_cells"),

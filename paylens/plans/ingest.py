@@ -169,3 +169,29 @@ def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def export_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: size, header form, accepted and rejected lines, and delay."""
     return exports.delivery_audit(export_lines(spark, folder))
+
+
+def export_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines that repeat the line before them in the same export file.
+
+    A self-join on (file, line number) with the next line: the key is unique
+    per line, so the join spreads evenly however large one file is.
+    """
+    lines = export_lines(spark, folder).select("line_id", "export_file", "line_no", "line")
+    before = lines.select(
+        F.col("export_file").alias("_file"), (F.col("line_no") + 1).alias("_next"), F.col("line").alias("_prev")
+    ).where(F.col("_next") > 2)
+    cond = (
+        (lines["export_file"] == before["_file"])
+        & (lines["line_no"] == before["_next"])
+        & (lines["line"] == before["_prev"])
+    )
+    return lines.join(before, cond, "left_semi")
+
+
+EXPORT_DUPLICATE_LINES_SQL = """
+SELECT b.line_id, b.export_file, b.line_no, b.line
+FROM pay_export_lines a JOIN pay_export_lines b
+  ON b.export_file = a.export_file AND b.line_no = a.line_no + 1 AND b.line = a.line
+WHERE a.line_no >= 2
+"""

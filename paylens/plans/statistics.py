@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_label
 from paylens.operators.quantiles import approx_quantiles, exact_quantiles
-from paylens.operators.stats import least_squares, pearson, trimmed_means
+from paylens.operators.stats import least_squares, outliers, pearson, trimmed_means
 from paylens.plans.common import CLEANED_CTE, cleaned, sql_band
 
 _EXP_SQL = sql_band("years_of_experience", EXPERIENCE_BANDS)
@@ -132,3 +132,12 @@ def salary_trimmed_mean_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return trimmed_means(cleaned(spark, folder), "job_title", "salary").select(
         "job_title", "kept", "removed", "rounds", "trimmed_mean"
     )
+
+
+def pay_outlier_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose salary lies more than three standard deviations from their
+    title's trimmed mean, such as yearly pay typed in thousands, to correct
+    before reporting."""
+    return outliers(cleaned(spark, folder), "job_title", "salary").select(
+        "age", "gender", "education_level", "job_title", "years_of_experience", "salary", "trimmed_mean", "sigmas"
+    )

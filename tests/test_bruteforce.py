@@ -166,19 +166,21 @@ def test_edge_lines_in_spark(spark):
     assert got[11]["reason"] == "header"
 
 
+def band(y):
+    """Experience band of a number of years, as its lower bound; None outside every band."""
+    if y is None:
+        return None
+    edges = [(0, 3), (4, 6), (7, 9), (10, 12), (13, 15), (16, 18), (19, 21), (22, 24), (25, 27), (28, 30)]
+    for lo, hi in edges:
+        if lo <= y <= hi:
+            return lo
+    return 31 if y >= 31 else None
+
+
 def test_adjusted_gap_matches_dummy_regression(spark, sf_small):
     out = models.adjusted_gender_gap(spark, sf_small).collect()[0]
     rows = [r for r in cleaned_rows(sf_small) if r[1] in ("Male", "Female") and r[5] is not None]
 
-    def band(y):
-        if y is None:
-            return None
-        edges = [(0, 3), (4, 6), (7, 9), (10, 12), (13, 15), (16, 18), (19, 21), (22, 24), (25, 27), (28, 30)]
-        for lo, hi in edges:
-            if lo <= y <= hi:
-                return lo
-        return 31 if y >= 31 else None
-
     cells = {}
     keys = [cells.setdefault((r[3], r[2], band(r[4])), len(cells)) for r in rows]
     y = np.array([r[5] for r in rows], dtype=float)
@@ -227,3 +229,41 @@ def test_pay_families_cover_every_eligible_title(spark, sf_small):
         level[r["pay_family"]].append(r["avg_salary"])
     means = [np.mean(level[k]) for k in sorted(level)]
     assert means == sorted(means)
+
+
+def test_outliers_match_plain_trimming(spark, odd):
+    by = salaries_by_title(odd)
+    want = Counter()
+    for title, values in by.items():
+        kept, _ = trim(values)
+        m = sum(kept) / len(kept)
+        s = math.sqrt(sum((x - m) ** 2 for x in kept) / len(kept))
+        for x in values:
+            if abs(x - m) > 3 * s + 1e-9 * max(1.0, s):
+                want[(title, x)] += 1
+    got = Counter((r["job_title"], r["salary"]) for r in statistics.pay_outlier_records(spark, odd).collect())
+    assert got == want
+
+
+def test_per_title_adjusted_gap_matches_regression(spark, sf_small):
+    out = {r["job_title"]: r for r in models.gender_gap_by_title_adjusted(spark, sf_small).collect()}
+    rows = [r for r in cleaned_rows(sf_small) if r[1] in ("Male", "Female") and r[5] is not None and r[3] is not None]
+    by_title = defaultdict(list)
+    for r in rows:
+        by_title[r[3]].append(r)
+    checked = 0
+    for title, rs in sorted(by_title.items(), key=lambda kv: -len(kv[1]))[:5]:
+        cells = {}
+        k = np.array([cells.setdefault((r[2], band(r[4])), len(cells)) for r in rs])
+        y = np.array([r[5] for r in rs], dtype=float)
+        f = np.array([1.0 if r[1] == "Female" else 0.0 for r in rs])
+
+        def cell_mean(v):
+            return (np.bincount(k, v) / np.bincount(k))[k]
+
+        ft, yt = f - cell_mean(f), y - cell_mean(y)
+        if ft @ ft == 0:
+            continue
+        assert math.isclose(out[title]["adjusted_gap"], (ft @ yt) / (ft @ ft), rel_tol=1e-9), title
+        checked += 1
+    assert checked >= 1

@@ -1,6 +1,7 @@
 """Structured Streaming jobs: ingest export lines as files land and keep the main reports current.
 
 Every job keeps its progress in a checkpoint folder and writes each
-micro-batch to a partition named after the batch id, replacing it if the
-batch is replayed after a restart, so output is neither repeated nor lost.
+micro-batch once to a new attempt folder of the batch, committed by a
+marker; readers take one committed attempt per batch, so a batch replayed
+after a restart is neither repeated nor lost, and nothing is deleted.
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_code, band_label
 from paylens.operators.cleaning import clean_records
-from paylens.streaming.sources import pay_record_stream, run_until_caught_up, write_batch
+from paylens.streaming.sources import pay_record_stream, read_batches, run_until_caught_up, write_batch
 
 
 def running_totals(
@@ -46,7 +46,7 @@ def running_totals(
 
 def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The latest running totals of each key from the changelog."""
-    log = spark.read.parquet(f"{root}/changelog")
+    log = read_batches(spark, f"{root}/changelog")
     latest = F.max_by(F.struct("records", "salaried", "total"), F.col("batch")).alias("t")
     return log.groupBy(*keys).agg(latest).select(*keys, "t.records", "t.salaried", "t.total")
 

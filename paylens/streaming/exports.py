@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paylens.operators.cleaning import strip_suffix_token
 from paylens.sources import exports
 from paylens.sources.tables import spread
-from paylens.streaming.sources import export_line_stream, run_until_caught_up, write_batch
+from paylens.streaming.sources import export_line_stream, read_batches, run_until_caught_up, write_batch
 
 
 def ingest_stream(
@@ -48,12 +48,12 @@ def ingest_stream(
 
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     """All records an ingest stream has appended."""
-    return exports.records_of(spark.read.parquet(f"{root}/lines"))
+    return exports.records_of(read_batches(spark, f"{root}/lines"))
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """All lines an ingest stream has quarantined."""
-    return exports.quarantine_of(spark.read.parquet(f"{root}/lines"))
+    return exports.quarantine_of(read_batches(spark, f"{root}/lines"))
 
 
 def label_count_stream(
@@ -79,7 +79,7 @@ def label_count_stream(
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current label counts: the per-batch counts summed."""
     return (
-        spark.read.parquet(f"{root}/partials")
+        read_batches(spark, f"{root}/partials")
         .groupBy("education_level")
         .agg(F.sum("cnt").cast("bigint").alias("cnt"))
     )
@@ -126,7 +126,7 @@ def daily_volume_stream(
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Current daily volume: the per-batch counts summed per export day."""
-    parts = spark.read.parquet(f"{root}/partials")
+    parts = read_batches(spark, f"{root}/partials")
     return parts.groupBy("export_day").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "accepted", "rejected", "late_files")]
     )

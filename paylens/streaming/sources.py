@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.schema import EXPORT_LINE_SCHEMA, PAY_RECORD_SCHEMA
@@ -37,11 +40,27 @@ def pay_record_stream(
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one micro-batch's rows as partition ``batch=<id>`` of ``table``, replacing a replay."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch's rows to ``table``, never replacing earlier output.
+
+    Rows go to a fresh folder ``batch=<id>/attempt=<a>``; once written, a
+    marker in ``_commits`` records the attempt.  A batch replayed after a
+    restart writes a second attempt with the same rows, and readers take one
+    committed attempt per batch (:func:`read_batches`), so output is neither
+    repeated nor lost and nothing is deleted.
+    """
+    attempt = "a" + uuid.uuid4().hex
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{table}/batch={batch_id}")
+    writer.parquet(f"{table}/batch={batch_id}/attempt={attempt}")
+    marker = df.sparkSession.createDataFrame([(1,)], "written int")
+    marker.write.parquet(f"{table}/_commits/batch={batch_id}/attempt={attempt}")
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of ``table``: one committed attempt of every batch, with column ``batch``."""
+    commits = spark.read.parquet(f"{table}/_commits").groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return spark.read.parquet(table).join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paylens.plans import ingest, reports, streams
 from paylens.plans.common import raw_records
 from paylens.streaming import aggregates, exports as sx
+from paylens.streaming.sources import read_batches, write_batch
 from paylens.functions.exact import half_away_ratio
 from tests.oracle import rows_equal, spark_rows
 
@@ -101,7 +102,19 @@ def test_many_small_batches_give_the_same_totals(spark, sf_small):
     for i, cond in enumerate(["age < 30", "age >= 30 AND age < 45", "age >= 45 OR age IS NULL"]):
         _land(rows.where(cond), landing, f"part{i}")
     aggregates.running_totals(spark, landing, root, [F.col("job_title")], max_files=1)
-    assert spark.read.parquet(f"{root}/changelog").select("batch").distinct().count() == 3
+    assert read_batches(spark, f"{root}/changelog").select("batch").distinct().count() == 3
     t = aggregates.current_totals(spark, root, ["job_title"])
     got = t.select(half_away_ratio(F.col("total"), F.col("salaried"), 2).cast("double"), "job_title")
     assert rows_equal(spark_rows(got), spark_rows(reports.salary_by_title(spark, sf_small))) is None
+
+
+def test_replayed_batch_is_read_once(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(rows, f"{root}/t", 0)
+    write_batch(rows, f"{root}/t", 0)
+    write_batch(rows.limit(1), f"{root}/t", 1)
+    # A batch whose write finished but whose marker was never written stays unseen.
+    rows.write.parquet(f"{root}/t/batch=2/attempt=alost")
+    got = sorted(tuple(r) for r in read_batches(spark, f"{root}/t").select("batch", "k").collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]

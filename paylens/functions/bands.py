@@ -86,12 +86,23 @@ def band_code(value: Column, bands: Sequence[Band]) -> Column:
 MAX_BANDS = 10_000
 
 
+def bands_overlap(bands: Sequence[Band]) -> bool:
+    """True when some value lies in two of the bands (closed ranges, open above when ``high`` is None)."""
+    spans = sorted((b.low, float("inf") if b.high is None else b.high) for b in bands)
+    return any(nxt_low <= high for (_, high), (nxt_low, _) in zip(spans, spans[1:]))
+
+
 def band_matches(value: Column, bands: Sequence[Band]) -> Column:
     """Array of the labels of every band holding ``value`` (empty if none).
 
     Bands of a table may overlap; a value then belongs to each of them, as a
-    range join would give, but without a join.
+    range join would give, but without a join.  Bands that do not overlap
+    take the cheaper single-label ``when`` chain, which stays in generated
+    code; only overlapping bands build the array of every match.
     """
+    if not bands_overlap(bands):
+        label = band_label(value, bands)
+        return F.when(label.isNull(), F.array().cast("array<string>")).otherwise(F.array(label))
     return F.array_compact(F.array(*[F.when(_member(value, b), F.lit(b.label)) for b in bands]))
 
 

@@ -84,8 +84,8 @@ def cohort_means(
     """Size and exact mean of each cohort, in one scan, empty cohorts included.
 
     A record may belong to several cohorts (ranges may share an end point), so
-    each record is exploded into the ids of every cohort it matches, then
-    aggregated per id.  The disjunction of all cohort predicates is applied
+    each member record is exploded into one row per cohort, kept where it
+    matches, then aggregated per id.  The disjunction of all cohort predicates is applied
     first, so Parquet row groups holding no member are skipped.  The cohort
     list, whose size is known here, is broadcast to keep empty cohorts.
     """
@@ -93,11 +93,12 @@ def cohort_means(
     any_member = preds[0]
     for p in preds[1:]:
         any_member = any_member | p
-    ids = F.array_compact(F.array(*[F.when(p, F.lit(i)) for i, p in enumerate(preds)]))
+    ids = F.array(*[F.when(p, F.lit(i)) for i, p in enumerate(preds)])
     v = F.col(value)
     agg = (
         df.where(any_member)
         .select(F.explode(ids).alias("cohort_ix"), v)
+        .where(F.col("cohort_ix").isNotNull())
         .groupBy("cohort_ix")
         .agg(F.count(F.lit(1)).alias("records"), F.sum(v).alias("total"), F.count(v).alias("salaried"))
     )

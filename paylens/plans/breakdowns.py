@@ -6,7 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_label, band_matches, bands_from_table
+from paylens.functions.bands import (
+    AGE_BANDS,
+    EXPERIENCE_BANDS,
+    band_label,
+    band_matches,
+    bands_from_table,
+    bands_overlap,
+)
 from paylens.functions.exact import exact_mean, money, share_percent
 from paylens.functions.text import canonical_label
 from paylens.operators.aggregates import group_mean, group_profile
@@ -363,13 +370,6 @@ GROUP BY c.cohort_id, c.cohort_set, c.ordinal, c.cohort_label
 BAND_SET_COLUMNS = {"age": "age", "experience": "years_of_experience", "salary": "salary"}
 
 
-def _tag_with_set(name: str):
-    def tag(label):
-        return F.struct(F.lit(name).alias("band_set"), label.alias("label"))
-
-    return tag
-
-
 def band_summary_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Record count and 2 dp mean salary per band of every band set in the band table.
 
@@ -380,10 +380,23 @@ def band_summary_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     specs = spec_table(spark, folder, "band_specs")
     per_set = []
     for name, col in BAND_SET_COLUMNS.items():
-        matches = band_matches(F.col(col).cast("double"), bands_from_table(specs, name))
-        labels = F.when(F.size(matches) > 0, matches).otherwise(F.array(F.lit(None).cast("string")))
-        per_set.append(F.transform(labels, _tag_with_set(name)))
-    banded = cleaned(spark, folder).select(F.explode(F.concat(*per_set)).alias("_b"), "salary").select("_b.*", "salary")
+        bands = bands_from_table(specs, name)
+        value = F.col(col).cast("double")
+        tag = F.lit(name).alias("band_set")
+        if bands_overlap(bands):
+            matches = band_matches(value, bands)
+            first = F.struct(tag, F.get(matches, 0).alias("label"))
+            more = [F.when(F.size(matches) > i, F.struct(tag, F.get(matches, i).alias("label"))) for i in range(1, len(bands))]
+            per_set.append(first)
+            per_set.extend(more)
+        else:
+            per_set.append(F.struct(tag, band_label(value, bands).alias("label")))
+    banded = (
+        cleaned(spark, folder)
+        .select(F.explode(F.array(*per_set)).alias("_b"), "salary")
+        .where(F.col("_b").isNotNull())
+        .select("_b.*", "salary")
+    )
     out = banded.groupBy("band_set", "label").agg(
         F.count(F.lit(1)).alias("records"), exact_mean(F.col("salary"), 2).alias("avg_sal")
     )
@@ -410,8 +423,11 @@ def salary_histogram_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     the first exploded row of each record.
     """
     bands = bands_from_table(spec_table(spark, folder, "band_specs"), "salary")
-    matches = band_matches(F.col("salary").cast("double"), bands)
-    rows = cleaned(spark, folder).select("gender", F.posexplode_outer(matches).alias("_pos", "label"))
+    salary = F.col("salary").cast("double")
+    if bands_overlap(bands):
+        rows = cleaned(spark, folder).select("gender", F.posexplode_outer(band_matches(salary, bands)).alias("_pos", "label"))
+    else:
+        rows = cleaned(spark, folder).select("gender", F.lit(0).alias("_pos"), band_label(salary, bands).alias("label"))
     cells = rows.groupBy("label", "gender").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.coalesce(F.col("_pos"), F.lit(0)) == 0).alias("_firsts"),

@@ -166,3 +166,14 @@ def test_schema_field_order():
     assert [f.name for f in PAY_RECORD_SCHEMA.fields] == [
         "age", "gender", "education_level", "job_title", "years_of_experience", "salary"
     ]
+
+
+def test_band_overlap_detection_and_matches(spark):
+    from paylens.functions.bands import Band, band_matches, bands_overlap
+
+    plain = [Band(0, 3, "a"), Band(4, 6, "b"), Band(7, None, "c")]
+    open_first = [Band(0, None, "a"), Band(4, 6, "b")]
+    assert not bands_overlap(plain) and bands_overlap(open_first) and bands_overlap([Band(0, 3, "a"), Band(3, 5, "b")])
+    df = spark.createDataFrame([(5.0,), (3.5,), (None,)], "v double")
+    assert [r[0] for r in df.select(band_matches(F.col("v"), plain)).collect()] == [["b"], [], []]
+    assert [r[0] for r in df.select(band_matches(F.col("v"), open_first)).collect()] == [["a", "b"], ["a"], []]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from paylens.operators.joins import broadcast_if_small
+from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import spread
 
 CATEGORICAL = ("gender", "education_level", "job_title")
@@ -72,17 +73,20 @@ def fit_salary_model(
 ) -> tuple[PipelineModel, dict[str, float], DataFrame]:
     """Fit on records with a salary, holding out ``test_fraction`` of them.
 
-    The labelled records get a uniform draw and are kept in memory (spilling
-    to disk) while the pipeline's stages make their passes over them, then
+    The prepared records are checkpointed to the shared folder once, so
+    fitting and scoring read them without recomputing the title counts.  The
+    labelled ones get a uniform draw and are kept in memory (spilling to
+    disk) while the pipeline's stages make their passes over them, then
     released; the draw splits them without the per-partition sort that
     ``randomSplit`` repeats on every pass.
 
     Returns the model, held-out metrics (``rmse``, ``r2``, ``mae``, sizes) and
     the prepared records (rare titles merged) to score.
     """
-    prepared = _features(_with_rare_titles(df, "job_title", min_title_records))
+    ensure_checkpoint_dir(df.sparkSession)
+    prepared = _features(_with_rare_titles(spread(df), "job_title", min_title_records)).checkpoint()
     labelled = (
-        spread(prepared.where(F.col("label").isNotNull()))
+        prepared.where(F.col("label").isNotNull())
         .withColumn("_u", F.rand(seed))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -177,8 +177,9 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, root: str) -> str:
     run = uuid.uuid4().hex
     manifest = f"{root}/manifest"
     done = committed_files(spark, manifest)
-    todo = lines if done is None else lines.join(done, "export_file", "left_anti")
-    status_rows(classify_lines(spread(todo))).write.partitionBy("status").parquet(f"{root}/lines/run={run}")
+    spread_lines = spread(lines)
+    todo = spread_lines if done is None else spread_lines.join(done, "export_file", "left_anti")
+    status_rows(classify_lines(todo)).write.partitionBy("status").parquet(f"{root}/lines/run={run}")
     todo.select("export_file").distinct().withColumn("ingested_at", F.current_timestamp()).write.parquet(
         f"{manifest}/run={run}"
     )

@@ -31,7 +31,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     For CPU-heavy stages (parsing, model fitting) over inputs that arrive in
     fewer partitions than cores, such as one small file.  Large inputs already
     have many more partitions than cores and pass through untouched, so no
-    shuffle is added at scale.
+    shuffle is added at scale.  Apply it to a scan, not to a plan with
+    shuffles: counting partitions of such a plan makes adaptive execution run
+    its earlier stages.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -21,19 +21,21 @@ def exact_quantiles(
 
     Values are first counted per ``(group, value)``, so a group's window holds
     one row per distinct value rather than one per record; running counts then
-    locate the two values around each position.  Adds ``salaried`` (n).
+    locate the two values around each position.  Adds ``salaried`` (n).  A
+    group whose values are all NULL is kept, with n = 0 and NULL quantiles.
     """
     key_cols = [k if isinstance(k, Column) else F.col(k) for k in keys]
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*key_cols, F.col(value).alias("_x"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    counted = df.groupBy(*key_cols, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
     names = [c for c in counted.columns if c not in ("_x", "_c")]
-    w_run = Window.partitionBy(*names).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_run = (
+        Window.partitionBy(*names)
+        .orderBy(F.col("_x").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     w_all = Window.partitionBy(*names)
-    located = counted.withColumn("_upto", F.sum("_c").over(w_run)).withColumn("_n", F.sum("_c").over(w_all))
-    located = located.withColumn("_from", F.col("_upto") - F.col("_c"))
+    valued = F.when(F.col("_x").isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    located = counted.withColumn("_upto", F.sum(valued).over(w_run)).withColumn("_n", F.sum(valued).over(w_all))
+    located = located.withColumn("_from", F.col("_upto") - valued)
     def holds(ix: Column) -> Column:
         return (F.col("_from") <= ix) & (ix < F.col("_upto"))
 

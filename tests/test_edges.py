@@ -177,3 +177,13 @@ def test_band_overlap_detection_and_matches(spark):
     df = spark.createDataFrame([(5.0,), (3.5,), (None,)], "v double")
     assert [r[0] for r in df.select(band_matches(F.col("v"), plain)).collect()] == [["b"], [], []]
     assert [r[0] for r in df.select(band_matches(F.col("v"), open_first)).collect()] == [["a", "b"], ["a"], []]
+
+
+def test_exact_quantiles_keep_groups_without_values(spark):
+    from paylens.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame(
+        [("a", 1), ("a", 2), ("a", 3), ("a", 10), ("b", None), ("b", None), (None, 5)], "g string, x long"
+    )
+    got = {r["g"]: (r["salaried"], r["p50"], r["p25"]) for r in exact_quantiles(df, ["g"], "x", [("p25", 0.25), ("p50", 0.5)]).collect()}
+    assert got == {"a": (4, 2.5, 1.75), "b": (0, None, None), None: (1, 5.0, 5.0)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.text import header_to_name
@@ -39,11 +39,14 @@ def drop_blank(df: DataFrame, col: str) -> DataFrame:
     return df.where(~F.col(col).eqNullSafe(F.lit("")))
 
 
+def without_suffix_token(c: Column, token: str) -> Column:
+    """``c`` with every occurrence of ``token`` removed when it ends with ``token``."""
+    return F.when(c.endswith(F.lit(token)), F.replace(c, F.lit(token), F.lit(""))).otherwise(c)
+
+
 def strip_suffix_token(df: DataFrame, col: str, token: str) -> DataFrame:
     """In values that end with ``token``, remove every occurrence of it."""
-    c = F.col(col)
-    fixed = F.when(c.endswith(F.lit(token)), F.replace(c, F.lit(token), F.lit(""))).otherwise(c)
-    return df.withColumn(col, fixed)
+    return df.withColumn(col, without_suffix_token(F.col(col), token))
 
 
 def clean_records(df: DataFrame) -> DataFrame:

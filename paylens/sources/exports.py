@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.csvline import drop_one_cr, parse_pay_line
 from paylens.functions.text import BOM, LATIN1_BOM, header_name_col
+from paylens.operators.cleaning import without_suffix_token
 from paylens.operators.joins import broadcast_if_small
 from paylens.schema import EXPORT_HEADERS, PAY_COLUMNS
 from paylens.sources.tables import spread
@@ -101,23 +102,32 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS, "reason")
 
 
-def status_rows(classified: DataFrame) -> DataFrame:
+def status_rows(classified: DataFrame, clean: bool = False) -> DataFrame:
     """Classified lines in one layout for both outcomes, tagged by ``status``.
 
     Accepted rows keep their parsed values and drop the raw text; rejected
     rows keep the raw text and reason and drop the values.  Writing this once,
     partitioned by ``status``, parses every line once and yields the records
     table (``status=accepted``) and the quarantine table (``status=rejected``).
+    With ``clean``, accepted records are cleaned in the same projection:
+    blank-education records get ``status=dropped`` and ' Degree' is stripped.
+    Everything is one projection, so no filter copies the parse expressions.
     """
     acc = F.col("accepted")
+    edu = F.col("education_level")
+    status = F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected"))
+    values = {c: F.col(c) for c in PAY_COLUMNS}
+    if clean:
+        status = F.when(~acc, F.lit("rejected")).when(edu.eqNullSafe(F.lit("")), F.lit("dropped")).otherwise(F.lit("accepted"))
+        values["education_level"] = without_suffix_token(edu, " Degree")
     return classified.select(
-        F.when(acc, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        status.alias("status"),
         "line_id",
         "export_file",
         "line_no",
         F.when(~acc, F.col("line")).alias("line"),
         "reason",
-        *[F.when(acc, F.col(c)).alias(c) for c in PAY_COLUMNS],
+        *[F.when(acc, v).alias(c) for c, v in values.items()],
     )
 
 

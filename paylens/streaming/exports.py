@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators.cleaning import strip_suffix_token
 from paylens.sources import exports
 from paylens.sources.tables import spread
 from paylens.streaming.sources import export_line_stream, read_batches, run_until_caught_up, write_batch
@@ -22,18 +21,15 @@ def ingest_stream(
     """Ingest every export file that has landed in ``folder`` and stop.
 
     Each batch's lines are parsed once and written once to ``root/lines``,
-    partitioned by ``status``: accepted records (cleaned first when ``clean``,
-    which also drops blank-education records) and rejected lines, the
+    partitioned by ``status``: accepted records (cleaned when ``clean``, with
+    blank-education records set aside as ``dropped``) and rejected lines, the
     quarantine.  Progress lives in ``root/_checkpoint``: calling this
     again takes only files that landed since, and a batch interrupted by a
     failure is replayed into the same partitions.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = exports.status_rows(exports.classify_lines(spread(batch)))
-        if clean:
-            blank = (F.col("status") == F.lit("accepted")) & F.col("education_level").eqNullSafe(F.lit(""))
-            rows = strip_suffix_token(rows.where(~blank), "education_level", " Degree")
+        rows = exports.status_rows(exports.classify_lines(spread(batch)), clean=clean)
         write_batch(rows, f"{root}/lines", batch_id, partition_by="status")
 
     query = (

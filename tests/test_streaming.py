@@ -118,3 +118,20 @@ def test_replayed_batch_is_read_once(spark):
     rows.write.parquet(f"{root}/t/batch=2/attempt=alost")
     got = sorted(tuple(r) for r in read_batches(spark, f"{root}/t").select("batch", "k").collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_clean_stream_restart_matches_batch_cleaning(spark, sf_small):
+    from paylens.operators.cleaning import clean_records
+
+    lines = spark.read.parquet(os.path.join(sf_small, "pay_export_lines.parquet"))
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    header = lines.where(F.col("line_no") == 1)
+    _land(lines.where(F.col("line_no") <= 600), landing, "d1")
+    sx.ingest_stream(spark, landing, root, clean=True)
+    _land(lines.where(F.col("line_no") > 600).unionByName(header.withColumn("line_id", F.col("line_id") + 10**9)), landing, "d2")
+    sx.ingest_stream(spark, landing, root, clean=True)
+    got = spark_rows(sx.stream_records(spark, root))
+    want = spark_rows(clean_records(ingest.ingest_exports(spark, sf_small)))
+    assert rows_equal(got, want) is None
+    rejected = sx.stream_quarantine(spark, root).count()
+    assert rejected == ingest.export_quarantine(spark, sf_small).count()

@@ -267,3 +267,13 @@ def test_per_title_adjusted_gap_matches_regression(spark, sf_small):
         assert math.isclose(out[title]["adjusted_gap"], (ft @ yt) / (ft @ ft), rel_tol=1e-9), title
         checked += 1
     assert checked >= 1
+
+
+def test_trimming_blocks_do_not_change_results(spark, odd):
+    from paylens.operators.stats import trimmed_means
+    from paylens.plans.common import cleaned
+
+    rows = cleaned(spark, odd)
+    one = spark_rows(trimmed_means(rows, "job_title", "salary", rounds_per_job=1))
+    eight = spark_rows(trimmed_means(rows, "job_title", "salary", rounds_per_job=8))
+    assert rows_equal(one, eight) is None

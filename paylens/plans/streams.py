@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.bands import AGE_BANDS
 from paylens.functions.exact import half_away_ratio, money
 from paylens.operators.gaps import gap_from_cells
 from paylens.operators.progression import growth_from_totals
+from paylens.plans import reports
+from paylens.plans.common import CLEANED_CTE, sql_band, sql_mean
 from paylens.session import new_run_dir
 from paylens.streaming import aggregates as agg
 from paylens.streaming import exports as sx
@@ -104,3 +107,20 @@ def stream_top_titles_min_count(spark: SparkSession, folder: str) -> DataFrame:
         .limit(10)
     )
     return ranked.select(money(F.col("avg_sal")).alias("avg_sal"), "job_title")
+
+
+STREAM_SALARY_BY_AGE_BAND_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT {sql_band("age", AGE_BANDS)} AS age_groups, count(*) AS records, {sql_mean("salary", 2)} AS avg_sal
+FROM cleaned GROUP BY age_groups
+"""
+
+STREAM_TITLE_MEANS_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT job_title, count(*) AS records, count(salary) AS salaried, {sql_mean("salary", 2)} AS avg_sal
+FROM cleaned GROUP BY job_title
+"""
+
+STREAM_GENDER_GAP_BY_TITLE_SQL = reports.GENDER_GAP_BY_TITLE_SQL
+STREAM_EXPERIENCE_GROWTH_SQL = reports.EXPERIENCE_GROWTH_SQL
+STREAM_TOP_TITLES_MIN_COUNT_SQL = reports.TOP_TITLES_MIN_COUNT_SQL

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_code, band_label
 from paylens.operators.cleaning import clean_records
-from paylens.streaming.sources import pay_record_stream, read_batches, run_until_caught_up, write_batch
+from paylens.streaming.sources import pay_record_stream, read_batches, run_until_caught_up, write_base, write_batch
 
 
 def running_totals(
@@ -57,3 +57,17 @@ def age_band_key() -> Column:
 
 def experience_code_key() -> Column:
     return band_code(F.col("years_of_experience"), EXPERIENCE_BANDS).alias("max_years")
+
+
+def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> None:
+    """Fold the changelog into one row per key, so reads stop growing with batches.
+
+    The latest totals become the base of the changelog at its last batch;
+    later batches of the same stream append after it.  Run while the stream
+    is stopped.
+    """
+    log = read_batches(spark, f"{root}/changelog")
+    last = log.agg(F.max("batch")).first()[0]
+    if last is None:
+        return
+    write_base(current_totals(spark, root, keys), f"{root}/changelog", int(last))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +59,34 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | No
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of ``table``: one committed attempt of every batch, with column ``batch``."""
+    """The rows of ``table``: one committed attempt of every batch, with column ``batch``.
+
+    Batches before the latest base marker (see :func:`write_base`) are
+    summarised by the base batch and skipped.
+    """
     commits = spark.read.parquet(f"{table}/_commits").groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return spark.read.parquet(table).join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+    rows = spark.read.parquet(table)
+    try:
+        base = spark.read.parquet(f"{table}/_base").agg(F.max("batch")).scalar()
+        commits = commits.where(F.col("batch") >= base)
+        rows = rows.where(F.col("batch") >= base)
+    except AnalysisException:
+        pass
+    return rows.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def write_base(df: DataFrame, table: str, batch_id: int) -> None:
+    """Store ``df`` as the final attempt of batch ``batch_id`` and mark it as the base.
+
+    Used to compact a table whose batches a reader folds together (such as
+    a changelog): the folded rows replace batch ``batch_id`` and readers skip
+    every earlier batch.  Run it while the stream is stopped.
+    """
+    attempt = "z" + uuid.uuid4().hex
+    df.write.parquet(f"{table}/batch={batch_id}/attempt={attempt}")
+    marker = df.sparkSession.createDataFrame([(1,)], "written int")
+    marker.write.parquet(f"{table}/_commits/batch={batch_id}/attempt={attempt}")
+    marker.write.parquet(f"{table}/_base/batch={batch_id}/at={uuid.uuid4().hex}")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

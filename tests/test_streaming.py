@@ -135,3 +135,19 @@ def test_clean_stream_restart_matches_batch_cleaning(spark, sf_small):
     assert rows_equal(got, want) is None
     rejected = sx.stream_quarantine(spark, root).count()
     assert rejected == ingest.export_quarantine(spark, sf_small).count()
+
+
+def test_compacted_changelog_gives_the_same_totals(spark, sf_small):
+    rows = raw_records(spark, sf_small)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    keys = [F.col("job_title")]
+    _land(rows.where("age < 35"), landing, "a")
+    _land(rows.where("age >= 35 AND age < 45"), landing, "b")
+    aggregates.running_totals(spark, landing, root, keys, max_files=1)
+    aggregates.compact_totals(spark, root, ["job_title"])
+    assert read_batches(spark, f"{root}/changelog").select("batch").distinct().count() == 1
+    _land(rows.where("age >= 45 OR age IS NULL"), landing, "c")
+    aggregates.running_totals(spark, landing, root, keys, max_files=1)
+    t = aggregates.current_totals(spark, root, ["job_title"])
+    got = t.select(half_away_ratio(F.col("total"), F.col("salaried"), 2).cast("double"), "job_title")
+    assert rows_equal(spark_rows(got), spark_rows(reports.salary_by_title(spark, sf_small))) is None

@@ -98,10 +98,6 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("accepted")).select(*RECORD_COLUMNS)
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS, "reason")
-
-
 def status_rows(classified: DataFrame, clean: bool = False) -> DataFrame:
     """Classified lines in one layout for both outcomes, tagged by ``status``.
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from paylens.functions.csvline import drop_one_cr, parse_pay_line
 from paylens.functions.text import BOM, LATIN1_BOM, header_name_col
 from paylens.operators.cleaning import without_suffix_token
-from paylens.operators.joins import broadcast_if_small
 from paylens.schema import EXPORT_HEADERS, PAY_COLUMNS
 from paylens.sources.tables import spread
 
@@ -64,24 +63,31 @@ def header_form(line: F.Column) -> F.Column:
     )
 
 
+# Most bad-header files whose names are applied as a list; beyond it, a join.
+MAX_LISTED_FILES = 100_000
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with ``accepted``, ``reason`` and its parsed fields.
 
     A file whose header is not the pay-record header has all its lines
-    rejected.  The header check joins each line to the list of files with a
-    bad header.  That list is normally empty; it is broadcast after a size
-    check, so the lines are never shuffled for it, and only a list too large
-    to broadcast falls back to a shuffle join.
+    rejected.  The files with a bad header are found first; that list is
+    normally empty, and up to ``MAX_LISTED_FILES`` names are applied as an
+    ``isin`` filter, so the lines are never shuffled for it.  Only a longer
+    list falls back to a shuffle join.
     """
-    bad_headers = broadcast_if_small(
-        lines.where((F.col("line_no") == 1) & ~header_is_valid(F.col("line")))
-        .select("export_file")
-        .distinct()
-        .withColumn("_bad_header", F.lit(True))
-    )
-    data = lines.where(F.col("line_no") > 1).join(bad_headers, "export_file", "left")
+    bad = lines.where((F.col("line_no") == 1) & ~header_is_valid(F.col("line"))).select("export_file").distinct()
+    names = [r[0] for r in bad.limit(MAX_LISTED_FILES + 1).collect()]
+    data = lines.where(F.col("line_no") > 1)
+    if len(names) <= MAX_LISTED_FILES:
+        flag = F.col("export_file").isin(names) if names else F.lit(False)
+        data = data.withColumn("_bad_header", flag)
+    else:
+        data = data.join(bad.withColumn("_bad_header", F.lit(True)), "export_file", "left").withColumn(
+            "_bad_header", F.coalesce(F.col("_bad_header"), F.lit(False))
+        )
     accepted, reason, values = parse_pay_line(F.col("line"))
-    reason = F.when(F.col("_bad_header").isNotNull(), F.lit("header")).otherwise(reason)
+    reason = F.when(F.col("_bad_header"), F.lit("header")).otherwise(reason)
     return data.select(
         "line_id",
         "export_file",

@@ -187,3 +187,18 @@ def test_exact_quantiles_keep_groups_without_values(spark):
     )
     got = {r["g"]: (r["salaried"], r["p50"], r["p25"]) for r in exact_quantiles(df, ["g"], "x", [("p25", 0.25), ("p50", 0.5)]).collect()}
     assert got == {"a": (4, 2.5, 1.75), "b": (0, None, None), None: (1, 5.0, 5.0)}
+
+
+def test_value_ranks_count_strictly_higher_and_lower(spark):
+    from paylens.operators.ranking import value_ranks
+
+    values = [Decimal("100.00"), Decimal("100.00"), Decimal("99.50"), Decimal("100.99"), Decimal("101.00"), Decimal("7.25"), None]
+    df = spark.createDataFrame([(f"t{i}", v) for i, v in enumerate(values)], "t string, v decimal(38,2)")
+    got = {r["t"]: (r["n_higher"], r["n_lower"], r["n_total"]) for r in value_ranks(df, "v").collect()}
+    present = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        if v is None:
+            assert got[f"t{i}"] == (None, None, None)
+        else:
+            want = (sum(x > v for x in present), sum(x < v for x in present), len(present))
+            assert got[f"t{i}"] == want, (v, got[f"t{i}"], want)

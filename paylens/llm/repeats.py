@@ -36,6 +36,8 @@ RUN_COLUMNS = {"doc": "long", "start": "int", "count": "int", "key": "long", "ma
 RUNS = "part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in RUN_COLUMNS.items())
 CUT_COLUMNS = {"doc": "long", "start": "int", "count": "int", "key": "long"}
 CUTS = "part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in CUT_COLUMNS.items()) + ", tokens binary"
+#: Stands for a missing id: both joins then read the documents in the same way, and share one shuffle of their text.
+NO_ID = -(1 << 63)
 SPANS = "doc long, start int, count int, key long"
 
 
@@ -178,14 +180,15 @@ def with_repeated_windows(docs: DataFrame, window: int, gram: int, grams: Callab
     """
     ensure_checkpoint_dir(docs.sparkSession)
     parts = partitions(docs)
-    runs = docs.where("doc IS NOT NULL").mapInArrow(_file_runs(grams, window, gram, parts, within), RUNS)
+    docs = docs.select(F.coalesce("doc", F.lit(NO_ID)).alias("doc"), "text")
+    runs = docs.where(F.col("doc") != NO_ID).mapInArrow(_file_runs(grams, window, gram, parts, within), RUNS)
     met = runs.repartitionById(parts, F.col("part")).mapInArrow(_meet(within), SPANS).checkpoint()
     asks = met.where("key IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "key")).alias("asks"))
     cuts = docs.join(asks, "doc").select("doc", "text", "asks").mapInArrow(_cut(tokens, window, parts), CUTS)
     settled = cuts.repartitionById(parts, F.col("part")).mapInArrow(_settle(resolve, window, dtype), "doc long, start int, count int")
     spans = met.where("key IS NULL").select("doc", "start", "count").unionByName(settled)
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    return docs.join(spans, "doc", "left").select("doc", "text", "spans")
+    return docs.join(spans, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "text", "spans")
 
 
 def covered(offsets: np.ndarray, spans: pa.Array, window: int) -> np.ndarray:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .fm_dedup import remove_repeated_words
+from .minhash_dedup import near_duplicates
 from .suffix_dedup import remove_repeated_bytes
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: distinct 4-word shingles, and the smallest document that links of 80 % similarity lead to."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), size=4)
+
+
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words, words removed as part of 13 that an earlier document has, and a digest of the rest."""
     found = remove_repeated_words(spark.read.parquet(f"{folder}/documents.parquet"))

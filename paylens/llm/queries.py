@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import decode_ids, encode_texts
 from .fm_dedup import remove_repeated_words
 from .minhash_dedup import near_duplicates
+from .packing import pack_sequences
 from .suffix_dedup import remove_repeated_bytes
+from .token_counts import count_tokens
+
+
+def vocabulary(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of tokens, and digests of its token ids and of the bytes decoded from them."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    found = decode_ids(encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it exceeds a context of 1,024 tokens."""
+    found = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document in a 1,024-token training sequence: its place and a checksum of its ids."""
+    found = pack_sequences(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary("byte_bpe_50k.json"))
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

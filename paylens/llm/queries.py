@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import decode_ids, encode_texts
+from .embedding_dedup import near_duplicate_vectors
 from .fm_dedup import remove_repeated_words
 from .minhash_dedup import near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack_sequences
 from .suffix_dedup import remove_repeated_bytes
 from .token_counts import count_tokens
@@ -20,6 +22,17 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: others of its label at a cosine of 0.98 or more, and the smallest one that links lead to."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of tokens, and digests of its token ids and of the bytes decoded from them."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")

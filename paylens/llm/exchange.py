@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+ARROW = {"long": pa.int64(), "int": pa.int32(), "float": pa.float32(), "double": pa.float64()}
 
 
 def partitions(df: DataFrame) -> int:

@@ -151,7 +151,7 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
-    inner = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    inner = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), F.lit(None).cast("int").alias("others"))
 
     def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start, end, at = words(data, offsets)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .attention_lm import score_texts
 from .bpe import decode_ids, encode_texts
 from .embedding_dedup import near_duplicate_vectors
 from .fm_dedup import remove_repeated_words
 from .minhash_dedup import near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_sequences
+from .quality import fit_quality, score_quality
 from .suffix_dedup import remove_repeated_bytes
 from .token_counts import count_tokens
 
@@ -78,3 +80,22 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a quality score learned from three quarters of the labels, and whether it passes 0.7."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log10 probability under the attention model, beside that of smoothed word counts.
+
+    Both learn from six sevenths of the documents.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", (~held_out).alias("training"))
+    scores = score_texts(docs, "training", vocabulary("byte_bpe_50k.tiktoken"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

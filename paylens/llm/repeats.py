@@ -170,7 +170,7 @@ def _settle(resolve: Callable, window: int, dtype: type) -> Callable:
 
 
 def with_repeated_windows(docs: DataFrame, window: int, gram: int, grams: Callable, tokens: Callable, dtype: type, resolve: Callable, within: bool) -> DataFrame:
-    """``docs`` (doc, text) with ``spans``, the repeated windows of each document as (first window, number).
+    """``docs`` (doc, text, others) with ``spans``, the repeated windows of each document as (first window, number).
 
     ``grams`` and ``tokens`` turn a block of text into gram hashes and tokens,
     each with the offsets of the documents.  ``resolve(tokens, segment starts,
@@ -180,15 +180,15 @@ def with_repeated_windows(docs: DataFrame, window: int, gram: int, grams: Callab
     """
     ensure_checkpoint_dir(docs.sparkSession)
     parts = partitions(docs)
-    docs = docs.select(F.coalesce("doc", F.lit(NO_ID)).alias("doc"), "text")
-    runs = docs.where(F.col("doc") != NO_ID).mapInArrow(_file_runs(grams, window, gram, parts, within), RUNS)
+    docs = docs.select(F.coalesce("doc", F.lit(NO_ID)).alias("doc"), "text", "others")
+    runs = docs.where(F.col("doc") != NO_ID).select("doc", "text").mapInArrow(_file_runs(grams, window, gram, parts, within), RUNS)
     met = runs.repartitionById(parts, F.col("part")).mapInArrow(_meet(within), SPANS).checkpoint()
     asks = met.where("key IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "key")).alias("asks"))
-    cuts = docs.join(asks, "doc").select("doc", "text", "asks").mapInArrow(_cut(tokens, window, parts), CUTS)
+    cuts = docs.join(asks, "doc").select("doc", "text", "asks", "others").mapInArrow(_cut(tokens, window, parts), CUTS)
     settled = cuts.repartitionById(parts, F.col("part")).mapInArrow(_settle(resolve, window, dtype), "doc long, start int, count int")
     spans = met.where("key IS NULL").select("doc", "start", "count").unionByName(settled)
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    return docs.join(spans, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "text", "spans")
+    return docs.join(spans, "doc", "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "text", "spans", "others")
 
 
 def covered(offsets: np.ndarray, spans: pa.Array, window: int) -> np.ndarray:

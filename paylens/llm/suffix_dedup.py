@@ -9,7 +9,7 @@ follows, so their common bytes are compared once rather than in every pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ SHALLOW = 24
 #: A difference of two big-endian words below the n-th bound leaves their first n bytes equal.
 LEADING = np.array([1 << (64 - 8 * n) for n in range(1, 8)], np.uint64)
 RESULT = "doc long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
+NAMES = ["doc", "n_bytes", "kept", "removed"]
 
 
 def sort_suffixes(text: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,12 +112,15 @@ def _repeated(depth: int):
     return resolve
 
 
-def _remove(window: int):
+def _remove(window: int, whole_characters: bool, others: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 n = len(offsets) - 1
                 gone = covered(offsets, batch.column(2).slice(row, n), window)
+                if whole_characters and len(data):
+                    lead = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, lead), np.diff(np.append(lead, len(data))))
                 edge = np.zeros(len(data) + 1, bool)
                 edge[1:-1] = gone[1:] != gone[:-1]
                 edge[offsets] = True
@@ -128,19 +132,23 @@ def _remove(window: int):
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)), spans)
                 kept = np.concatenate([[0], np.cumsum(~gone)])[offsets].astype(np.int32)
                 kept = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(kept.tobytes()), pa.py_buffer(data[~gone].tobytes())])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, n), pa.array(np.diff(offsets)), kept, lists], names=["doc", "n_bytes", "kept", "removed"])
+                columns = [batch.column(0).slice(row, n), pa.array(np.diff(offsets)), kept, lists]
+                if others:
+                    columns.append(batch.column(3).slice(row, n))
+                yield pa.RecordBatch.from_arrays(columns, names=[*NAMES, "others"][: len(columns)])
 
     return run
 
 
-def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100, whole_characters: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one.
     Strings are judged on the input, not on what is left, and never cross
     documents.  Returns the id, ``n_bytes``, the ``kept`` bytes and the
-    ``removed`` spans [start, end), one row per input row; other columns are
-    not read.  Cuts can fall inside a character.
+    ``removed`` spans [start, end), one row per input row.  Cuts can fall inside
+    a character; with ``whole_characters`` the rest of it goes too.  Columns
+    named in ``keep`` come along in a struct ``others``, whatever their names.
 
     A null text is an empty one, and nothing can repeat in texts under
     ``length`` bytes.  Rows without an id are returned whole and compared with
@@ -148,7 +156,9 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM} bytes")
-    inner = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    others = F.struct(*(F.col(f"`{name}`") for name in keep)) if keep else F.lit(None).cast("int")
+    inner = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), others.alias("others"))
     whole = lambda data, offsets: (byte_grams(data), offsets)
     found = with_repeated_windows(inner, length, GRAM, whole, lambda data, offsets: (data, offsets), np.uint8, _repeated(length), within=True)
-    return found.mapInArrow(_remove(length), RESULT).withColumnRenamed("doc", id_column)
+    result = RESULT + (f", others {found.schema['others'].dataType.simpleString()}" if keep else "")
+    return found.mapInArrow(_remove(length, whole_characters, bool(keep)), result).withColumnRenamed("doc", id_column)

@@ -82,44 +82,13 @@ def band_code(value: Column, bands: Sequence[Band]) -> Column:
     return expr
 
 
-# Most bands a band set of a parameter table may define.
-MAX_BANDS = 10_000
+def in_spec_bands(values: DataFrame, specs: DataFrame) -> DataFrame:
+    """Rows of ``values`` (band_set, value, ...) with each band of their set that holds the value.
 
-
-def bands_overlap(bands: Sequence[Band]) -> bool:
-    """True when some value lies in two of the bands (closed ranges, open above when ``high`` is None)."""
-    spans = sorted((b.low, float("inf") if b.high is None else b.high) for b in bands)
-    return any(nxt_low <= high for (_, high), (nxt_low, _) in zip(spans, spans[1:]))
-
-
-def band_matches(value: Column, bands: Sequence[Band]) -> Column:
-    """Array of the labels of every band holding ``value`` (empty if none).
-
-    Bands of a table may overlap; a value then belongs to each of them, as a
-    range join would give, but without a join.  Bands that do not overlap
-    take the cheaper single-label ``when`` chain, which stays in generated
-    code; only overlapping bands build the array of every match.
-    """
-    if not bands_overlap(bands):
-        label = band_label(value, bands)
-        return F.when(label.isNull(), F.array().cast("array<string>")).otherwise(F.array(label))
-    return F.array_compact(F.array(*[F.when(_member(value, b), F.lit(b.label)) for b in bands]))
-
-
-def bands_from_table(specs: DataFrame, band_set: str, max_bands: int = MAX_BANDS) -> tuple[Band, ...]:
-    """The bands of one set of a band table, in ordinal order.
-
-    A band table is a small parameter table: its rows for one set are read,
-    after checking there are at most ``max_bands`` of them, and become column
-    expressions, so banding a record is a projection and needs no join.
+    Bands may overlap, and a value then gets a row for each; one in no band
+    gets a row with a NULL ``label`` and ``ordinal``.  Count values before, so
+    that the join sees distinct ones.
     """
-    rows = (
-        specs.where(F.col("band_set") == F.lit(band_set))
-        .orderBy("ordinal")
-        .select("low", "high", "label")
-        .limit(max_bands + 1)
-        .collect()
-    )
-    if len(rows) > max_bands:
-        raise ValueError(f"band set {band_set!r} has more than {max_bands} bands")
-    return tuple(Band(r["low"], r["high"], r["label"]) for r in rows)
+    bands = specs.select(F.col("band_set").alias("_set"), "low", "high", "label", "ordinal")
+    inside = (F.col("value") >= F.col("low")) & (F.col("high").isNull() | (F.col("value") <= F.col("high")))
+    return values.join(bands, (F.col("band_set") == F.col("_set")) & inside, "left").drop("_set", "low", "high")

@@ -40,7 +40,12 @@ def exact_mean(value: Column, scale: int) -> Column:
     The sum and count are exact; the division is done once by
     :func:`half_away_ratio`.  NULL when the group has no non-NULL value.
     """
-    return half_away_ratio(F.sum(value), F.count(value), scale)
+    return half_away_ratio(exact_sum(value), F.count(value), scale)
+
+
+def exact_sum(value: Column) -> Column:
+    """Aggregate: sum of a whole-number column as a decimal, which no total of longs overflows."""
+    return F.sum(value.cast("decimal(20,0)"))
 
 
 def scaled_units(value: Column, scale: int) -> Column:

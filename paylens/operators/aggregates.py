@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.bands import Band, band_label
-from paylens.functions.exact import exact_mean, half_away_ratio
+from paylens.functions.exact import exact_mean, exact_sum, half_away_ratio
 
 KeyLike = str | Column
 
@@ -70,7 +70,7 @@ def group_profile(df: DataFrame, group: str, category: str, value: str = "salary
     cells = df.groupBy(group, category).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(v).alias("salaried"),
-        F.sum(v).alias("total"),
+        exact_sum(v).alias("total"),
         F.min(v).alias("min_v"),
         F.max(v).alias("max_v"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.exact import half_away_ratio
+from paylens.functions.exact import exact_sum, half_away_ratio
 
 KeyLike = str
 
@@ -16,7 +16,7 @@ def category_cells(df: DataFrame, keys: Sequence, category: str, value: str = "s
     """Sum, count of ``value`` and row count per group and category."""
     v = F.col(value)
     return df.groupBy(*keys, category).agg(
-        F.sum(v).alias("total"),
+        exact_sum(v).alias("total"),
         F.count(v).alias("salaried"),
         F.count(F.lit(1)).alias("records"),
     )

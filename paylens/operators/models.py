@@ -7,42 +7,30 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from paylens.operators.joins import broadcast_if_small
+from paylens.functions.exact import exact_sum
+from paylens.schema import PAY_COLUMNS
 from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import spread
 
-CATEGORICAL = ("gender", "education_level", "job_title")
+CATEGORICAL = ("gender", "education_level")
 NUMERIC = ("age", "years_of_experience")
-RARE_LABEL = "(rare)"
-
-
-def _with_rare_titles(df: DataFrame, title: str, min_records: int, min_share: float = 1e-6) -> DataFrame:
-    """Replace rare titles by one shared label.
-
-    A title is kept with at least ``min_records`` records and at least
-    ``min_share`` of all records, so at most ``1 / min_share`` titles become
-    features however long the tail of titles grows.
-    """
-    counts = df.groupBy(title).agg(F.count(F.lit(1)).alias("_title_records"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    joined = df.join(broadcast_if_small(counts), df[title].eqNullSafe(counts[title]), "left").drop(counts[title])
-    keep = (F.col("_title_records") >= min_records) & (F.col("_title_records") >= F.lit(min_share) * total)
-    return joined.withColumn(title, F.when(keep, F.col(title)).otherwise(F.lit(RARE_LABEL))).drop("_title_records")
+# Width of the hashed title features; titles beyond some thousands share places.
+TITLE_FEATURES = 1024
 
 
 def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     """Imputation, one-hot encoding and a ridge-regularised linear regression.
 
     NULL categories get their own level (``handleInvalid='keep'``) and NULL
-    numbers the training mean, so every record can be scored.  With up to
-    4096 features Spark solves the normal equations from one distributed
-    aggregation; beyond that it iterates with L-BFGS.
+    numbers the training mean, so every record can be scored.  Titles are hashed
+    into ``TITLE_FEATURES`` places, so their number doesn't change the model's
+    size and Spark solves the normal equations from one distributed aggregation.
     """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
@@ -51,13 +39,14 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     imputer = Imputer(
         inputCols=[f"{c}_d" for c in NUMERIC] + ["years_sq"], outputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f"]
     )
+    titles = FeatureHasher(inputCols=["job_title"], outputCol="title_places", numFeatures=TITLE_FEATURES)
     assembler = VectorAssembler(
-        inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
+        inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f", "title_places"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
     )
     model = LinearRegression(
         featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="auto", maxIter=100
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, imputer, titles, assembler, model])
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -69,25 +58,23 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def fit_salary_model(
-    df: DataFrame, min_title_records: int = 5, test_fraction: float = 0.2, seed: int = 7
+    df: DataFrame, test_fraction: float = 0.2
 ) -> tuple[PipelineModel, dict[str, float], DataFrame]:
     """Fit on records with a salary, holding out ``test_fraction`` of them.
 
-    The prepared records are checkpointed to the shared folder once, so
-    fitting and scoring read them without recomputing the title counts.  The
-    labelled ones get a uniform draw and are kept in memory (spilling to
-    disk) while the pipeline's stages make their passes over them, then
-    released; the draw splits them without the per-partition sort that
-    ``randomSplit`` repeats on every pass.
+    The labelled records are kept in memory (spilling to disk) while the
+    pipeline's stages make their passes over them, then released.  A hash of a
+    record's values decides whether it is held out, so the split doesn't depend
+    on how the records are partitioned and copies stay on one side.
 
     Returns the model, held-out metrics (``rmse``, ``r2``, ``mae``, sizes) and
-    the prepared records (rare titles merged) to score.
+    the prepared records to score.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    prepared = _features(_with_rare_titles(spread(df), "job_title", min_title_records)).checkpoint()
+    prepared = _features(spread(df)).checkpoint()
     labelled = (
         prepared.where(F.col("label").isNotNull())
-        .withColumn("_u", F.rand(seed))
+        .withColumn("_u", F.pmod(F.xxhash64(*PAY_COLUMNS), F.lit(10_000)) / 10_000)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -143,7 +130,7 @@ def adjusted_gap(
     per_cell = rows.groupBy(*by, *cells).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_b).alias("sf"),
-        F.sum(y).alias("sy"),
+        exact_sum(y).alias("sy"),
         F.sum(F.when(is_b, y).otherwise(F.lit(0))).alias("sfy"),
         F.sum(y.cast(wide) * y.cast(wide)).alias("syy"),
     )

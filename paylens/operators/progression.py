@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.functions.bands import Band, band_code
-from paylens.functions.exact import half_away_ratio, percent_change, percent_text
+from paylens.functions.exact import exact_sum, half_away_ratio, percent_change, percent_text
 
 
 def bin_growth(
@@ -31,7 +31,7 @@ def bin_growth(
     """
     v = F.col(value)
     agg = df.groupBy(*keys, band_code(F.col(col), bands).alias(code)).agg(
-        F.sum(v).alias("total"), F.count(v).alias("salaried")
+        exact_sum(v).alias("total"), F.count(v).alias("salaried")
     )
     return growth_from_totals(agg, keys, code)
 
@@ -100,7 +100,7 @@ def cohort_means(
         .select(F.explode(ids).alias("cohort_ix"), v)
         .where(F.col("cohort_ix").isNotNull())
         .groupBy("cohort_ix")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum(v).alias("total"), F.count(v).alias("salaried"))
+        .agg(F.count(F.lit(1)).alias("records"), exact_sum(v).alias("total"), F.count(v).alias("salaried"))
     )
     spec_schema = T.StructType(
         [
@@ -153,7 +153,7 @@ def cohort_means_from_specs(
     )
     v = members[value]
     agg = members.groupBy("cohort_id").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(v).alias("total"), F.count(v).alias("salaried")
+        F.count(F.lit(1)).alias("records"), exact_sum(v).alias("total"), F.count(v).alias("salaried")
     )
     return specs.join(agg, "cohort_id", "left").select(
         specs["*"],

@@ -17,9 +17,10 @@ def column_profile(
     """Per column: rows, NULLs, blank texts (NULL for numbers) and distinct non-NULL values.
 
     The columns are stacked into (column, value) pairs and counted per
-    distinct pair, which combines map-side, then summed per column.  Numbers
-    are compared as doubles, exact for the integers and doubles of pay records.
+    distinct pair, which combines map-side, then summed per column.  Whole
+    numbers are compared as such, others as doubles.
     """
+    whole = lambda c: isinstance(df.schema[c].dataType, T.IntegralType)
     entries = []
     for c in columns:
         text = c in text_columns
@@ -27,12 +28,13 @@ def column_profile(
             F.struct(
                 F.lit(c).alias("column_name"),
                 (F.col(c).cast("string") if text else F.lit(None).cast("string")).alias("s"),
-                (F.lit(None).cast("double") if text else F.col(c).cast("double")).alias("d"),
+                (F.col(c) if whole(c) else F.lit(None)).cast("bigint").alias("n"),
+                (F.lit(None) if text or whole(c) else F.col(c)).cast("double").alias("d"),
             )
         )
     pairs = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    values = pairs.groupBy("column_name", "s", "d").agg(F.count(F.lit(1)).alias("c"))
-    missing = F.col("s").isNull() & F.col("d").isNull()
+    values = pairs.groupBy("column_name", "s", "n", "d").agg(F.count(F.lit(1)).alias("c"))
+    missing = F.col("s").isNull() & F.col("n").isNull() & F.col("d").isNull()
     per_column = values.groupBy("column_name").agg(
         F.sum("c").alias("rows"),
         F.sum(F.when(missing, F.col("c"))).alias("nulls"),

@@ -6,19 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.bands import (
-    AGE_BANDS,
-    EXPERIENCE_BANDS,
-    band_label,
-    band_matches,
-    bands_from_table,
-    bands_overlap,
-)
-from paylens.functions.exact import exact_mean, money, share_percent
+from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_code, band_label, in_spec_bands
+from paylens.functions.exact import exact_sum, half_away_ratio, money, share_percent
 from paylens.functions.text import canonical_label
 from paylens.operators.aggregates import group_mean, group_profile
 from paylens.operators.gaps import group_gap
-from paylens.operators.joins import broadcast_if_small
 from paylens.operators.progression import bin_growth, cohort_means_from_specs
 from paylens.operators.ranking import group_means_with_size, top_k_per_group, value_ranks
 from paylens.plans.common import (
@@ -350,7 +342,7 @@ EXPERIENCE_GROWTH_BY_TITLE_SQL = growth_sql(["job_title"])
 
 def cohort_means_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Size and 4 dp mean salary of every cohort listed in the cohort table."""
-    specs = broadcast_if_small(spec_table(spark, folder, "cohort_specs"))
+    specs = spec_table(spark, folder, "cohort_specs")
     out = cohort_means_from_specs(cleaned(spark, folder), specs)
     return out.select(
         "cohort_set", "ordinal", "cohort_label", F.col("records").cast("bigint"), money(F.col("avg_sal")).alias("avg_sal")
@@ -373,34 +365,23 @@ BAND_SET_COLUMNS = {"age": "age", "experience": "years_of_experience", "salary":
 def band_summary_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Record count and 2 dp mean salary per band of every band set in the band table.
 
-    Each record gets, per set, the labels of every band holding its value (a
-    NULL label when none does); the (set, label) pairs are exploded and
-    aggregated.  Overlapping bands each count the record, as membership asks.
+    Records are counted per set and value first, then joined with the bands.
+    Overlapping bands each count the record, as membership asks; sets without
+    bands give no rows.
     """
     specs = spec_table(spark, folder, "band_specs")
-    per_set = []
-    for name, col in BAND_SET_COLUMNS.items():
-        bands = bands_from_table(specs, name)
-        value = F.col(col).cast("double")
-        tag = F.lit(name).alias("band_set")
-        if bands_overlap(bands):
-            matches = band_matches(value, bands)
-            first = F.struct(tag, F.get(matches, 0).alias("label"))
-            more = [F.when(F.size(matches) > i, F.struct(tag, F.get(matches, i).alias("label"))) for i in range(1, len(bands))]
-            per_set.append(first)
-            per_set.extend(more)
-        else:
-            per_set.append(F.struct(tag, band_label(value, bands).alias("label")))
-    banded = (
+    entries = [F.struct(F.lit(name).alias("band_set"), F.col(col).cast("double").alias("value")) for name, col in BAND_SET_COLUMNS.items()]
+    values = (
         cleaned(spark, folder)
-        .select(F.explode(F.array(*per_set)).alias("_b"), "salary")
-        .where(F.col("_b").isNotNull())
-        .select("_b.*", "salary")
+        .select(F.explode(F.array(*entries)).alias("_v"), "salary")
+        .groupBy("_v.band_set", "_v.value")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("salary").alias("salaried"), exact_sum(F.col("salary")).alias("total"))
+        .join(specs.select("band_set").distinct(), "band_set", "left_semi")
     )
-    out = banded.groupBy("band_set", "label").agg(
-        F.count(F.lit(1)).alias("records"), exact_mean(F.col("salary"), 2).alias("avg_sal")
+    out = in_spec_bands(values, specs).groupBy("band_set", "label").agg(
+        F.sum("n").cast("bigint").alias("records"), money(half_away_ratio(F.sum("total"), F.sum("salaried"), 2)).alias("avg_sal")
     )
-    return out.select("band_set", "label", F.col("records").cast("bigint"), money(F.col("avg_sal")).alias("avg_sal"))
+    return out.select("band_set", "label", "records", "avg_sal")
 
 
 BAND_SUMMARY_BY_SPEC_SQL = f"""
@@ -411,6 +392,7 @@ v AS (SELECT 'age' AS band_set, CAST(age AS DOUBLE) AS v, salary FROM cleaned
 SELECT v.band_set, b.label, count(*) AS records, {sql_mean("v.salary", 2)} AS avg_sal
 FROM v LEFT JOIN band_specs b
   ON b.band_set = v.band_set AND v.v >= b.low AND (b.high IS NULL OR v.v <= b.high)
+WHERE v.band_set IN (SELECT band_set FROM band_specs)
 GROUP BY v.band_set, b.label
 """
 
@@ -419,26 +401,12 @@ def salary_histogram_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Records per salary band and gender, with the share of that gender's records.
 
     A record counts in every band holding its salary, or once with a NULL
-    label; the share divides by the gender's number of records, counted from
-    the first exploded row of each record.
+    label; the share divides by the gender's number of records.
     """
-    bands = bands_from_table(spec_table(spark, folder, "band_specs"), "salary")
-    salary = F.col("salary").cast("double")
-    if bands_overlap(bands):
-        rows = cleaned(spark, folder).select("gender", F.posexplode_outer(band_matches(salary, bands)).alias("_pos", "label"))
-    else:
-        rows = cleaned(spark, folder).select("gender", F.lit(0).alias("_pos"), band_label(salary, bands).alias("label"))
-    cells = rows.groupBy("label", "gender").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.coalesce(F.col("_pos"), F.lit(0)) == 0).alias("_firsts"),
-    )
-    w = Window.partitionBy("gender")
-    return cells.select(
-        "label",
-        "gender",
-        F.col("records").cast("bigint"),
-        (F.col("records").cast("double") / F.sum("_firsts").over(w).cast("double")).alias("share"),
-    )
+    counts = cleaned(spark, folder).groupBy("gender", F.col("salary").cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("of", F.sum("n").over(Window.partitionBy("gender"))).withColumn("band_set", F.lit("salary"))
+    cells = in_spec_bands(counts, spec_table(spark, folder, "band_specs")).groupBy("label", "gender")
+    return cells.agg(F.sum("n").cast("bigint").alias("records"), (F.sum("n").cast("double") / F.max("of").cast("double")).alias("share"))
 
 
 SALARY_HISTOGRAM_BY_GENDER_SQL = f"""
@@ -451,3 +419,34 @@ t AS (SELECT gender, count(*) AS n FROM cleaned GROUP BY gender)
 SELECT c.label, c.gender, c.records, CAST(c.records AS DOUBLE) / CAST(t.n AS DOUBLE) AS share
 FROM c JOIN t ON c.gender IS NOT DISTINCT FROM t.gender
 """
+
+
+def salary_band_mobility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title and experience band, the share of records in a higher salary band than was typical one band before.
+
+    The typical salary band of an experience band is the lowest one that at
+    least half of its records reach or stay below.  Bands per title are few, so
+    each title's counts are compared as an array without a join.
+    """
+    keys = ["job_title", "max_years"]
+    values = (
+        cleaned(spark, folder)
+        .select("job_title", band_code(F.col("years_of_experience"), EXPERIENCE_BANDS).alias("max_years"), F.col("salary").cast("double").alias("value"))
+        .where("max_years IS NOT NULL AND value IS NOT NULL")
+        .groupBy(*keys, "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("band_set", F.lit("salary"))
+    )
+    banded = in_spec_bands(values, spec_table(spark, folder, "band_specs")).where("ordinal IS NOT NULL")
+    banded = banded.groupBy(*keys, "value").agg(F.min("ordinal").alias("ordinal"), F.max("n").alias("n"))
+    cells = banded.groupBy(*keys, "ordinal").agg(F.sum("n").alias("n"))
+    band = Window.partitionBy(*keys)
+    upto, total = F.sum("n").over(band.orderBy("ordinal")), F.sum("n").over(band)
+    typical = F.min(F.when(2 * F.col("upto") >= F.col("total"), F.col("ordinal")))
+    bands = cells.withColumns({"upto": upto, "total": total}).groupBy(*keys).agg(
+        F.sum("n").alias("records"), typical.alias("typical"), F.collect_list(F.struct("ordinal", "n")).alias("cells")
+    )
+    bands = bands.withColumn("previous_band", F.lag("typical").over(Window.partitionBy("job_title").orderBy("max_years")))
+    up = F.aggregate("cells", F.lit(0).cast("bigint"), lambda s, c: s + F.when(c["ordinal"] > F.col("previous_band"), c["n"]).otherwise(0))
+    share = F.when(F.col("previous_band").isNotNull(), up.cast("double") / F.col("records").cast("double"))
+    return bands.select(*keys, F.col("records").cast("bigint"), F.col("previous_band").cast("int"), share.alias("share_up"))

@@ -4,9 +4,10 @@ data-quality reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paylens.functions.exact import exact_mean, money
 from paylens.operators.cleaning import clean_records, drop_blank, strip_suffix_token, value_counts
 from paylens.operators.quality import column_profile, label_variants, repeated_records
 from paylens.plans.common import CLEANED_CTE, cleaned, raw_records
@@ -15,6 +16,7 @@ from paylens.session import new_run_dir
 from paylens.sources import exports
 from paylens.sources.snapshot import read_snapshot, write_snapshot
 from paylens.sources.tables import read_table, table_path
+from paylens.streaming.exports import utc_date
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +197,27 @@ FROM pay_export_lines a JOIN pay_export_lines b
   ON b.export_file = a.export_file AND b.line_no = a.line_no + 1 AND b.line = a.line
 WHERE a.line_no >= 2
 """
+
+
+def unexpected_export_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files whose header is missing or names other columns, to check before their values are used."""
+    return exports.unexpected_headers(export_lines(spark, folder))
+
+
+def title_gap_trend_by_export_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title and export month, the male-female gap of mean pay in the delivered records, and its change.
+
+    Months without salaried records of both genders are left out.
+    """
+    lines = exports.classify_lines(export_lines(spark, folder)).where("accepted")
+    month = F.trunc(utc_date(F.col("exported_at")), "month").alias("export_month")
+    pay = lambda gender: F.when(F.col("gender") == gender, F.col("salary"))
+    months = clean_records(lines).groupBy("job_title", month).agg(
+        F.count(pay("Male")).alias("male_n"), F.count(pay("Female")).alias("female_n"), exact_mean(pay("Male"), 4).alias("m"), exact_mean(pay("Female"), 4).alias("f")
+    )
+    months = months.where("male_n > 0 AND female_n > 0").withColumn("gap", F.abs(F.col("m") - F.col("f")))
+    before = F.lag("gap").over(Window.partitionBy("job_title").orderBy("export_month"))
+    higher = F.when(F.col("m") > F.col("f"), "Male").when(F.col("f") > F.col("m"), "Female").otherwise("Equal")
+    return months.select(
+        "job_title", "export_month", "male_n", "female_n", money(F.col("gap")).alias("salary_disparity"), higher.alias("higher_salary_gender"), money(F.col("gap") - before).alias("change_from_previous")
+    )

@@ -2,8 +2,8 @@
 the table folder, then returns the report's current state.
 
 Export lines stream from ``pay_export_lines.parquet`` and pay records from
-``pay_records.parquet`` in the given folder; any further Parquet file of the
-same name pattern landing there is taken by the next run of the same
+``pay_records.parquet`` in the given folder, be it a file or a folder of part
+files; further files landing there are taken by the next run of the same
 checkpoint.
 """
 
@@ -22,41 +22,46 @@ from paylens.session import new_run_dir
 from paylens.streaming import aggregates as agg
 from paylens.streaming import exports as sx
 
-EXPORT_FILES = "pay_export_lines.parquet"
-RECORD_FILES = "pay_records.parquet"
+EXPORT_FILES = "pay_export_lines"
+RECORD_FILES = "pay_records"
+
+
+def table_files(folder: str, name: str) -> str:
+    """What a stream of a table reads: its one file, or all part files of its folder."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
 
 
 def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines ingested as a restartable stream; the records it appended."""
     root = new_run_dir(spark, "stream_ingest_exports")
-    sx.ingest_stream(spark, folder, root, file_glob=EXPORT_FILES)
+    sx.ingest_stream(spark, table_files(folder, EXPORT_FILES), root)
     return sx.stream_records(spark, root)
 
 
 def stream_clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines ingested and cleaned as a restartable stream; the snapshot rows it appended."""
     root = new_run_dir(spark, "stream_clean_snapshot")
-    sx.ingest_stream(spark, folder, root, clean=True, file_glob=EXPORT_FILES)
+    sx.ingest_stream(spark, table_files(folder, EXPORT_FILES), root, clean=True)
     return sx.stream_records(spark, root)
 
 
 def stream_education_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of raw education labels of accepted export lines."""
     root = new_run_dir(spark, "stream_education_label_audit")
-    sx.label_count_stream(spark, folder, root, file_glob=EXPORT_FILES)
+    sx.label_count_stream(spark, table_files(folder, EXPORT_FILES), root)
     return sx.label_counts(spark, root)
 
 
 def stream_daily_export_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Files, accepted and rejected lines and late files per export day."""
     root = new_run_dir(spark, "stream_daily_export_volume")
-    sx.daily_volume_stream(spark, folder, root, file_glob=EXPORT_FILES)
+    sx.daily_volume_stream(spark, table_files(folder, EXPORT_FILES), root)
     return sx.daily_volume(spark, root)
 
 
 def _totals(spark: SparkSession, folder: str, job: str, keys, names) -> DataFrame:
     root = new_run_dir(spark, job)
-    agg.running_totals(spark, folder, root, keys, file_glob=RECORD_FILES)
+    agg.running_totals(spark, table_files(folder, RECORD_FILES), root, keys)
     return agg.current_totals(spark, root, names)
 
 

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.csvline import drop_one_cr, parse_pay_line
+from paylens.functions.csvline import drop_one_cr, parse_pay_line, split_fields
 from paylens.functions.text import BOM, LATIN1_BOM, header_name_col
 from paylens.operators.cleaning import without_suffix_token
 from paylens.schema import EXPORT_HEADERS, PAY_COLUMNS
@@ -21,6 +21,12 @@ from paylens.sources.tables import spread
 
 RECORD_COLUMNS = ("export_file", "line_no", *PAY_COLUMNS)
 QUARANTINE_COLUMNS = ("line_id", "export_file", "line_no", "line")
+# Stored tables are read with their schemas: a run without lines leaves no file to infer one from.
+MANIFEST = "export_file string, ingested_at timestamp, run string"
+STORED_LINES = (
+    "line_id long, export_file string, line_no int, line string, reason string, age int, gender string, "
+    "education_level string, job_title string, years_of_experience double, salary long, run string, status string"
+)
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
@@ -44,14 +50,25 @@ def header_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_is_valid(line: F.Column) -> F.Column:
-    """True when a header line names the six pay-record columns in order.
+def unexpected_headers(lines: DataFrame) -> DataFrame:
+    """Export files whose line 1 is missing or names other columns than the six of a pay record, in order.
 
-    The first header may carry a real or a Latin-1-decoded byte-order mark.
+    Lines are read by position whatever the header says, so these files may
+    hold values in the wrong columns.  The first name may carry a real or a
+    Latin-1-decoded byte-order mark.  One row per file and distinct unexpected
+    header, NULL where there is none, with the file's number of other lines.
     """
-    expected = ",".join(EXPORT_HEADERS)
-    body = F.regexp_replace(drop_one_cr(line), f"^(?:{BOM}|{LATIN1_BOM})", "")
-    return body == F.lit(expected)
+    body = F.regexp_replace(drop_one_cr(F.col("line")), f"^(?:{BOM}|{LATIN1_BOM})", "")
+    well_formed, fields = split_fields(body)
+    expected = well_formed & (F.array(*fields) == F.array(*[F.lit(h) for h in EXPORT_HEADERS]))
+    is_header = F.col("line_no") == 1
+    per_file = lines.groupBy("export_file").agg(
+        F.collect_set(F.when(is_header & ~F.coalesce(expected, F.lit(False)), F.col("line"))).alias("_other"),
+        F.count_if(is_header).alias("_headers"),
+        F.count_if(~is_header).alias("data_lines"),
+    )
+    shown = F.when(F.col("_headers") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.col("_other"))
+    return per_file.select("export_file", F.explode(shown).alias("header"), "data_lines")
 
 
 def header_form(line: F.Column) -> F.Column:
@@ -63,32 +80,14 @@ def header_form(line: F.Column) -> F.Column:
     )
 
 
-# Most bad-header files whose names are applied as a list; beyond it, a join.
-MAX_LISTED_FILES = 100_000
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with ``accepted``, ``reason`` and its parsed fields.
 
-    A file whose header is not the pay-record header has all its lines
-    rejected.  The files with a bad header are found first; that list is
-    normally empty, and up to ``MAX_LISTED_FILES`` names are applied as an
-    ``isin`` filter, so the lines are never shuffled for it.  Only a longer
-    list falls back to a shuffle join.
+    Each line is judged by itself, so batches and streams agree however the
+    lines of a file are split; :func:`unexpected_headers` lists files to check.
     """
-    bad = lines.where((F.col("line_no") == 1) & ~header_is_valid(F.col("line"))).select("export_file").distinct()
-    names = [r[0] for r in bad.limit(MAX_LISTED_FILES + 1).collect()]
-    data = lines.where(F.col("line_no") > 1)
-    if len(names) <= MAX_LISTED_FILES:
-        flag = F.col("export_file").isin(names) if names else F.lit(False)
-        data = data.withColumn("_bad_header", flag)
-    else:
-        data = data.join(bad.withColumn("_bad_header", F.lit(True)), "export_file", "left").withColumn(
-            "_bad_header", F.coalesce(F.col("_bad_header"), F.lit(False))
-        )
     accepted, reason, values = parse_pay_line(F.col("line"))
-    reason = F.when(F.col("_bad_header"), F.lit("header")).otherwise(reason)
-    return data.select(
+    return lines.where(F.col("line_no") > 1).select(
         "line_id",
         "export_file",
         "line_no",
@@ -146,29 +145,26 @@ def quarantine_of(status_table: DataFrame) -> DataFrame:
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per export file: lines, header form, accepted and rejected lines, times and delay.
 
-    One aggregation per file: the header's validity and form are taken from
-    line 1 inside the same aggregate, so no join is needed.
+    One aggregation per file: the header's form is taken from line 1 inside the
+    same aggregate, so no join is needed.
     """
     accepted, _, _ = parse_pay_line(F.col("line"))
     is_header = F.col("line_no") == 1
     per_file = spread(lines).groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(F.when(is_header, header_form(F.col("line")))).alias("header_form"),
-        F.max(F.when(is_header, header_is_valid(F.col("line")).cast("int"))).alias("_header_ok"),
-        F.count_if(~is_header & accepted).alias("_parsed_ok"),
+        F.count_if(~is_header & accepted).alias("accepted"),
         F.count_if(~is_header).alias("_data_lines"),
         F.min("exported_at").alias("exported_at"),
         F.min("received_at").alias("received_at"),
     )
-    header_ok = F.coalesce(F.col("_header_ok"), F.lit(1)) == 1
-    acc = F.when(header_ok, F.col("_parsed_ok")).otherwise(F.lit(0))
     delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("exported_at"))).cast("double") / F.lit(3.6e9)
     return per_file.select(
         "export_file",
         F.col("lines").cast("bigint"),
         "header_form",
-        acc.cast("bigint").alias("accepted"),
-        (F.col("_data_lines") - acc).cast("bigint").alias("rejected"),
+        F.col("accepted").cast("bigint"),
+        (F.col("_data_lines") - F.col("accepted")).cast("bigint").alias("rejected"),
         "exported_at",
         "received_at",
         delay.alias("delay_hours"),
@@ -201,12 +197,17 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, root: str) -> str:
 def committed_files(spark: SparkSession, manifest: str) -> DataFrame | None:
     """Files recorded in the manifest, or None before the first run."""
     try:
-        return spark.read.parquet(manifest).select("export_file")
+        return spark.read.schema(MANIFEST).parquet(manifest).select("export_file")
     except AnalysisException:
         return None
 
 
 def read_committed(spark: SparkSession, root: str) -> DataFrame:
-    """Status-partitioned lines written by runs that committed to the manifest."""
-    runs = spark.read.parquet(f"{root}/manifest").select("run").distinct()
-    return spark.read.parquet(f"{root}/lines").join(runs, "run", "left_semi").drop("run")
+    """Lines of the files that the manifest lists, each from the run that committed it.
+
+    A run that died while writing its manifest may have listed some of its
+    files; the others are taken from the run that ingested them later.
+    """
+    committed = spark.read.schema(MANIFEST).parquet(f"{root}/manifest").select("run", "export_file").distinct()
+    lines = spark.read.schema(STORED_LINES).parquet(f"{root}/lines")
+    return lines.join(committed, ["run", "export_file"], "left_semi").drop("run")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.exact import exact_sum
 from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_code, band_label
 from paylens.operators.cleaning import clean_records
 from paylens.streaming.sources import pay_record_stream, read_batches, run_until_caught_up, write_base, write_batch
@@ -32,7 +33,7 @@ def running_totals(
     totals = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.col("salary")).alias("salaried"),
-        F.sum(F.col("salary")).alias("total"),
+        exact_sum(F.col("salary")).alias("total"),
     )
     query = (
         totals.writeStream.outputMode("update")

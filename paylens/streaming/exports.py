@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.csvline import parse_pay_line
 from paylens.sources import exports
 from paylens.sources.tables import spread
 from paylens.streaming.sources import export_line_stream, read_batches, run_until_caught_up, write_batch
@@ -89,26 +90,22 @@ def utc_date(ts: F.Column) -> F.Column:
 def daily_volume_stream(
     spark: SparkSession, folder: str, root: str, file_glob: str | None = None, max_files: int | None = None
 ) -> None:
-    """Per-batch counts of files, accepted and rejected lines and late files per export day.
+    """Per batch, accepted and rejected lines of each export day and file, and whether it is late.
 
-    A landed file is read whole within one batch, so counting its distinct
-    files per batch counts each file once; it is late when it landed more
-    than 24 hours after export.  No watermark is used, so a late file is
-    added to its own export day however late it lands.
+    Files are told apart by name, so one whose lines land in several Parquet
+    files or batches counts once.  A file is late when it landed more than 24
+    hours after export.  No watermark is used, so a late file is added to its
+    own export day however late it lands.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        day = utc_date(F.col("exported_at"))
-        classified = exports.classify_lines(spread(batch)).select(day.alias("export_day"), "accepted")
+        accepted, _, _ = parse_pay_line(F.col("line"))
+        data = F.col("line_no") > 1
         late = F.col("received_at") > F.col("exported_at") + F.expr("INTERVAL 24 HOURS")
-        per_file = batch.groupBy(day.alias("export_day"), "export_file").agg(F.max(late).alias("late"))
-        lines = classified.groupBy("export_day").agg(
-            F.count_if(F.col("accepted")).alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+        partial = batch.groupBy(utc_date(F.col("exported_at")).alias("export_day"), "export_file").agg(
+            F.count_if(data & accepted).alias("accepted"), F.count_if(data & ~accepted).alias("rejected"), F.max(late).alias("late")
         )
-        files = per_file.groupBy("export_day").agg(
-            F.count(F.lit(1)).alias("files"), F.count_if(F.col("late")).alias("late_files")
-        )
-        write_batch(files.join(lines, "export_day", "full"), f"{root}/partials", batch_id)
+        write_batch(partial, f"{root}/partials", batch_id)
 
     query = (
         export_line_stream(spark, folder, file_glob, max_files)
@@ -121,8 +118,13 @@ def daily_volume_stream(
 
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Current daily volume: the per-batch counts summed per export day."""
-    parts = read_batches(spark, f"{root}/partials")
-    return parts.groupBy("export_day").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "accepted", "rejected", "late_files")]
+    """Current daily volume: the per-batch counts summed per file, then per export day."""
+    files = read_batches(spark, f"{root}/partials").groupBy("export_day", "export_file").agg(
+        F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"), F.max("late").alias("late")
+    )
+    return files.groupBy("export_day").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("accepted").cast("bigint").alias("accepted"),
+        F.sum("rejected").cast("bigint").alias("rejected"),
+        F.count_if("late").alias("late_files"),
     )

@@ -75,25 +75,14 @@ def parse(line: str):
     return True, (age, f[1], f[2], f[3], years, sal)
 
 
-def header_ok(line: str) -> bool:
-    if line.endswith("\r"):
-        line = line[:-1]
-    for mark in ("﻿", "ï»¿"):
-        if line.startswith(mark):
-            line = line[len(mark):]
-            break
-    return line == HEADER
-
-
 def classify(rows):
     """rows: (line_id, export_file, line_no, line).  Returns (records, rejected)."""
-    bad = {r[1] for r in rows if r[2] == 1 and not header_ok(r[3])}
     records, rejected = [], []
     for line_id, file, no, line in rows:
         if no == 1:
             continue
         ok, vals = parse(line)
-        if ok and file not in bad:
+        if ok:
             records.append((file, no, *vals))
         else:
             rejected.append((line_id, file, no, line))

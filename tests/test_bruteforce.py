@@ -124,11 +124,15 @@ def test_ingest_matches_plain_parser(spark, request, which):
 def test_delivery_audit_adds_up(spark, odd):
     records, _ = export_reference.classify(_lines(odd))
     per_file = Counter(r[0] for r in records)
+    lines = spark.read.parquet(f"{odd}/pay_export_lines.parquet").where("line_no = 1")
+    heads = {r["export_file"]: (r["line"], r["exported_at"], r["received_at"]) for r in lines.collect()}
     for r in ingest.export_delivery_audit(spark, odd).collect():
         assert r["accepted"] == per_file[r["export_file"]]
         assert r["accepted"] + r["rejected"] == r["lines"] - 1
-        assert r["header_form"] in ("latin1_bom", "bom", "plain")
-        assert r["delay_hours"] >= 0
+        first, exported, received = heads[r["export_file"]]
+        form = "latin1_bom" if first.startswith("ï»¿") else "bom" if first.startswith("\ufeff") else "plain"
+        assert r["header_form"] == form
+        assert abs(r["delay_hours"] - (received - exported).total_seconds() / 3600) < 1e-9
 
 
 def test_parser_edge_lines():
@@ -140,7 +144,7 @@ def test_parser_edge_lines():
 
 
 def test_edge_lines_in_spark(spark):
-    from paylens.sources.exports import classify_lines
+    from paylens.sources.exports import classify_lines, unexpected_headers
 
     # Invented lines for the test: quoting, blank fields, malformed numbers and a trailing CR.
     lines = [
@@ -160,10 +164,11 @@ def test_edge_lines_in_spark(spark):
         "*", "timestamp'2025-01-01 00:00:00' AS exported_at", "timestamp'2025-01-01 01:00:00' AS received_at"
     )
     got = {r["line_id"]: r for r in classify_lines(df).collect()}
-    assert [i for i in sorted(got) if got[i]["accepted"]] == [2, 3]
+    assert [i for i in sorted(got) if got[i]["accepted"]] == [2, 3, 11]
     assert got[2]["job_title"] == 'Lead, "Ops"' and got[2]["salary"] == 100
     assert got[3]["years_of_experience"] is None and got[3]["salary"] is None
-    assert got[11]["reason"] == "header"
+    assert got[11]["accepted"]
+    assert [tuple(r) for r in unexpected_headers(df).collect()] == [("g", lines[9][3], 1)]
 
 
 def band(y):

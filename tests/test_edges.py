@@ -168,15 +168,15 @@ def test_schema_field_order():
     ]
 
 
-def test_band_overlap_detection_and_matches(spark):
-    from paylens.functions.bands import Band, band_matches, bands_overlap
-
-    plain = [Band(0, 3, "a"), Band(4, 6, "b"), Band(7, None, "c")]
-    open_first = [Band(0, None, "a"), Band(4, 6, "b")]
-    assert not bands_overlap(plain) and bands_overlap(open_first) and bands_overlap([Band(0, 3, "a"), Band(3, 5, "b")])
-    df = spark.createDataFrame([(5.0,), (3.5,), (None,)], "v double")
-    assert [r[0] for r in df.select(band_matches(F.col("v"), plain)).collect()] == [["b"], [], []]
-    assert [r[0] for r in df.select(band_matches(F.col("v"), open_first)).collect()] == [["a", "b"], ["a"], []]
+def test_overlapping_bands_each_hold_a_value(spark):
+    from paylens.functions.bands import in_spec_bands
+
+    specs = spark.createDataFrame(
+        [("s", 1, 0.0, None, "a"), ("s", 2, 4.0, 6.0, "b"), ("t", 1, 0.0, 9.0, "c")], "band_set string, ordinal int, low double, high double, label string"
+    )
+    values = spark.createDataFrame([("s", 5.0), ("s", 1.0), ("s", -1.0), ("s", None)], "band_set string, value double")
+    got = sorted((r["value"] is None, r["value"], r["label"]) for r in in_spec_bands(values, specs).collect() if r["value"] is not None)
+    assert got == [(False, -1.0, None), (False, 1.0, "a"), (False, 5.0, "a"), (False, 5.0, "b")]
 
 
 def test_exact_quantiles_keep_groups_without_values(spark):

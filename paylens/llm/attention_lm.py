@@ -307,15 +307,16 @@ class WordScorer:
         return scores / np.log(10) + within, (logs[ends - 1, 0] - logs[ends - 1, 2]) / np.log(10)
 
 
-def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", blend: float = 0.25) -> DataFrame:
+def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of each whole text's words and its end.
 
-    A word's probability is ``blend`` times that of the attention model, which
-    knows any word, plus the rest times the word's share of the training words,
-    which knows frequent words better.  Both learn from the rows of ``docs``
+    A word's probability is a mix of that of the attention model, which knows
+    any word, and the word's share of the training words, which knows frequent
+    words better.  The model weighs as much as new words are likely: V to N for
+    V distinct among N training words.  Both learn from the rows of ``docs``
     whose boolean column ``training`` is true.  Returns the columns of
     ``unigram_scores`` and ``score``; null and repeated rows are treated as
     there.
     """
     model = fit_attention_model(docs.where(training), ranks_path, id_column, text_column)
-    return unigram_scores(docs, training, id_column, text_column, lambda: WordScorer(model), blend)
+    return unigram_scores(docs, training, id_column, text_column, lambda: WordScorer(model))

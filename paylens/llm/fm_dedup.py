@@ -48,7 +48,7 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Backward search over a token sequence for patterns up to ``depth`` tokens."""
+    """Backward search over tokens for patterns up to ``depth`` of them; the first is a 0, which patterns don't hold."""
 
     def __init__(self, tokens: np.ndarray, depth: int):
         self.suffixes = sort_by_prefix(tokens, depth + 1)

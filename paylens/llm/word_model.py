@@ -151,13 +151,13 @@ def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(offsets) - 1), pa.array(np.diff(words(data, offsets)[2]) + 1)], names=["doc", "n_tokens"])
 
 
-def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column: str, scorer: Callable, blend: float) -> DataFrame:
+def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column: str, scorer: Callable) -> DataFrame:
     """Log10 probability of each document's words and end, by counts alone and blended with a model.
 
     ``training`` is a boolean column; words of its true rows are counted.  With
     c the count of a token, N of all tokens and V of distinct ones,
     ``base_score`` adds up log10((c + 1) / (N + V + 1)).  ``score`` adds up the
-    log10 of ``blend`` times the model's probability plus the rest times c / N.
+    log10 of (V * the model's probability + c) / (N + V).
     ``scorer()`` makes the model's function from a block's words to log10
     probabilities.  Returns the id, ``n_tokens``, ``n_known`` (with c > 0),
     ``train_tokens`` (N) and both scores.
@@ -175,6 +175,7 @@ def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column:
     found = tallies.mapInArrow(_frequent(n / SHARE), "word long, seen long, kinds long, total boolean").checkpoint()
     tokens, kinds = found.where("total").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
+    blend = kinds / (tokens + kinds) if tokens else 1.0
     # At most SHARE times the distinct words of a mean document; the first entry is no word's hash.
     table = np.array([(-(1 << 63), 0), *sorted((r["word"], r["seen"]) for r in found.where("NOT total").select("word", "seen").collect())], np.int64)
     frequent, seen = np.ascontiguousarray(table[:, 0]), np.ascontiguousarray(table[:, 1])

@@ -312,8 +312,7 @@ def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str
 
     A word's probability is a mix of that of the attention model, which knows
     any word, and the word's share of the training words, which knows frequent
-    words better.  The model weighs as much as new words are likely: V to N for
-    V distinct among N training words.  Both learn from the rows of ``docs``
+    words better (see ``blended``).  Both learn from the rows of ``docs``
     whose boolean column ``training`` is true.  Returns the columns of
     ``unigram_scores`` and ``score``; null and repeated rows are treated as
     there.

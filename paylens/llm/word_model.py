@@ -74,12 +74,17 @@ def _frequent(least: float) -> Callable:
     return run
 
 
-def blended(count: np.ndarray, total: int, model: np.ndarray, blend: float) -> np.ndarray:
-    """Log10 of a mix of the model's probability, given as log10, and a word's share of the training words."""
-    return np.log10(blend * 10.0 ** np.maximum(model, -300) + (1 - blend) * count / max(total, 1))
+def blended(count: np.ndarray, kinds: int, total: int, model: np.ndarray) -> np.ndarray:
+    """Log10 probability of words seen ``count`` times, where ``model`` is a model's log10 probability.
+
+    Each of the ``kinds`` known words counts once more than it was seen, and the
+    model distributes as many further counts over all possible words.
+    """
+    further = max(kinds, 1)
+    return np.log10((count + (count > 0) + further * 10.0 ** np.maximum(model, -300)) / (total + kinds + further))
 
 
-def _score(parts: int, frequent: np.ndarray, seen: np.ndarray, ends: int, total: int, scorer: Callable, blend: float) -> Callable:
+def _score(parts: int, frequent: np.ndarray, seen: np.ndarray, ends: int, kinds: int, total: int, scorer: Callable) -> Callable:
     """Score frequent words and ends here and send the rare words away."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +105,7 @@ def _score(parts: int, frequent: np.ndarray, seen: np.ndarray, ends: int, total:
                     "sum_doc": ids[row : row + n],
                     "sum_base": np.bincount(at_doc, np.log10(own + 1), n) + np.log10(ends + 1),
                     "sum_known": (np.bincount(at_doc, own > 0, n) + (ends > 0)).astype(np.int64),
-                    "sum_score": np.bincount(at_doc, blended(own, total, model[often], blend), n) + blended(np.full(n, ends), total, last, blend),
+                    "sum_score": np.bincount(at_doc, blended(own, kinds, total, model[often]), n) + blended(np.full(n, ends), kinds, total, last),
                 }
                 rare = ~often
                 entries = {"word": word[rare], "doc": ids[row + doc[rare]], "training": trains[row + doc[rare]], "model": model[rare]}
@@ -118,7 +123,7 @@ def _sent(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([here["part"], *columns], names=["part", *SENT])
 
 
-def _sum_rare(parts: int, total: int, blend: float) -> Callable:
+def _sum_rare(parts: int, kinds: int, total: int) -> Callable:
     """Count each rare word in the training documents and add up its part of every document's scores."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +133,7 @@ def _sum_rare(parts: int, total: int, blend: float) -> Callable:
         word, inverse = np.unique(rows["word"], return_inverse=True)
         count = np.bincount(inverse, rows["training"], len(word))[inverse]
         doc, place = np.unique(np.concatenate([rows["doc"], rows["sum_doc"]]), return_inverse=True)
-        values = {"base": np.log10(count + 1), "known": (count > 0).astype(np.int64), "score": blended(count, total, rows["model"].astype(float), blend)}
+        values = {"base": np.log10(count + 1), "known": (count > 0).astype(np.int64), "score": blended(count, kinds, total, rows["model"].astype(float))}
         sums = {name: np.bincount(place, np.concatenate([x, rows[f"sum_{name}"]]), len(doc)) for name, x in values.items()}
         sums["known"] = sums["known"].astype(np.int64)
         yield fold(doc % parts, {name: (kind, doc if name == "doc" else sums[name]) for name, kind in SUM.items()})
@@ -157,7 +162,8 @@ def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column:
     ``training`` is a boolean column; words of its true rows are counted.  With
     c the count of a token, N of all tokens and V of distinct ones,
     ``base_score`` adds up log10((c + 1) / (N + V + 1)).  ``score`` adds up the
-    log10 of (V * the model's probability + c) / (N + V).
+    log10 of (c + 1 + V * the model's probability) / (N + 2 V), without the 1 for
+    unknown words.
     ``scorer()`` makes the model's function from a block's words to log10
     probabilities.  Returns the id, ``n_tokens``, ``n_known`` (with c > 0),
     ``train_tokens`` (N) and both scores.
@@ -175,12 +181,11 @@ def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column:
     found = tallies.mapInArrow(_frequent(n / SHARE), "word long, seen long, kinds long, total boolean").checkpoint()
     tokens, kinds = found.where("total").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
-    blend = kinds / (tokens + kinds) if tokens else 1.0
     # At most SHARE times the distinct words of a mean document; the first entry is no word's hash.
     table = np.array([(-(1 << 63), 0), *sorted((r["word"], r["seen"]) for r in found.where("NOT total").select("word", "seen").collect())], np.int64)
     frequent, seen = np.ascontiguousarray(table[:, 0]), np.ascontiguousarray(table[:, 1])
-    sent = inner.mapInArrow(_score(parts, frequent, seen, ends, tokens, scorer, blend), _schema(SENT)).repartitionById(parts, F.col("part"))
-    sums = sent.mapInArrow(_sum_rare(parts, tokens, blend), _schema(SUM)).repartitionById(parts, F.col("part"))
+    sent = inner.mapInArrow(_score(parts, frequent, seen, ends, kinds, tokens, scorer), _schema(SENT)).repartitionById(parts, F.col("part"))
+    sums = sent.mapInArrow(_sum_rare(parts, kinds, tokens), _schema(SUM)).repartitionById(parts, F.col("part"))
     sums = sums.mapInArrow(_by_document, "own long, base double, known long, score double")
     lengths = inner.select("doc", "text").mapInArrow(_lengths, "doc long, n_tokens long")
     return lengths.join(sums, F.col("doc") == F.col("own")).select(

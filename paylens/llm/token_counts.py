@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 from .text import text_blocks
 
 CACHED_PARTS = 400_000
+JOINED_PARTS = 256
 SAFE = re.compile(r"(?<=\S)(?= \S)")
 
 
 class PartCache:
     """What ``encode`` returns for each part of a text between safe boundaries.
 
-    ``encode`` takes a list of strings.  Parts are looked up without the space
-    before them; a text's first part, which has none, is kept apart.
+    ``encode`` takes a list of strings; ``encode_parts`` takes strings that start
+    with a space and may stand next to each other.  Parts are looked up without
+    that space; a text's first part, which has none, is kept apart.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list], encode_parts: Callable[[list[str]], list]):
+        self.encode, self.encode_parts = encode, encode_parts
         self.inner: dict[str, object] = {}
         self.first: dict[str, object] = {}
 
@@ -47,7 +49,7 @@ class PartCache:
         # Next to other white space, a space is no boundary: such parts are never looked up alone.
         safe = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
         self.inner.update(dict.fromkeys(new))
-        self.inner.update(zip(safe, self.encode([" " + x for x in safe])))
+        self.inner.update(zip(safe, self.encode_parts([" " + x for x in safe])))
         whole = [self._first(text, split) for text, split in zip(texts, parts)]
         heads = list({x for x, _ in whole} - self.first.keys())
         self.first.update(zip(heads, self.encode(heads)))
@@ -73,9 +75,32 @@ def part_cache(path: str, kind: str) -> PartCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        sizes[number] = len(token)
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+
+    def together(texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Ids of all texts, encoded in long strings, and where each text's ids end: tokens cover all bytes in order."""
+        if not texts:
+            return np.empty(0, "<u4"), []
+        joined = ["".join(texts[i : i + JOINED_PARTS]) for i in range(0, len(texts), JOINED_PARTS)]
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.cumsum(np.fromiter((len(x.encode()) for x in texts), np.int64, len(texts)))
+        return ids, np.searchsorted(np.cumsum(sizes[ids]), ends, "right").tolist()
+
+    def count_parts(texts: list[str]) -> list[int]:
+        return np.diff(together(texts)[1], prepend=0).tolist()
+
+    def id_parts(texts: list[str]) -> list[bytes]:
+        ids, ends = together(texts)
+        raw = ids.tobytes()
+        return [raw[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+
     if kind == "count":
-        return PartCache(lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-    return PartCache(lambda texts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        return PartCache(lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], count_parts)
+    return PartCache(lambda texts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], id_parts)
 
 
 def _count(path: str) -> Callable:

@@ -21,6 +21,7 @@ from .exchange import ARROW, fold, partitions, unfold
 from .text import LOWER, text_blocks, word_hashes, words
 
 SHARE = 1000
+MODEL_WEIGHT = 0.3
 TALLY = {"word": "long", "seen": "int", "docs": "int"}
 ENTRY = {"word": "long", "doc": "long", "training": "int", "model": "float"}
 SUM = {"doc": "long", "base": "double", "known": "int", "score": "double"}
@@ -77,11 +78,11 @@ def _frequent(least: float) -> Callable:
 def blended(count: np.ndarray, kinds: int, total: int, model: np.ndarray) -> np.ndarray:
     """Log10 probability of words seen ``count`` times, where ``model`` is a model's log10 probability.
 
-    Each of the ``kinds`` known words counts once more than it was seen, and the
-    model distributes as many further counts over all possible words.
+    Each of the ``kinds`` known words counts once more than it was seen.  The
+    model, which knows all possible words, weighs ``MODEL_WEIGHT``.
     """
-    further = max(kinds, 1)
-    return np.log10((count + (count > 0) + further * 10.0 ** np.maximum(model, -300)) / (total + kinds + further))
+    weight = MODEL_WEIGHT if total else 1.0
+    return np.log10((1 - weight) * (count + (count > 0)) / max(total + kinds, 1) + weight * 10.0 ** np.maximum(model, -300))
 
 
 def _score(parts: int, frequent: np.ndarray, seen: np.ndarray, ends: int, kinds: int, total: int, scorer: Callable) -> Callable:
@@ -162,8 +163,8 @@ def unigram_scores(docs: DataFrame, training: str, id_column: str, text_column:
     ``training`` is a boolean column; words of its true rows are counted.  With
     c the count of a token, N of all tokens and V of distinct ones,
     ``base_score`` adds up log10((c + 1) / (N + V + 1)).  ``score`` adds up the
-    log10 of (c + 1 + V * the model's probability) / (N + 2 V), without the 1 for
-    unknown words.
+    log10 of 0.3 times the model's probability plus, for known words, 0.7 times
+    (c + 1) / (N + V).
     ``scorer()`` makes the model's function from a block's words to log10
     probabilities.  Returns the id, ``n_tokens``, ``n_known`` (with c > 0),
     ``train_tokens`` (N) and both scores.

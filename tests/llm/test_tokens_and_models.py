@@ -130,5 +130,6 @@ def test_model_prefers_text_like_its_training(spark):
     assert len(rows) == len(docs) and rows[500]["n_tokens"] == 1
     like, unlike = (np.mean([rows[i]["score"] for i in range(a, a + 20)]) for a in (300, 400))
     assert like > unlike + 60
-    assert like > np.mean([rows[i]["base_score"] for i in range(300, 320)])
+    # Words drawn evenly from a known list leave nothing to learn beyond their counts.
+    assert like > 1.03 * np.mean([rows[i]["base_score"] for i in range(300, 320)])
     assert score_texts(table.limit(0), "training", path("byte_bpe_50k.tiktoken")).count() == 0

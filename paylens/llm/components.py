@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .exchange import partitions
+
+TOGETHER = 8
 
 
 def union_find(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +50,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns.  Each round contracts the links of every
     partition, whatever lies in it, so a node with very many links is spread
     over all of them; a node that got several roots links those in the next.
+
+    Links take a few bytes where documents take thousands, so each task handles
+    those of ``TOGETHER`` shuffle partitions; a round then writes few files, and
+    contracts more at once.
     """
     ensure_checkpoint_dir(links.sparkSession)
+    tasks = max(partitions(links) // TOGETHER, 1)
     while True:
-        stars = links.mapInArrow(_contract, "node long, root long").checkpoint()
+        stars = links.coalesce(tasks).mapInArrow(_contract, "node long, root long").checkpoint()
         heads = stars.groupBy("node").agg(F.min("root").alias("head"))
         above = heads.select(F.col("node").alias("head"), F.col("head").alias("top"))
-        raised = heads.join(above, "head", "left").select("node", F.coalesce("top", "head").alias("root"), F.col("top").isNotNull().alias("moved"))
+        raised = heads.coalesce(tasks).join(above, "head", "left").select("node", F.coalesce("top", "head").alias("root"), F.col("top").isNotNull().alias("moved"))
         split = stars.join(heads, "node").where("root != head").select(F.col("root").alias("node"), F.col("head").alias("root"), F.lit(True).alias("moved"))
-        merged = raised.unionByName(split).checkpoint()
+        merged = raised.unionByName(split).coalesce(tasks).checkpoint()
         if merged.where("moved").isEmpty():
             return merged.select("node", F.col("root").alias("component"))
         links = merged.select("node", "root").distinct()

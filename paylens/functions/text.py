@@ -29,6 +29,9 @@ def header_name_col(raw: Column) -> Column:
 # tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 
+# The same and every other character that Unicode counts as white space.
+ANY_WHITE_SPACE = WHITE_SPACE + "\u0085\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 
 def canonical_label(value: Column) -> Column:
     """Leading and trailing white space removed, then lower-cased.

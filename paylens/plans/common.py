@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators.cleaning import clean_records
+from paylens.sources.snapshot import read_snapshot
 from paylens.sources.tables import read_pay_records, read_table, table_path
 
+# Path of the stored snapshot that analyses read instead of cleaning the raw records.
+_SNAPSHOT: ContextVar[str | None] = ContextVar("snapshot", default=None)
+
+
+@contextmanager
+def from_snapshot(path: str) -> Iterator[None]:
+    """Within this context, :func:`cleaned` reads the stored snapshot at ``path``."""
+    token = _SNAPSHOT.set(path)
+    try:
+        yield
+    finally:
+        _SNAPSHOT.reset(token)
+
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """The pay records as imported, before cleaning."""
@@ -18,8 +36,12 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
     Cleaning is one filter and one projection, fused into the scan's codegen
     stage, so analyses clean on the fly; :func:`paylens.plans.ingest.clean_snapshot`
-    stores the same rows for jobs that prefer to read a snapshot.
+    stores the same rows, and jobs with many analyses read those inside
+    :func:`from_snapshot`.
     """
+    stored = _SNAPSHOT.get()
+    if stored:
+        return read_snapshot(spark, stored)
     return clean_records(raw_records(spark, folder))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.plans import breakdowns, ingest, reports, statistics
+from paylens.plans.common import from_snapshot
 from paylens.session import new_run_dir
 
 # Report tables the pack writes, by table name.
@@ -46,15 +47,16 @@ PACK = {
 def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned snapshot and every report table below a new run folder.
 
-    Returns one row per table written: its name, path and row count, counted
-    from the stored table.
+    Reports on cleaned records read the snapshot.  Returns one row per table
+    written: its name, path and row count, counted from the stored table.
     """
     root = new_run_dir(spark, "report_pack")
     snapshot = ingest.write_clean_snapshot(spark, folder)
     written = [("clean_snapshot", snapshot)]
     for name, query in PACK.items():
         path = f"{root}/{name}"
-        query(spark, folder).write.parquet(path)
+        with from_snapshot(snapshot):
+            query(spark, folder).write.parquet(path)
         written.append((name, path))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -21,21 +21,19 @@ def ingest_stream(
 ) -> None:
     """Ingest every export file that has landed in ``folder`` and stop.
 
-    Each batch's lines are parsed once and written once to ``root/lines``,
-    partitioned by ``status``: accepted records (cleaned when ``clean``, with
-    blank-education records set aside as ``dropped``) and rejected lines, the
-    quarantine.  Progress lives in ``root/_checkpoint``: calling this
-    again takes only files that landed since, and a batch interrupted by a
-    failure is replayed into the same partitions.
+    Lines are parsed once and appended to ``root/lines``, partitioned by
+    ``status``: accepted records (cleaned when ``clean``, with blank-education
+    records set aside as ``dropped``) and rejected lines, the quarantine.
+    Progress lives in ``root/_checkpoint``: calling this again takes only files
+    that landed since.  The file sink lists the files of finished batches, so
+    readers see each line once, also after a failure.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = exports.status_rows(exports.classify_lines(spread(batch)), clean=clean)
-        write_batch(rows, f"{root}/lines", batch_id, partition_by="status")
-
+    lines = exports.classify_lines(export_line_stream(spark, folder, file_glob, max_files))
     query = (
-        export_line_stream(spark, folder, file_glob, max_files)
-        .writeStream.foreachBatch(handle)
+        exports.status_rows(lines, clean=clean)
+        .writeStream.format("parquet")
+        .partitionBy("status")
+        .option("path", f"{root}/lines")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -43,14 +41,18 @@ def ingest_stream(
     run_until_caught_up(query)
 
 
+def _appended(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(exports.STORED_LINES).parquet(f"{root}/lines").drop("run")
+
+
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     """All records an ingest stream has appended."""
-    return exports.records_of(read_batches(spark, f"{root}/lines"))
+    return exports.records_of(_appended(spark, root))
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """All lines an ingest stream has quarantined."""
-    return exports.quarantine_of(read_batches(spark, f"{root}/lines"))
+    return exports.quarantine_of(_appended(spark, root))
 
 
 def label_count_stream(

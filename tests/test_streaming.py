@@ -151,3 +151,12 @@ def test_compacted_changelog_gives_the_same_totals(spark, sf_small):
     t = aggregates.current_totals(spark, root, ["job_title"])
     got = t.select(half_away_ratio(F.col("total"), F.col("salaried"), 2).cast("double"), "job_title")
     assert rows_equal(spark_rows(got), spark_rows(reports.salary_by_title(spark, sf_small))) is None
+
+
+def test_ingest_of_an_empty_landing_file_gives_no_rows(spark, sf_small):
+    landing, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    lines = spark.read.parquet(os.path.join(sf_small, "pay_export_lines.parquet"))
+    lines.limit(0).write.parquet(f"{landing}/none")
+    sx.ingest_stream(spark, landing, root)
+    assert sx.stream_records(spark, root).count() == 0
+    assert sx.stream_quarantine(spark, root).count() == 0

@@ -17,7 +17,7 @@ from paylens.schema import PAY_COLUMNS, TEXT_COLUMNS
 from paylens.session import ensure_checkpoint_dir, new_run_dir
 from paylens.sources.exports import classify_lines
 from paylens.sources.snapshot import read_snapshot, write_snapshot
-from paylens.sources.tables import read_table
+from paylens.sources.tables import read_table, spread
 from paylens.streaming.exports import utc_date
 
 _AGE_SQL = sql_band("age", AGE_BANDS)
@@ -120,7 +120,7 @@ def constant_mix_pay_index(spark: SparkSession, folder: str) -> DataFrame:
     the first month is 100.  The index ends (NULL) where two months share no job.
     """
     ensure_checkpoint_dir(spark)
-    lines = classify_lines(read_table(spark, table_path(folder, "pay_export_lines"))).where("accepted AND salary IS NOT NULL")
+    lines = classify_lines(spread(read_table(spark, table_path(folder, "pay_export_lines")))).where("accepted AND salary IS NOT NULL")
     month = F.trunc(utc_date(F.col("exported_at")), "month").alias("export_month")
     job = ["job_title", "experience_band"]
     cells = clean_records(lines).groupBy(month, "job_title", _experience_band())
@@ -140,6 +140,12 @@ def constant_mix_pay_index(spark: SparkSession, folder: str) -> DataFrame:
     return steps.select("export_month", F.col("records").cast("bigint"), money(mean).alias("avg_sal"), index.alias("pay_index"))
 
 
+def _trimmed(records: DataFrame) -> DataFrame:
+    """Cleaned records whose labels have no outer white space, before and after cleaning."""
+    bare = {c: F.trim(F.col(c), F.lit(ANY_WHITE_SPACE)) for c in TEXT_COLUMNS}
+    return clean_records(records.withColumns(bare)).withColumn("education_level", bare["education_level"])
+
+
 def harmonized_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned records with one spelling per gender, education level and title, stored as a new table.
 
@@ -148,11 +154,12 @@ def harmonized_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     rarer spellings are looked up, which are few.
     """
     ensure_checkpoint_dir(spark)
-    trimmed = {c: F.trim(F.col(c), F.lit(ANY_WHITE_SPACE)) for c in TEXT_COLUMNS}
-    records = clean_records(raw_records(spark, folder).withColumns(trimmed))
-    records = records.withColumn("education_level", trimmed["education_level"])
+    raw = raw_records(spark, folder)
+    records = _trimmed(raw)
+    # Combinations of labels are counted first: they are far fewer than records.
+    combinations = _trimmed(raw.groupBy(*TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     labels = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in TEXT_COLUMNS]))
-    counts = records.select(labels).where("label IS NOT NULL").groupBy("column", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = combinations.select("n", labels).where("label IS NOT NULL").groupBy("column", "label").agg(F.sum("n").alias("n"))
     best = F.min(F.struct(-F.col("n"), F.col("label"))).over(Window.partitionBy("column", F.lower("label")))["label"]
     rarer = counts.select("column", "label", best.alias("best")).where("label <> best").checkpoint()
     for c in TEXT_COLUMNS:

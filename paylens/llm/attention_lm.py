@@ -6,9 +6,9 @@ the subword by its frequency.  Frequent subwords are classes of their own, the
 rest share classes by frequency and by whether they open a word.  Logits are a
 bigram table plus what one attention layer gathers from the window's subwords.
 
-Training windows come from every training document in equal proportion, so what
-the model learns from grows with the corpus.  Partitions train on their own
-windows and their weights are averaged.
+Subwords and pairs are counted over the whole training text, and every window of
+it is trained on once.  Partitions train on their own windows, a block of text
+at a time, and their weights are averaged after each quarter.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .bpe import slice_encoder
-from .exchange import ranges
-from .text import LOWER, mix, text_blocks, words
+from .exchange import partitions, ranges
+from .text import LOWER, text_blocks, words
 from .word_model import unigram_scores
 
 SINGLES, BINS = 200, 27
@@ -35,8 +35,10 @@ START = CLASSES
 CONTEXT, SCORED = 8, 24
 WINDOW = CONTEXT + SCORED
 WIDTH = 16
-CHUNK_WORDS = 32
+ROUNDS = 4
 CACHED_WORDS = 400_000
+#: Values sent as one row when arrays of all partitions are added up.
+PIECE = 8192
 CAUSAL = np.where(np.arange(WINDOW)[None] <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
@@ -99,33 +101,49 @@ def gradient(w: dict[str, np.ndarray], context: np.ndarray, label: np.ndarray) -
     to_gathered = (error @ w["out"].T).reshape(gathered.shape)
     to_attention = to_gathered @ value.transpose(0, 2, 1)
     energy = attention * (to_attention - (to_attention * attention).sum(2, keepdims=True))
-    last = np.eye(CLASSES + 1, dtype=np.float32)[context[:, CONTEXT:].ravel()]
-    every = np.eye(CLASSES + 1, dtype=np.float32)[context.ravel()]
+    last = context[:, CONTEXT:].ravel()
     return {
-        "bigram": last.T @ error,
+        "bigram": _sum_by_class(last, error),
         "out": gathered.reshape(-1, WIDTH).T @ error,
         "place": energy.sum(0),
-        "query": last.T @ (energy @ key).reshape(-1, WIDTH),
-        "key": every.T @ (energy.transpose(0, 2, 1) @ query).reshape(-1, WIDTH),
-        "value": every.T @ (attention.transpose(0, 2, 1) @ to_gathered).reshape(-1, WIDTH),
+        "query": _sum_by_class(last, (energy @ key).reshape(-1, WIDTH)),
+        "key": _sum_by_class(context.ravel(), (energy.transpose(0, 2, 1) @ query).reshape(-1, WIDTH)),
+        "value": _sum_by_class(context.ravel(), (attention.transpose(0, 2, 1) @ to_gathered).reshape(-1, WIDTH)),
     }
 
 
-def train(w: dict[str, np.ndarray], stream: np.ndarray, ends: np.ndarray, part: int, batch: int = 64) -> dict[str, np.ndarray]:
-    """One pass of Adam over the ``part``-th quarter of a class stream's windows, taken at random."""
-    context, target = windows_of(stream, ends)
-    order = np.random.default_rng(3).permutation(len(context))[part % 4 :: 4]
+def _sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, first = np.unique(classes[order], return_index=True)
+    out = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
+    out[found] = np.add.reduceat(rows[order], first)
+    return out
+
+
+def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarray]], part: int, batch: int = 64) -> tuple[dict[str, np.ndarray], int]:
+    """One pass of Adam over the ``part``-th quarter of the windows of class streams, taken at random from each.
+
+    Returns the new weights and the number of places in the streams.
+    """
+    random = np.random.default_rng(3)
     w = {k: v.copy() for k, v in w.items()}
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-    for step, at in enumerate(range(0, len(order), batch), 1):
-        pick = order[at : at + batch]
-        label = np.where(target[pick] >= 0, stream[target[pick]], -1)
-        for k, g in gradient(w, context[pick], label).items():
-            m, v = moment[k]
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w[k] -= np.float32(0.003) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + np.float32(1e-6))
-    return w
+    step = places = 0
+    for stream, ends in streams:
+        context, target = windows_of(stream, ends)
+        order = random.permutation(len(context))[part::ROUNDS]
+        places += len(stream)
+        for at in range(0, len(order), batch):
+            step += 1
+            pick = order[at : at + batch]
+            label = np.where(target[pick] >= 0, stream[target[pick]], -1)
+            for k, g in gradient(w, context[pick], label).items():
+                m, v = moment[k]
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                w[k] -= np.float32(0.003) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + np.float32(1e-6))
+    return w, places
 
 
 @dataclass
@@ -152,114 +170,127 @@ def classify_subwords(counts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray
     return classes, np.log10(counts / np.bincount(classes, counts, CLASSES)[classes])
 
 
-def _sample(ranks_path: str, share: int) -> Callable:
-    """Subword ids of one in ``share`` stretches of 32 words, spread evenly over all documents."""
+def _encoded(ranks_path: str, stop: int) -> Callable:
+    """The subword ids of each document's words, then ``stop``, as bytes of the smallest type that holds them."""
+    kind = np.min_scalar_type(stop)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = slice_encoder(ranks_path).merge
+        known: dict[bytes, bytes] = {}
+        final = np.array([stop], kind).tobytes()
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column(1)):
+            for _, data, offsets in text_blocks(batch.column(0)):
                 data = LOWER[data]
                 start, end, at = words(data, offsets)
-                chunks = np.diff(at) // CHUNK_WORDS + 1
-                doc = np.repeat(np.arange(len(chunks)), chunks)
-                part = ranges(np.zeros(len(chunks), np.int64), chunks)
-                seeds = batch.column(0).slice(row, len(chunks)).to_numpy()[doc]
-                chosen = np.flatnonzero(mix(seeds.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + part.astype(np.uint64)) % np.uint64(share) == 0)
-                raw, found = data.tobytes(), []
-                for i in chosen:
-                    first = at[doc[i]] + part[i] * CHUNK_WORDS
-                    stop = min(first + CHUNK_WORDS, at[doc[i] + 1])
-                    ids = [x for a, b in zip(start[first:stop].tolist(), end[first:stop].tolist()) for x in encode(" " + raw[a:b].decode())]
-                    found.append(ids + [-1] if part[i] == chunks[doc[i]] - 1 else ids)
-                found = [x for x in found if x]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["ids"])
+                raw = data.tobytes()
+                found = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                for word in set(found) - known.keys():
+                    known[word] = np.array(encode(" " + word.decode()), kind).tobytes()
+                ids = list(map(known.__getitem__, found))
+                docs = [b"".join(ids[a:b]) + final for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.binary())], names=["ids"])
 
     return run
 
 
-def _streams(batches: Iterable[pa.RecordBatch], classes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a partition, or their classes, and where each stretch ends."""
-    columns = [batch.column(0) for batch in batches]
-    if not columns:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    ids = np.concatenate([x.flatten().to_numpy() for x in columns]).astype(np.int64)
-    ends = np.cumsum(np.concatenate([x.value_lengths().to_numpy() for x in columns]).astype(np.int64))
-    return (ids if classes is None else np.where(ids < 0, END, classes[ids])), ends
+def _streams(batches: Iterable[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``classes`` has for the ids of each block of documents, and where each document ends."""
+    kind = np.min_scalar_type(len(classes) - 1)
+    for batch in batches:
+        for _, data, offsets in text_blocks(batch.column(0)):
+            yield classes[data.view(kind)], offsets[1:] // kind.itemsize
 
 
-def _sums(find: Callable[[Iterable[pa.RecordBatch]], tuple[np.ndarray, float]]) -> Callable:
+def _pieces(find: Callable[[Iterable[pa.RecordBatch]], tuple[np.ndarray, int]]) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, weight = find(batches)
-        at = np.flatnonzero(values)
-        if len(at):
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(values[at].astype(float)), pa.array(np.full(len(at), float(weight)))], names=["at", "value", "weight"])
+        if weight:
+            cuts = [values[at : at + PIECE].tobytes() for at in range(0, len(values), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int32()), pa.array(cuts, pa.binary()), pa.array([weight] * len(cuts), pa.int64())], names=["piece", "cut", "weight"])
+
+    return run
+
+
+def _add_pieces(kind: type) -> Callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        weights: dict[int, int] = {}
+        for batch in batches:
+            for piece, cut, weight in zip(*(x.to_pylist() for x in batch.columns)):
+                sums[piece] = sums.get(piece, 0.0) + weight * np.frombuffer(cut, kind).astype(float)
+                weights[piece] = weights.get(piece, 0) + weight
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary()), pa.array(list(weights.values()), pa.int64())], names=["piece", "cut", "weight"])
 
     return run
 
 
-def _add_up(sample: DataFrame, find: Callable, size: int) -> tuple[np.ndarray, float]:
-    """Element-wise sums of an array that ``find`` makes of each partition, and the sum of the weights."""
-    rows = sample.mapInArrow(_sums(find), "at long, value double, weight double").groupBy("at").agg(F.sum("value"), F.sum("weight")).collect()
-    out, weight = np.zeros(size), 0.0
-    for at, value, total in rows:
-        out[at], weight = value, max(weight, total)
+def _add_up(encoded: DataFrame, find: Callable, size: int, kind: type) -> tuple[np.ndarray, int]:
+    """Sum of the arrays that ``find`` makes of the partitions, each times its weight, and the sum of the weights."""
+    schema = "piece int, cut binary, weight long"
+    sent = encoded.mapInArrow(_pieces(find), schema).repartition(partitions(encoded), "piece")
+    out, weight = np.zeros(size), 0
+    for piece, cut, weight in sent.mapInArrow(_add_pieces(kind), schema).collect():
+        values = np.frombuffer(cut)
+        out[piece * PIECE : piece * PIECE + len(values)] = values
     return out, weight
 
 
-def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", share: int = 8, rounds: int = 2) -> AttentionModel:
-    """Count subwords and pairs in one of ``share`` stretches of 32 words of all ``docs``, and train on a quarter a round.
+def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> AttentionModel:
+    """Count the subwords and pairs of all ``docs`` and train on all their windows, a quarter a round.
 
     ``ranks_path`` is a rank file that every executor can open.  Rows without
     an id are left out; null texts are empty.  Without any text the model knows
     only the vocabulary.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    inner = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
-    sample = inner.mapInArrow(_sample(ranks_path, share), "ids array<int>").checkpoint()
     ranks = slice_encoder(ranks_path).ranks
-    opens = np.zeros(max(ranks.values()) + 1, np.int64)
+    stop = max(ranks.values()) + 1
+    opens = np.zeros(stop, np.int64)
     opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = 1
+    encoded = docs.where(F.col(id_column).isNotNull()).select(F.col(text_column).alias("text")).mapInArrow(_encoded(ranks_path, stop), "ids binary").checkpoint()
 
-    def count(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, float]:
-        ids, _ = _streams(batches, None)
-        return np.bincount(ids[ids >= 0], minlength=len(opens)), 1
+    def count(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+        found = np.zeros(stop + 1, np.int64)
+        for ids, _ in _streams(batches, np.arange(stop + 1)):
+            found += np.bincount(ids, minlength=stop + 1)
+        return found, int(found.any())
 
-    classes, shares = classify_subwords(_add_up(sample, count, len(opens))[0], opens)
+    classes, shares = classify_subwords(_add_up(encoded, count, stop + 1, np.int64)[0][:stop], opens)
+    known = np.append(classes, END)
     cells = (CLASSES + 1) * CLASSES
 
-    def follow(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, float]:
-        stream, ends = _streams(batches, classes)
-        before = np.append(START, stream[:-1])[: len(stream)]
-        before[ends[:-1]] = START
-        return np.bincount(before * CLASSES + stream, minlength=cells), 1
+    def follow(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+        found = np.zeros(cells, np.int64)
+        for stream, ends in _streams(batches, known):
+            before = np.append(START, stream[:-1])
+            before[ends[:-1]] = START
+            found += np.bincount(before * CLASSES + stream, minlength=cells)
+        return found, int(found.any())
 
-    pairs = _add_up(sample, follow, cells)[0].reshape(-1, CLASSES)
+    pairs = _add_up(encoded, follow, cells, np.int64)[0].reshape(-1, CLASSES)
     single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
     random = np.random.default_rng(1)
     weights = {name: random.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for name in ("query", "key", "value")}
     weights |= {"place": np.zeros((SCORED, WINDOW), np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32)}
     weights["bigram"] = np.log((pairs + 20 * single) / (pairs.sum(1, keepdims=True) + 20)).astype(np.float32)
-    for part in range(rounds):
-        weights = _averaged(sample, weights, classes, part)
+    for part in range(ROUNDS):
+        weights = _averaged(encoded, weights, known, part)
     opening = np.zeros(CLASSES, bool)
     opening[classes[opens == 1]] = opening[END] = True
     return AttentionModel(ranks_path, classes, shares, opening, weights)
 
 
-def _averaged(sample: DataFrame, weights: dict[str, np.ndarray], classes: np.ndarray, part: int) -> dict[str, np.ndarray]:
+def _averaged(encoded: DataFrame, weights: dict[str, np.ndarray], classes: np.ndarray, part: int) -> dict[str, np.ndarray]:
     """Train a copy of the weights in every partition and average them by the number of subwords."""
 
-    def learn(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, float]:
-        stream, ends = _streams(batches, classes)
-        if not len(stream):
-            return np.zeros(1), 0
-        new = train(weights, stream, ends, part)
-        return len(stream) * np.concatenate([new[k].ravel() for k in sorted(new)]).astype(float), len(stream)
+    def learn(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+        new, places = train(weights, _streams(batches, classes), part)
+        return np.concatenate([new[k].ravel() for k in sorted(new)]), places
 
-    size = sum(x.size for x in weights.values())
-    total, weight = _add_up(sample, learn, size)
+    total, weight = _add_up(encoded, learn, sum(x.size for x in weights.values()), np.float32)
     if not weight:
         return weights
     out, at = {}, 0

@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from paylens.llm.attention_lm import score_texts
+from paylens.llm import attention_lm
+from paylens.llm.attention_lm import classify_subwords, fit_attention_model, score_texts
 from paylens.llm.bpe import PATTERN, decode_ids, encode_texts, slice_encoder
 from paylens.llm.embedding_dedup import near_duplicate_vectors
 from paylens.llm.neighbours import nearest_neighbours
@@ -119,6 +120,28 @@ def test_quality_is_learned_from_document_labels(spark):
     assert score_quality(table, fit_quality(table, labels.limit(0))).where("score = 0.5").count() == 602
 
 
+def test_model_counts_every_training_document(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["stone", "river", "lantern", "qu", "zebra"]) for _ in range(rng.randint(1, 90))) for _ in range(50)]
+    ranks = path("byte_bpe_50k.tiktoken")
+    encoder = slice_encoder(ranks)
+    opens = np.zeros(max(encoder.ranks.values()) + 1, np.int64)
+    opens[[rank for token, rank in encoder.ranks.items() if token[:1] == b" "]] = 1
+    counts = np.bincount([i for text in texts for word in text.split() for i in encoder.merge(" " + word)], minlength=len(opens))
+    classes, shares = classify_subwords(counts, opens)
+    model = fit_attention_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks)
+    assert (model.classes == classes).all() and np.allclose(model.shares, shares)
+
+
+def test_rounds_train_on_every_window_once(monkeypatch):
+    stream, ends = np.arange(5000) % 200, np.array([7, 900, 901, 5000])
+    seen = []
+    monkeypatch.setattr(attention_lm, "gradient", lambda w, context, label: seen.append(label[label >= 0]) or {})
+    for part in range(attention_lm.ROUNDS):
+        attention_lm.train({}, [(stream, ends)], part)
+    assert np.sort(np.concatenate(seen)).tolist() == np.sort(stream).tolist()
+
+
 def test_model_prefers_text_like_its_training(spark):
     rng = random.Random(8)
     syllables = ["ba", "ko", "ti", "ren", "lu"]

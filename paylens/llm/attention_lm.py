@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from ..session import ensure_checkpoint_dir
 from .bpe import slice_encoder
 from .exchange import partitions, ranges
 from .text import LOWER, text_blocks, words
-from .word_model import unigram_scores
+from .word_model import learn_mixture, unigram_scores
 
 SINGLES, BINS = 200, 27
 #: Classes: single subwords, bins of word-opening and of other subwords, the end, and (as context only) the start.
@@ -39,6 +40,8 @@ ROUNDS = 4
 CACHED_WORDS = 400_000
 #: Values sent as one row when arrays of all partitions are added up.
 PIECE = 8192
+#: One in so many training documents is kept aside until the mix with word counts is learned from it.
+ASIDE = 20
 CAUSAL = np.where(np.arange(WINDOW)[None] <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
@@ -148,13 +151,15 @@ def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarr
 
 @dataclass
 class AttentionModel:
-    """Classes of subwords, log10 of each subword's share in its class, classes that open a word, and weights."""
+    """Classes of subwords, log10 of each subword's share in its class, classes that open a word, weights, and the counts behind them."""
 
     ranks_path: str
     classes: np.ndarray
     shares: np.ndarray
     opens: np.ndarray
     weights: dict[str, np.ndarray]
+    counts: np.ndarray
+    pairs: np.ndarray
 
 
 def classify_subwords(counts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +172,18 @@ def classify_subwords(counts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray
         rest = order[SINGLES:][opens[order[SINGLES:]] == kind]
         mass = np.cumsum(counts[rest])
         classes[rest] = SINGLES + kind * BINS + np.minimum((mass * BINS / mass[-1]).astype(np.int64), BINS - 1) if len(rest) else 0
-    return classes, np.log10(counts / np.bincount(classes, counts, CLASSES)[classes])
+    return classes, shares_in_classes(counts - 0.5, classes)
+
+
+def shares_in_classes(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    counts = counts + 0.5
+    return np.log10(counts / np.bincount(classes, counts, CLASSES)[classes])
+
+
+def pair_logits(pairs: np.ndarray) -> np.ndarray:
+    """Natural logs of how likely each class follows another, drawn towards its overall share."""
+    single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
+    return np.log((pairs + 20 * single) / (pairs.sum(1, keepdims=True) + 20)).astype(np.float32)
 
 
 def _encoded(ranks_path: str, stop: int) -> Callable:
@@ -238,12 +254,13 @@ def _add_up(encoded: DataFrame, find: Callable, size: int, kind: type) -> tuple[
     return out, weight
 
 
-def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> AttentionModel:
+def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", start: AttentionModel | None = None) -> AttentionModel:
     """Count the subwords and pairs of all ``docs`` and train on all their windows, a quarter a round.
 
     ``ranks_path`` is a rank file that every executor can open.  Rows without
     an id are left out; null texts are empty.  Without any text the model knows
-    only the vocabulary.
+    only the vocabulary.  With ``start``, what that model learned is kept and
+    ``docs`` add to it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     ranks = slice_encoder(ranks_path).ranks
@@ -258,7 +275,12 @@ def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_
             found += np.bincount(ids, minlength=stop + 1)
         return found, int(found.any())
 
-    classes, shares = classify_subwords(_add_up(encoded, count, stop + 1, np.int64)[0][:stop], opens)
+    counts = _add_up(encoded, count, stop + 1, np.int64)[0][:stop]
+    if start:
+        counts += start.counts
+        classes, shares = start.classes, shares_in_classes(counts, start.classes)
+    else:
+        classes, shares = classify_subwords(counts, opens)
     known = np.append(classes, END)
     cells = (CLASSES + 1) * CLASSES
 
@@ -271,16 +293,18 @@ def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_
         return found, int(found.any())
 
     pairs = _add_up(encoded, follow, cells, np.int64)[0].reshape(-1, CLASSES)
-    single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    random = np.random.default_rng(1)
-    weights = {name: random.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for name in ("query", "key", "value")}
-    weights |= {"place": np.zeros((SCORED, WINDOW), np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32)}
-    weights["bigram"] = np.log((pairs + 20 * single) / (pairs.sum(1, keepdims=True) + 20)).astype(np.float32)
+    if start:
+        pairs += start.pairs
+        weights = start.weights | {"bigram": start.weights["bigram"] + pair_logits(pairs) - pair_logits(start.pairs)}
+    else:
+        random = np.random.default_rng(1)
+        weights = {name: random.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for name in ("query", "key", "value")}
+        weights |= {"place": np.zeros((SCORED, WINDOW), np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32), "bigram": pair_logits(pairs)}
     for part in range(ROUNDS):
         weights = _averaged(encoded, weights, known, part)
     opening = np.zeros(CLASSES, bool)
     opening[classes[opens == 1]] = opening[END] = True
-    return AttentionModel(ranks_path, classes, shares, opening, weights)
+    return AttentionModel(ranks_path, classes, shares, opening, weights, counts, pairs)
 
 
 def _averaged(encoded: DataFrame, weights: dict[str, np.ndarray], classes: np.ndarray, part: int) -> dict[str, np.ndarray]:
@@ -343,10 +367,15 @@ def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str
 
     A word's probability is a mix of that of the attention model, which knows
     any word, and the word's share of the training words, which knows frequent
-    words better (see ``blended``).  Both learn from the rows of ``docs``
-    whose boolean column ``training`` is true.  Returns the columns of
-    ``unigram_scores`` and ``score``; null and repeated rows are treated as
-    there.
+    words better.  Both learn from the rows of ``docs`` whose boolean column
+    ``training`` is true.  One in 20 of these is kept aside at first, to learn
+    how much each part of the mix weighs, and then learned from as well.
+    Returns the columns of ``unigram_scores``; null and repeated rows are
+    treated as there.
     """
-    model = fit_attention_model(docs.where(training), ranks_path, id_column, text_column)
-    return unigram_scores(docs, training, id_column, text_column, lambda: WordScorer(model))
+    aside = F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(ASIDE)) == 0
+    texts = docs.where(training)
+    model = fit_attention_model(texts.where(~aside), ranks_path, id_column, text_column)
+    mixture = learn_mixture(texts, aside, id_column, text_column, partial(WordScorer, model))
+    model = fit_attention_model(texts.where(aside), ranks_path, id_column, text_column, model)
+    return unigram_scores(docs, training, id_column, text_column, partial(WordScorer, model), mixture)

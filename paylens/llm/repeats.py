@@ -12,6 +12,10 @@ document is filed as a few dozen runs a page instead of one entry a window.
    at the edges of a repeated passage, need a look at their tokens.
 3. Those tokens are cut from the documents and meet by key again, where a
    ``resolve`` function finds the equal windows exactly.
+   A key with very many differing runs, as at the edges of a passage that
+   stands in many contexts, has its windows filed one by one under their own
+   hashes, so that they spread over all partitions.  Of equal ones in a block
+   of documents only the earliest travels.
 4. The repeated windows return to their documents.
 
 Windows are equal when 64-bit hashes of their tokens, and of all tokens of the
@@ -29,16 +33,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .exchange import fold, partitions, ranges, unfold
-from .text import text_blocks, window_runs
+from .exchange import batches_of, fold, partitions, ranges, unfold
+from .text import prefix_hash, range_hash, text_blocks, token_codes, window_runs
 
 RUN_COLUMNS = {"doc": "long", "start": "int", "count": "int", "key": "long", "mark": "long", "copy": "int"}
 RUNS = "part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in RUN_COLUMNS.items())
-CUT_COLUMNS = {"doc": "long", "start": "int", "count": "int", "key": "long"}
+CUT_COLUMNS = {"doc": "long", "start": "int", "count": "int", "known": "int"}
 CUTS = "part int, " + ", ".join(f"{name} array<{kind}>" for name, kind in CUT_COLUMNS.items()) + ", tokens binary"
 #: Stands for a missing id: both joins then read the documents in the same way, and share one shuffle of their text.
 NO_ID = -(1 << 63)
-SPANS = "doc long, start int, count int, key long"
+SPANS = "doc long, start int, count int, key long, spread boolean"
+#: With more differing runs than this, the windows of a key are spread over all partitions.
+MANY_RUNS = 10_000
 
 
 def split_copies(runs: dict[str, np.ndarray], within: bool) -> dict[str, np.ndarray]:
@@ -80,7 +86,7 @@ def _file_runs(grams: Callable, window: int, gram: int, parts: int, within: bool
     return run
 
 
-def _meet(within: bool) -> Callable:
+def _meet(within: bool, many: int) -> Callable:
     """Of the runs with one key: those repeated as a whole (null key), and those whose tokens must be compared."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +109,10 @@ def _meet(within: bool) -> Callable:
         ask = np.repeat(unlike, size)
         columns = {name: np.concatenate([runs[name][known], rest[name][copy], own[name][ask]]) for name in ("doc", "start", "count", "key")}
         plain = np.arange(len(columns["doc"])) < known.sum() + copy.sum()
+        spread = np.concatenate([np.zeros(int(plain.sum()), bool), np.repeat(size > many, size)[ask]])
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(columns["doc"], pa.int64()), pa.array(columns["start"], pa.int32()), pa.array(columns["count"], pa.int32()), pa.array(columns["key"].astype(np.int64), pa.int64(), mask=plain)],
-            names=["doc", "start", "count", "key"],
+            [pa.array(columns["doc"], pa.int64()), pa.array(columns["start"], pa.int32()), pa.array(columns["count"], pa.int32()), pa.array(columns["key"].astype(np.int64), pa.int64(), mask=plain), pa.array(spread)],
+            names=["doc", "start", "count", "key", "spread"],
         )
         for at in range(0, len(batch), 50_000):
             yield batch.slice(at, 50_000)
@@ -113,15 +120,38 @@ def _meet(within: bool) -> Callable:
     return run
 
 
-def _cut(tokens: Callable, window: int, parts: int) -> Callable:
-    """Send the tokens of the runs in question to the partition of their key."""
+def _single_windows(cut: dict[str, np.ndarray], begin: np.ndarray, values: np.ndarray, window: int, within: bool) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Cut runs into windows; those that repeat an earlier one of the block are ``known`` and joined to runs again.
+
+    Returns the runs, where their tokens begin, and a hash of each run's first window.
+    """
+    run = np.repeat(np.arange(len(begin)), cut["count"])
+    shift = ranges(np.zeros(len(begin), np.int64), cut["count"].astype(np.int64))
+    doc, start, at = cut["doc"][run], cut["start"][run] + shift, begin[run] + shift
+    mark = range_hash(prefix_hash(token_codes(values)), at, at + window)
+    order = np.lexsort((start, doc, mark))
+    new = np.ones(len(order), bool)
+    new[1:] = mark[order[1:]] != mark[order[:-1]]
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    known = np.zeros(len(order), bool)
+    known[order] = (doc[order] > doc[head]) | (within & (start[order] > start[head]) & (doc[order] == doc[head]))
+    edge = ~known
+    edge[:1] = True
+    edge[1:] |= ~known[:-1] | (run[1:] != run[:-1])
+    first = np.flatnonzero(edge)
+    count = np.diff(np.append(first, len(order)))
+    return {"doc": doc[first], "start": start[first], "count": count, "known": known[first].astype(np.int32)}, at[first], mark[first]
+
+
+def _cut(tokens: Callable, window: int, parts: int, within: bool) -> Callable:
+    """Send the tokens of the runs in question to the partition of their key, or of each window if the key has too many."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             asks = batch.column(2)
             lists = pc.list_value_length(asks).to_numpy(zero_copy_only=False).astype(np.int64)
-            start, count, key = (x.to_numpy(zero_copy_only=False) for x in asks.flatten().flatten())
+            start, count, key, spread = (x.to_numpy(zero_copy_only=False) for x in asks.flatten().flatten())
             ends = np.cumsum(lists)
             for row, data, offsets in text_blocks(batch.column(1)):
                 values, at = tokens(data, offsets)
@@ -132,10 +162,15 @@ def _cut(tokens: Callable, window: int, parts: int) -> Callable:
                 fits = start[pick] + length <= at[local + 1] - at[local]
                 if not fits.any():
                     continue
-                local, length = local[fits], length[fits]
-                cut = {"doc": ids[row + local], "start": start[pick][fits], "count": count[pick][fits], "key": key[pick][fits]}
-                part = (cut["key"].view(np.uint64) % np.uint64(parts)).astype(np.int64)
-                begin = at[local] + cut["start"]
+                local = local[fits]
+                cut = {"doc": ids[row + local], "start": start[pick][fits], "count": count[pick][fits], "known": np.zeros(len(local), np.int32)}
+                begin, mark, apart = at[local] + cut["start"], key[pick][fits].view(np.uint64), spread[pick][fits]
+                if apart.any():
+                    singles = _single_windows({name: x[apart] for name, x in cut.items()}, begin[apart], values, window, within)
+                    cut = {name: np.concatenate([x[~apart], singles[0][name]]) for name, x in cut.items()}
+                    begin, mark = np.concatenate([begin[~apart], singles[1]]), np.concatenate([mark[~apart], singles[2]])
+                length = np.where(cut["known"] == 1, 0, cut["count"].astype(np.int64) + window - 1)
+                part = np.where(cut["known"] == 1, cut["doc"] % parts, (mark % np.uint64(parts)).astype(np.int64))
                 yield fold(part, {name: (kind, cut[name]) for name, kind in CUT_COLUMNS.items()}, (length, values[ranges(begin, length)]))
 
     return run
@@ -148,7 +183,13 @@ def _settle(resolve: Callable, window: int, dtype: type) -> Callable:
         cuts = unfold(batches, [*CUT_COLUMNS, "tokens"])
         if not len(cuts["doc"]):
             return
-        values = cuts["tokens"].view(dtype)
+        values = cuts.pop("tokens").view(dtype)
+        known = cuts["known"] == 1
+        if known.any():
+            yield from batches_of({name: pa.array(cuts[name][known]) for name in ("doc", "start", "count")})
+            cuts = {name: x[~known] for name, x in cuts.items()}
+            if not len(cuts["doc"]):
+                return
         length = cuts["count"].astype(np.int64) + window - 1
         begin = np.cumsum(length) - length
         segment = np.repeat(np.arange(len(length)), cuts["count"])
@@ -182,9 +223,9 @@ def with_repeated_windows(docs: DataFrame, window: int, gram: int, grams: Callab
     parts = partitions(docs)
     docs = docs.select(F.coalesce("doc", F.lit(NO_ID)).alias("doc"), "text", "others")
     runs = docs.where(F.col("doc") != NO_ID).select("doc", "text").mapInArrow(_file_runs(grams, window, gram, parts, within), RUNS)
-    met = runs.repartitionById(parts, F.col("part")).mapInArrow(_meet(within), SPANS).checkpoint()
-    asks = met.where("key IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "key")).alias("asks"))
-    cuts = docs.join(asks, "doc").select("doc", "text", "asks", "others").mapInArrow(_cut(tokens, window, parts), CUTS)
+    met = runs.repartitionById(parts, F.col("part")).mapInArrow(_meet(within, MANY_RUNS), SPANS).checkpoint()
+    asks = met.where("key IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("start", "count", "key", "spread")).alias("asks"))
+    cuts = docs.join(asks, "doc").select("doc", "text", "asks", "others").mapInArrow(_cut(tokens, window, parts, within), CUTS)
     settled = cuts.repartitionById(parts, F.col("part")).mapInArrow(_settle(resolve, window, dtype), "doc long, start int, count int")
     spans = met.where("key IS NULL").select("doc", "start", "count").unionByName(settled)
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("spans"))

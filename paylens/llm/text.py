@@ -95,6 +95,11 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return range_hash(prefix_hash(_BYTE_CODES[data]), start, end)
 
 
+def token_codes(values: np.ndarray) -> np.ndarray:
+    """64-bit codes of bytes, or word hashes as they are, for ``prefix_hash``."""
+    return _BYTE_CODES[values] if values.dtype == np.uint8 else values
+
+
 def byte_grams(data: np.ndarray) -> np.ndarray:
     """Hash of the 32 bytes that start at each position."""
     if len(data) < 32:

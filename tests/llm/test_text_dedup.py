@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from paylens.llm import fm_dedup, repeats, suffix_dedup
 from paylens.llm.fm_dedup import FMIndex, remove_repeated_words
 from paylens.llm.minhash_dedup import near_duplicates, shingle_sets, super_minhash
 from paylens.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
@@ -89,6 +90,40 @@ def test_repeated_words_match_a_plain_search(spark, seed):
     assert got == plain_words(docs)
 
 
+@pytest.mark.parametrize("operator, plain, module, name", [(remove_repeated_bytes, plain_bytes, suffix_dedup, "_repeated"), (remove_repeated_words, plain_words, fm_dedup, "_shared_with_earlier")])
+def test_a_passage_in_many_contexts_is_spread(spark, monkeypatch, tmp_path, operator, plain, module, name):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    shared = " ".join(word() for _ in range(30))
+    docs = [(i, " ".join([*(word() for _ in range(20)), shared, *(word() for _ in range(20))])) for i in range(300)]
+    original = getattr(module, name)
+
+    def counted(window):
+        resolve = original(window)
+
+        def run(tokens, begin, at, doc, start):
+            (tmp_path / f"{len(at)}-{rng.random()}-{at[-1]}").touch()
+            return resolve(tokens, begin, at, doc, start)
+
+        return run
+
+    monkeypatch.setattr(module, name, counted)
+    monkeypatch.setattr(repeats, "MANY_RUNS", 50)
+    got = {r["doc_id"]: r["kept"] for r in operator(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {doc: x.encode() if isinstance(x, str) else bytes(x) for doc, x in got.items()} == plain(docs)
+    sizes = [int(x.name.split("-")[0]) for x in tmp_path.iterdir()]
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_windows_filed_one_by_one_match_a_plain_search(spark, monkeypatch, seed):
+    monkeypatch.setattr(repeats, "MANY_RUNS", 1)
+    docs = made_up_docs(seed)
+    table = spark.createDataFrame(docs, SCHEMA)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_bytes(table).collect()} == plain_bytes(docs)
+    assert {r["doc_id"]: r["kept"].encode() for r in remove_repeated_words(table).collect()} == plain_words(docs)
+
+
 def test_near_duplicates_match_all_pairs(spark):
     docs = made_up_docs(4)
     got = {r["doc_id"]: r for r in near_duplicates(spark.createDataFrame(docs, SCHEMA), size=3).collect()}

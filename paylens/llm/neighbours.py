@@ -8,6 +8,8 @@ until they hold a given share of the table.  Their rows are scored exactly.
 A row longer than others can have a large inner product from afar.  Rows
 therefore get one more coordinate that makes them all equally long; queries get
 a zero there, and the nearest row is then the one with the largest product.
+
+Equal vectors are indexed and scored once, with the smallest ids that have them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+from .exchange import ranges
 from .vectors import usable_vectors, vectors_of
 
 SAMPLE_ROWS = 20_000
@@ -74,7 +78,7 @@ def _assign(trees: list, longest: float, blocks: int, budget: int, queries: bool
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids, rows = part.column(0).to_numpy(), vectors_of(part.column(1))
+                ids, rows = first_ids(part.column(0)), vectors_of(part.column(1))
                 if queries:
                     wide = np.pad(rows, ((0, 0), (0, 1)))
                     cells = [search_leaves(x, trees, budget) for x in wide]
@@ -90,22 +94,34 @@ def _assign(trees: list, longest: float, blocks: int, budget: int, queries: bool
                     pick = pa.array(row[i : i + 20_000])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(cell[i : i + 20_000]), pa.array([queries] * len(pick)), part.column(0).take(pick), part.column(1).take(pick)],
-                        names=["cell", "is_query", "id", "vector"],
+                        names=["cell", "is_query", "ids", "vector"],
                     )
 
     return run
 
 
-def nearest_in(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k rows with the largest inner product for each query, without the query itself; ties to smaller ids."""
+def first_ids(column: pa.Array) -> np.ndarray:
+    """The first id of each list; none is empty."""
+    sizes = column.value_lengths().to_numpy()
+    return column.flatten().to_numpy()[np.cumsum(sizes) - sizes]
+
+
+def nearest_in(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, copies: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k ids with the largest inner product for each query, without the query itself; ties to smaller ids.
+
+    ``rows`` are distinct; each has as many of the ``ids`` as ``copies`` says.
+    """
     rough = queries @ rows.T
-    rough[query_ids[:, None] == ids[None]] = -np.inf
-    bound = np.partition(rough, -k, 1)[:, -k] if k < len(ids) else np.full(len(queries), -np.inf)
+    # One of the rows may have no other id than the query's.
+    bound = np.partition(rough, -k - 1, 1)[:, -k - 1] if k + 1 < len(rows) else np.full(len(queries), -np.inf)
     # Products of a matrix and of single rows differ in the last digits.
     slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(bound), bound, 0)))
-    query, row = np.nonzero((rough >= (bound - slack)[:, None]) & np.isfinite(rough))
+    query, row = np.nonzero(rough >= (bound - slack)[:, None])
     score = np.einsum("ij,ij->i", queries[query], rows[row])
-    return _first_k(query_ids[query], ids[row], score, k)
+    found = ids[ranges((np.cumsum(copies) - copies)[row], copies[row])]
+    query, score = np.repeat(query_ids[query], copies[row]), np.repeat(score, copies[row])
+    other = query != found
+    return _first_k(query[other], found[other], score[other], k)
 
 
 def _first_k(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,19 +139,20 @@ def _score_cells(k: int) -> Callable:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        current, ids, rows = None, [], []
+        current, ids, copies, rows = None, [], [], []
         for batch in batches:
             cell, is_query = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((cell[1:] != cell[:-1]) | (is_query[1:] != is_query[:-1])) + 1
             for start, end in zip([0, *cuts], [*cuts, len(cell)]):
                 part = batch.slice(start, end - start)
                 if cell[start] != current:
-                    current, ids, rows = cell[start], [], []
+                    current, ids, copies, rows = cell[start], [], [], []
                 if not is_query[start]:
-                    ids.append(part.column(2).to_numpy())
+                    ids.append(part.column(2).flatten().to_numpy())
+                    copies.append(part.column(2).value_lengths().to_numpy().astype(np.int64))
                     rows.append(vectors_of(part.column(3)))
                 elif ids:
-                    found = nearest_in(vectors_of(part.column(3)), part.column(2).to_numpy(), np.concatenate(rows), np.concatenate(ids), k)
+                    found = nearest_in(vectors_of(part.column(3)), first_ids(part.column(2)), *map(np.concatenate, (rows, ids, copies)), k)
                     best = [np.concatenate(x) for x in zip(best, found)]
                     if len(best[0]) > 500_000:
                         best = list(_first_k(*best, k))
@@ -146,6 +163,17 @@ def _score_cells(k: int) -> Callable:
     return run
 
 
+def distinct_vectors(table: DataFrame, most: int) -> DataFrame:
+    """Each vector once, with the ``most`` smallest ids that have it, in order.
+
+    Ids beyond these are dropped before the shuffle, so a vector with very many
+    copies doesn't gather in one task.
+    """
+    order = Window.partitionBy("vector").orderBy("id")
+    first = table.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= most)
+    return first.groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids", "vector")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding", trees: int = 4, depth: int = 7, share: float = 1.25
 ) -> DataFrame:
@@ -162,19 +190,21 @@ def nearest_neighbours(
     non-finite component, take no part, nor do those without an id.  Repeated
     ids count once.  All vectors must have the same length.
     """
-    table = usable_vectors(vectors, id_column, vector_column)
-    asked = usable_vectors(queries, id_column, vector_column)
+    ensure_checkpoint_dir(vectors.sparkSession)
+    # One id more than asked for, as the query's own doesn't count.
+    table = distinct_vectors(usable_vectors(vectors, id_column, vector_column), k + 1).checkpoint()
+    asked = usable_vectors(queries, id_column, vector_column).select(F.array("id").alias("ids"), "vector")
     longest, n = table.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))), F.count("*")).first()
     result = f"query_id long, {id_column} long, score double"
     if not n:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
-    sample = np.array([r["vector"] for r in table.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).collect()])
+    sample = np.array([r["vector"] for r in table.orderBy(F.xxhash64(F.col("ids")[0])).limit(SAMPLE_ROWS).collect()])
     sample = np.column_stack([sample, np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))])
     random = np.random.default_rng(7)
     forest = [grow_tree(sample, depth, random) for _ in range(trees)]
     budget = max(1, round(share * (1 << depth)))
     blocks = -(-n // (CELL_ROWS << depth))
-    schema = "cell long, is_query boolean, id long, vector array<double>"
+    schema = "cell long, is_query boolean, ids array<long>, vector array<double>"
     cells = table.mapInArrow(_assign(forest, longest, blocks, budget, False), schema).unionByName(asked.mapInArrow(_assign(forest, longest, blocks, budget, True), schema))
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = cells.repartition(parts, "cell").sortWithinPartitions("cell", "is_query").mapInArrow(_score_cells(k), result.replace(id_column, "id"))

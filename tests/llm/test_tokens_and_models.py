@@ -12,7 +12,7 @@ from paylens.llm import attention_lm
 from paylens.llm.attention_lm import classify_subwords, fit_attention_model, score_texts
 from paylens.llm.bpe import PATTERN, decode_ids, encode_texts, slice_encoder
 from paylens.llm.embedding_dedup import near_duplicate_vectors
-from paylens.llm.neighbours import nearest_neighbours
+from paylens.llm.neighbours import distinct_vectors, nearest_neighbours
 from paylens.llm.packing import pack_sequences
 from paylens.llm.quality import fit_quality, keep_quality, score_quality
 from paylens.llm.token_counts import count_tokens
@@ -92,6 +92,17 @@ def test_neighbours_are_nearly_those_of_all_pairs(spark, vectors):
     assert nearest_neighbours(table.limit(0), table, 3).count() == 0
 
 
+def test_copies_of_a_vector_are_indexed_once(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(300, 8))
+    rows[100:] = 3 * rows[0]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "id long, vector array<double>")
+    found = {tuple(r["vector"]): r["ids"] for r in distinct_vectors(table, 6).collect()}
+    assert len(found) == 101 and found[tuple(rows[100])] == list(range(100, 106))
+    near = nearest_neighbours(table, table.where("id IN (0, 102, 299)"), 5, "id", "vector").orderBy("query_id", "rank").collect()
+    assert [r["id"] for r in near] == [100, 101, 102, 103, 104, 100, 101, 103, 104, 105, 100, 101, 102, 103, 104]
+
+
 def test_vector_links_match_all_pairs(spark, vectors):
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")
     unit = {i: np.array(x) / np.linalg.norm(x) for i, x, _ in vectors if i < 900}

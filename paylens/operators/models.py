@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import FeatureHasher, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,18 @@ from paylens.sources.tables import spread
 
 CATEGORICAL = ("gender", "education_level")
 NUMERIC = ("age", "years_of_experience")
-# Width of the hashed title features; titles beyond some thousands share places.
-TITLE_FEATURES = 1024
+# A title's mean pay counts as if so many more of its records had the overall mean.
+PRIOR_RECORDS = 5
 
 
 def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     """Imputation, one-hot encoding and a ridge-regularised linear regression.
 
     NULL categories get their own level (``handleInvalid='keep'``) and NULL
-    numbers the training mean, so every record can be scored.  Titles are hashed
-    into ``TITLE_FEATURES`` places, so their number doesn't change the model's
-    size and Spark solves the normal equations from one distributed aggregation.
+    numbers the training mean, so every record can be scored.  A title counts by
+    its mean pay (``title_pay``), so the number of titles doesn't change the
+    model's size and Spark solves the normal equations from one distributed
+    aggregation.
     """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
@@ -39,14 +40,13 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     imputer = Imputer(
         inputCols=[f"{c}_d" for c in NUMERIC] + ["years_sq"], outputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f"]
     )
-    titles = FeatureHasher(inputCols=["job_title"], outputCol="title_places", numFeatures=TITLE_FEATURES)
     assembler = VectorAssembler(
-        inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f", "title_places"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
+        inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f", "title_pay"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
     )
     model = LinearRegression(
         featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="auto", maxIter=100
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, titles, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -57,6 +57,13 @@ def _features(df: DataFrame) -> DataFrame:
     return out
 
 
+def title_pay(train: DataFrame) -> tuple[DataFrame, float]:
+    """Mean pay of each title, drawn towards the overall mean if it has few records, and that mean."""
+    mean = train.agg(F.avg("label")).first()[0]
+    total = F.sum("label") + F.lit(PRIOR_RECORDS * mean)
+    return train.groupBy(F.col("job_title").alias("_paid_title")).agg((total / (F.count("label") + PRIOR_RECORDS)).alias("title_pay")), mean
+
+
 def fit_salary_model(
     df: DataFrame, test_fraction: float = 0.2
 ) -> tuple[PipelineModel, dict[str, float], DataFrame]:
@@ -79,7 +86,14 @@ def fit_salary_model(
     )
     try:
         held_out = F.col("_u") < F.lit(test_fraction)
-        train, test = labelled.where(~held_out), labelled.where(held_out)
+        pay, mean = title_pay(labelled.where(~held_out))
+        pay = pay.checkpoint()
+
+        def with_title_pay(rows: DataFrame) -> DataFrame:
+            joined = rows.join(pay, F.col("job_title").eqNullSafe(F.col("_paid_title")), "left").drop("_paid_title")
+            return joined.withColumn("title_pay", F.coalesce("title_pay", F.lit(mean)))
+
+        train, test = with_title_pay(labelled.where(~held_out)), with_title_pay(labelled.where(held_out))
         model = salary_pipeline().fit(train)
         scored = model.transform(test).select("label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
         metrics = {
@@ -89,7 +103,7 @@ def fit_salary_model(
         scored.unpersist()
     finally:
         labelled.unpersist()
-    return model, metrics, prepared
+    return model, metrics, with_title_pay(prepared)
 
 
 def score_records(model: PipelineModel, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:

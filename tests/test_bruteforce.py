@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
 import pytest
 
+from paylens.operators.models import fit_salary_model
 from paylens.plans import ingest, models, statistics
 from tests import export_reference
 from tests.oracle import rows_equal, spark_rows
@@ -205,6 +207,14 @@ def test_adjusted_gap_matches_dummy_regression(spark, sf_small):
     assert out["ci_low"] < out["adjusted_gap"] < out["ci_high"]
 
 
+def test_salary_model_tells_thousands_of_titles_apart(spark):
+    rng = random.Random(3)
+    levels = [rng.randint(40, 160) * 1000 for _ in range(3000)]
+    rows = [(30 + i % 20, "Male", "PhD", f"title {t}", i % 9, levels[t] + rng.randint(-500, 500)) for t in range(3000) for i in range(8)]
+    table = spark.createDataFrame(rows, "age int, gender string, education_level string, job_title string, years_of_experience int, salary int")
+    assert fit_salary_model(table)[1]["r2"] > 0.9
+
+
 def test_salary_model_scores_every_record_and_generalises(spark, sf_small):
     out = models.salary_model(spark, sf_small)
     assert out.count() == len(cleaned_rows(sf_small))

@@ -87,8 +87,14 @@ def in_spec_bands(values: DataFrame, specs: DataFrame) -> DataFrame:
 
     Bands may overlap, and a value then gets a row for each; one in no band
     gets a row with a NULL ``label`` and ``ordinal``.  Count values before, so
-    that the join sees distinct ones.
+    that only distinct ones are compared.  ``specs`` is a small table of
+    definitions: each task gets all of it as one array.
     """
-    bands = specs.select(F.col("band_set").alias("_set"), "low", "high", "label", "ordinal")
-    inside = (F.col("value") >= F.col("low")) & (F.col("high").isNull() | (F.col("value") <= F.col("high")))
-    return values.join(bands, (F.col("band_set") == F.col("_set")) & inside, "left").drop("_set", "low", "high")
+    bands = specs.agg(F.collect_list(F.struct("band_set", "low", "high", "label", "ordinal"))).scalar()
+
+    def holds(band: Column) -> Column:
+        inside = (F.col("value") >= band["low"]) & (band["high"].isNull() | (F.col("value") <= band["high"]))
+        return (band["band_set"] == F.col("band_set")) & inside
+
+    found = values.withColumn("_bands", bands).withColumn("_band", F.explode_outer(F.filter("_bands", holds)))
+    return found.select(*values.columns, "_band.label", "_band.ordinal")

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .byte_level import whole_text_ids
 from .exchange import ranges
 from .text import text_blocks
-from .token_counts import part_cache
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -28,16 +28,15 @@ def _tokenize(path: str, end_id: int) -> Callable:
     """Ids as unsigned 16-bit values where all fit, which halves what is stored; ``wide`` tells."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = part_cache(path, "ids")
-        end = np.array([end_id], "<u4").tobytes()
+        encode = whole_text_ids(path)
+        end = np.array([end_id], np.uint32)
         for batch in batches:
             for row, _, offsets in text_blocks(batch.column(1)):
                 part = batch.slice(row, len(offsets) - 1)
-                texts = [x or "" for x in part.column(1).to_pylist()]
-                joined = [b"".join(known) + end for known in cache(texts)]
-                ids = np.frombuffer(b"".join(joined), "<u4")
+                texts = [encode(x or "") for x in part.column(1).to_pylist()]
+                ids = np.concatenate([x for text in texts for x in (text, end)]).astype("<u4", copy=False)
                 wide = bool(ids.max() >= 1 << 16)
-                size = np.fromiter(map(len, joined), np.int64, len(joined)) // (1 if wide else 2)
+                size = (np.fromiter(map(len, texts), np.int64, len(texts)) + 1) * (4 if wide else 2)
                 stored = ids if wide else ids.astype("<u2")
                 ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 stored = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(stored.tobytes())])

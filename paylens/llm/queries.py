@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from .attention_lm import score_texts
 from .bpe import decode_ids, encode_texts
 from .embedding_dedup import near_duplicate_vectors
+from .fill_in_middle import fill_in_middle, restored_text
 from .fm_dedup import remove_repeated_words
 from .minhash_dedup import near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_sequences
 from .quality import fit_quality, score_quality
 from .suffix_dedup import remove_repeated_bytes
+from .token_alignment import align_tokens, count_links
 from .token_counts import count_tokens
+from .url_filter import UrlRule, judge_urls
 
 
 def vocabulary(name: str) -> str:
@@ -99,3 +102,35 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", (~held_out).alias("training"))
     scores = score_texts(docs, "training", vocabulary("byte_bpe_50k.tiktoken"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form and cuts, with digests of the new text and of the text restored from it."""
+    found = fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(f"{name}_sha256") for name, text in (("output", F.col("output")), ("restored", restored))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+# Hosts and paths whose pages the corpus takes or leaves.
+URL_RULES = [
+    UrlRule("org", "/", "allow"),
+    UrlRule("example.org", "/es/", "block"),
+    UrlRule("example.org", "/en/1", "block"),
+    UrlRule("com", "/fr/", "allow"),
+    UrlRule("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: host, path, the rule that fits, and whether the page is allowed or blocked."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: tokens of two tokenizers, the groups and links between them, and how common the links are."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = count_links(found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

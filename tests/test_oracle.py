@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from paylens.plans import breakdowns, comparisons, ingest, reports, statistics, streams
+from paylens.plans import breakdowns, comparisons, curves, ingest, reports, statistics, streams
 from tests.oracle import duck, duck_rows, rows_equal, spark_rows
 
-MODULES = (reports, breakdowns, comparisons, statistics, ingest, streams)
+MODULES = (reports, breakdowns, comparisons, curves, statistics, ingest, streams)
 # Least-squares and correlation figures come from different floating-point algorithms.
 LOOSE = {"salary_correlations", "salary_experience_slope_by_title"}
 

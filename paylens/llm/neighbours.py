@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .exchange import ranges
+from .exchange import partitions, ranges
 from .vectors import usable_vectors, vectors_of
 
 SAMPLE_ROWS = 20_000
@@ -56,50 +56,89 @@ def leaves_of(rows: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> np.ndarr
     return node - len(levels)
 
 
-def search_leaves(query: np.ndarray, trees: list[tuple[np.ndarray, np.ndarray]], budget: int) -> list[int]:
-    """The ``budget`` most promising leaves over all trees, as tree * leaves + leaf."""
+def search_leaves(query: np.ndarray, trees: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, share: float, least: int) -> list[int]:
+    """The most promising leaves over all trees, as tree * leaves + leaf.
+
+    ``rows`` has the rows of each leaf.  Leaves are taken until they hold
+    ``share`` times the table's rows, and those of one tree at least ``least``:
+    leaves of different trees share rows, those of one tree don't.
+    """
     size = len(trees[0][1])
     margins = [normals @ query - levels for normals, levels in trees]
     queue = [(0.0, tree, 1) for tree in range(len(trees))]
+    wanted, least = share * rows[:size].sum(), min(least, int(rows[:size].sum()))
     found: list[int] = []
-    while queue and len(found) < budget:
+    held = [0] * len(trees)
+    while queue and (sum(held) < wanted or max(held) < least):
         far, tree, node = heapq.heappop(queue)
         while node < size:
             margin = margins[tree][node]
             heapq.heappush(queue, (far + margin * margin, tree, 2 * node + (margin <= 0)))
             node = 2 * node + (margin > 0)
-        found.append(tree * size + node - size)
+        leaf = tree * size + node - size
+        if rows[leaf]:
+            found.append(leaf)
+            held[tree] += int(rows[leaf])
     return found
 
 
-def _assign(trees: list, longest: float, blocks: int, budget: int, queries: bool) -> Callable:
+def _leaves(trees: list, longest: float, rows: np.ndarray) -> np.ndarray:
+    """The leaf of each row in each tree, one tree after the other, as tree * leaves + leaf."""
+    rest = np.sqrt(np.maximum(longest**2 - np.einsum("ij,ij->i", rows, rows), 0))
+    wide = np.column_stack([rows, rest])
+    return np.concatenate([leaves_of(wide, tree) + i * len(tree[1]) for i, tree in enumerate(trees)])
+
+
+def _count_leaves(trees: list, longest: float) -> Callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(trees) * len(trees[0][1]), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                np.add.at(n, _leaves(trees, longest, vectors_of(batch.column(1).slice(at, 1000))), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], names=["leaf", "n"])
+
+    return run
+
+
+def _place_rows(trees: list, longest: float, blocks: int, parts: int) -> Callable:
+    """A copy of each row for its leaf in every tree, filed by the task that holds the leaf's block."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(trees[0][1])
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids, rows = first_ids(part.column(0)), vectors_of(part.column(1))
-                if queries:
-                    wide = np.pad(rows, ((0, 0), (0, 1)))
-                    cells = [search_leaves(x, trees, budget) for x in wide]
-                    row = np.repeat(np.arange(len(ids)), [len(x) * blocks for x in cells])
-                    cell = (np.concatenate(cells)[:, None] * blocks + np.arange(blocks)).ravel()
-                else:
-                    rest = np.sqrt(np.maximum(longest**2 - np.einsum("ij,ij->i", rows, rows), 0))
-                    wide = np.column_stack([rows, rest])
-                    row = np.tile(np.arange(len(ids)), len(trees))
-                    leaf = np.concatenate([leaves_of(wide, tree) + i * size for i, tree in enumerate(trees)])
-                    cell = leaf * blocks + ids[row] % blocks
-                for i in range(0, len(row), 20_000):
-                    pick = pa.array(row[i : i + 20_000])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(cell[i : i + 20_000]), pa.array([queries] * len(pick)), part.column(0).take(pick), part.column(1).take(pick)],
-                        names=["cell", "is_query", "ids", "vector"],
-                    )
+                row = np.tile(np.arange(len(part)), len(trees))
+                cell = _leaves(trees, longest, vectors_of(part.column(1))) * blocks + first_ids(part.column(0))[row] % blocks
+                yield _filed(part, cell % parts, row, cell, np.ones(len(row), np.int64), False)
 
     return run
 
 
+def _place_queries(trees: list, rows: np.ndarray, share: float, least: int, blocks: int, parts: int) -> Callable:
+    """A copy of each query for every task that holds some of its leaves, with the list of their blocks."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                found = [search_leaves(x, trees, rows, share, least) for x in np.pad(vectors_of(part.column(1)), ((0, 0), (0, 1)))]
+                row = np.repeat(np.arange(len(part)), [len(x) * blocks for x in found])
+                cell = (np.concatenate(found).astype(np.int64)[:, None] * blocks + np.arange(blocks)).ravel()
+                order = np.lexsort((cell % parts, row))
+                row, cell = row[order], cell[order]
+                task = row * parts + cell % parts
+                first = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+                yield _filed(part, (cell % parts)[first], row[first], cell, np.diff(first, append=len(cell)), True)
+
+    return run
+
+
+def _filed(part: pa.RecordBatch, task: np.ndarray, row: np.ndarray, cells: np.ndarray, lengths: np.ndarray, queries: bool) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    columns = [pa.array(task.astype(np.int32)), pa.array([queries] * len(row)), pa.ListArray.from_arrays(pa.array(ends), pa.array(cells))]
+    return pa.RecordBatch.from_arrays([*columns, *(x.take(pa.array(row)) for x in part.columns)], names=["part", "is_query", "cells", "ids", "vector"])
+
+
 def first_ids(column: pa.Array) -> np.ndarray:
     """The first id of each list; none is empty."""
     sizes = column.value_lengths().to_numpy()
@@ -135,27 +174,29 @@ def _first_k(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> t
 
 
 def _score_cells(k: int) -> Callable:
-    """Score the queries and rows that met in each cell; a partition's cells come in order, rows before queries."""
+    """Score queries against the rows of their cells; a partition has its rows before its queries."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        current, ids, copies, rows = None, [], [], []
+        held, cells = [], None
         for batch in batches:
-            cell, is_query = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((cell[1:] != cell[:-1]) | (is_query[1:] != is_query[:-1])) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(cell)]):
-                part = batch.slice(start, end - start)
-                if cell[start] != current:
-                    current, ids, copies, rows = cell[start], [], [], []
-                if not is_query[start]:
-                    ids.append(part.column(2).flatten().to_numpy())
-                    copies.append(part.column(2).value_lengths().to_numpy().astype(np.int64))
-                    rows.append(vectors_of(part.column(3)))
-                elif ids:
-                    found = nearest_in(vectors_of(part.column(3)), first_ids(part.column(2)), *map(np.concatenate, (rows, ids, copies)), k)
-                    best = [np.concatenate(x) for x in zip(best, found)]
-                    if len(best[0]) > 500_000:
-                        best = list(_first_k(*best, k))
+            split = int(np.count_nonzero(~batch.column(1).to_numpy(zero_copy_only=False)))
+            if split:
+                held.append(batch.slice(0, split))
+            if held and split < batch.num_rows:
+                cells, held = _by_cell(pa.Table.from_batches(held)), []
+            for at in range(split, batch.num_rows if cells else split, 2000):
+                part = batch.slice(at, 2000)
+                vectors, ids = vectors_of(part.column(4)), first_ids(part.column(3))
+                lists = part.column(2)
+                cell, query = lists.flatten().to_numpy(), np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+                order = np.argsort(cell, kind="stable")
+                found, first = np.unique(cell[order], return_index=True)
+                for name, asking in zip(found.tolist(), np.split(query[order], first[1:])):
+                    if name in cells:
+                        best = [np.concatenate(x) for x in zip(best, nearest_in(vectors[asking], ids[asking], *cells[name], k))]
+                        if len(best[0]) > 500_000:
+                            best = list(_first_k(*best, k))
         best = _first_k(*best, k)
         for at in range(0, len(best[0]), 50_000):
             yield pa.RecordBatch.from_arrays([pa.array(x[at : at + 50_000]) for x in best], names=["query_id", "id", "score"])
@@ -163,6 +204,17 @@ def _score_cells(k: int) -> Callable:
     return run
 
 
+def _by_cell(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The vectors of each cell, their ids, and how many ids each has."""
+    lists, vectors = rows.column("ids").combine_chunks(), vectors_of(rows.column("vector").combine_chunks())
+    ids, copies = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+    start = np.cumsum(copies) - copies
+    cell = rows.column("cells").combine_chunks().flatten().to_numpy()
+    order = np.argsort(cell, kind="stable")
+    names, first = np.unique(cell[order], return_index=True)
+    return {name: (vectors[at], ids[ranges(start[at], copies[at])], copies[at]) for name, at in zip(names.tolist(), np.split(order, first[1:]))}
+
+
 def distinct_vectors(table: DataFrame, most: int) -> DataFrame:
     """Each vector once, with the ``most`` smallest ids that have it, in order.
 
@@ -180,7 +232,7 @@ def nearest_neighbours(
     """For each query its ``k`` rows with the largest inner product: query_id, rank from 1, the id, score.
 
     Leaves are taken until they hold ``share`` times the table's rows, counted
-    once a tree; 1.25 over four trees looks at about three quarters of the rows and
+    once a tree, and enough rows for ``k`` neighbours, or all there are; 1.25 over four trees looks at about three quarters of the rows and
     finds over 0.9 of the true neighbours even in data without any clusters.  Data
     with clusters needs far less.  Planes are fitted to at most 20,000 rows;
     every row is indexed.
@@ -202,12 +254,15 @@ def nearest_neighbours(
     sample = np.column_stack([sample, np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))])
     random = np.random.default_rng(7)
     forest = [grow_tree(sample, depth, random) for _ in range(trees)]
-    budget = max(1, round(share * (1 << depth)))
+    rows = np.zeros(trees << depth, np.int64)
+    for leaf, found in table.mapInArrow(_count_leaves(forest, longest), "leaf long, n long").groupBy("leaf").agg(F.sum("n")).collect():
+        rows[leaf] = found
     blocks = -(-n // (CELL_ROWS << depth))
-    schema = "cell long, is_query boolean, ids array<long>, vector array<double>"
-    cells = table.mapInArrow(_assign(forest, longest, blocks, budget, False), schema).unionByName(asked.mapInArrow(_assign(forest, longest, blocks, budget, True), schema))
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = cells.repartition(parts, "cell").sortWithinPartitions("cell", "is_query").mapInArrow(_score_cells(k), result.replace(id_column, "id"))
+    parts = partitions(vectors)
+    schema = "part int, is_query boolean, cells array<long>, ids array<long>, vector array<double>"
+    cells = table.mapInArrow(_place_rows(forest, longest, blocks, parts), schema)
+    cells = cells.unionByName(asked.mapInArrow(_place_queries(forest, rows, share, k + 1, blocks, parts), schema))
+    found = cells.repartitionById(parts, "part").sortWithinPartitions("is_query").mapInArrow(_score_cells(k), result.replace(id_column, "id"))
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -77,6 +77,14 @@ def vectors() -> list[tuple]:
     return listed + [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] * 16, 0), (903, [None] * 16, 0), (904, rows[1].tolist(), None)]
 
 
+@pytest.mark.parametrize("n", [1, 5, 15, 21, 30])
+def test_small_tables_give_every_neighbour_due(spark, n):
+    rows = [(i, np.random.default_rng(i).normal(size=8).tolist()) for i in range(n)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table, 20).groupBy("query_id").count().collect()
+    assert dict(found) == {i: min(20, n - 1) for i in range(n) if n > 1}
+
+
 def test_neighbours_are_nearly_those_of_all_pairs(spark, vectors):
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")
     good = {i: np.array(x) for i, x, _ in vectors if i < 900 or i == 904}

@@ -131,7 +131,7 @@ def word_aligner(a_path: str, b_path: str) -> WordAligner:
 
 def _align(a_path: str, b_path: str) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = word_aligner(a_path, b_path)
+        aligner, compress = word_aligner(a_path, b_path), zstandard.ZstdCompressor(1).compress
         for batch in batches:
             for row, _, offsets in text_blocks(batch.column(1)):
                 n = len(offsets) - 1
@@ -144,7 +144,10 @@ def _align(a_path: str, b_path: str) -> Callable:
                 links = [b"".join(map(aligner.links.__getitem__, numbers)) for numbers in found]
                 groups = ["".join(map(aligner.groups.__getitem__, numbers))[:-1] for numbers in found]
                 columns = [batch.column(0).slice(row, n), *map(pa.array, (n_a, n_b, n_groups)), pa.array([len(x) // 8 for x in links], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(groups, pa.string()), pa.array(links, pa.binary())], names=["doc", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+                links = pa.array([compress(x) for x in links], pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(groups, pa.string()), links], names=["doc", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+        # The stages that follow need the memory more.
+        aligner.clear()
 
     return run
 
@@ -158,8 +161,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "do
 
     Returns the id, the numbers of tokens ``n_a`` and ``n_b``, of ``n_groups``
     and of ``n_links``, and two lists in the order of the text.  ``groups`` reads
-    ``a1,a2|b1;a3|b2,b3``.  ``links`` has 8 bytes a link: the ids of A and B as
-    little-endian unsigned 32-bit numbers.
+    ``a1,a2|b1;a3|b2,b3``.  ``links`` has 8 bytes a link, the ids of A and B as
+    little-endian unsigned 32-bit numbers, compressed with zstd.
 
     Null and empty texts have no tokens, nor have texts that the tokens don't
     give back byte by byte, such as those holding U+2581.  Rows may repeat and
@@ -179,6 +182,18 @@ def unpack(data: bytes, kind: str = "<u8") -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few megabytes of links, unless a text is longer."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            yield batch.slice(at, 500)
+
+
+def links_of(column: pa.Array) -> list[bytes]:
+    """The bytes of each row's links."""
+    return [zstandard.decompress(x) if x else b"" for x in column.to_pylist()]
+
+
 def added_up(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs in ascending order, each with the sum of its counts."""
     pair, count = np.concatenate(pairs), np.concatenate(counts)
@@ -211,10 +226,10 @@ def _count_runs(parts: int) -> Callable:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.binary()), pa.array(sums, pa.binary())], names=["part", "run", "spill", "first", "pairs", "counts"])
 
         held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
+        for batch in slices(batches):
             runs = batch.column(0).to_numpy(zero_copy_only=False)
             for run in np.unique(runs).tolist():
-                data = b"".join(x for x in batch.column(1).filter(pa.array(runs == run)).to_pylist() if x)
+                data = b"".join(links_of(batch.column(1).filter(pa.array(runs == run))))
                 pair, count = np.unique(np.frombuffer(data, "<u8"), return_counts=True)
                 before = held.pop(run, (pair[:0], count[:0]))
                 held[run] = added_up([before[0], pair], [before[1], count])
@@ -294,7 +309,7 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _contribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up what is known of each text's links; the answers of a run come before its texts."""
     of, answers, pair, known = None, [], np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         runs, answer = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         border = np.flatnonzero(np.append(True, (runs[1:] != runs[:-1]) | (answer[1:] != answer[:-1])))
         for start, end in zip(border.tolist(), [*border[1:].tolist(), len(runs)]):
@@ -309,7 +324,7 @@ def _contribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 order = np.argsort(pair)
                 pair, known = pair[order], np.concatenate([unpack(x, "<i8") for _, x in answers])[order]
                 answers = []
-            links = [x or b"" for x in part.column(2).to_pylist()]
+            links = links_of(part.column(2))
             value = known[np.searchsorted(pair, np.frombuffer(b"".join(links), "<u8"))]
             ends = np.cumsum([0, *(len(x) // 8 for x in links)])
             best, total = (np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (value & 1, value >> 1))
@@ -328,7 +343,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     rest = [name for name in aligned.columns if name != "links"]
     stored = f"{new_run_dir(spark, 'links')}/aligned"
     row = F.struct(*(F.col(f"`{name}`") for name in rest)).alias("row")
-    aligned.select(F.spark_partition_id().alias("run"), "links", row).write.option("compression", "zstd").parquet(stored)
+    aligned.select(F.spark_partition_id().alias("run"), "links", row).write.parquet(stored)
     rows = spark.read.schema(f"run int, links binary, row {aligned.select(row).schema['row'].dataType.simpleString()}").parquet(stored)
     parts = partitions(aligned)
     runs = rows.select("run", "links").mapInArrow(_count_runs(parts), "part int, run int, spill int, first long, pairs binary, counts binary")

@@ -49,7 +49,7 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
 
 
-def _features(df: DataFrame) -> DataFrame:
+def salary_features(df: DataFrame) -> DataFrame:
     years = F.col("years_of_experience").cast("double")
     out = df.withColumn("years_sq", years * years).withColumn("label", F.col("salary").cast("double"))
     for c in NUMERIC:
@@ -78,7 +78,7 @@ def fit_salary_model(
     the prepared records to score.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    prepared = _features(spread(df)).checkpoint()
+    prepared = salary_features(spread(df)).checkpoint()
     labelled = (
         prepared.where(F.col("label").isNotNull())
         .withColumn("_u", F.pmod(F.xxhash64(*PAY_COLUMNS), F.lit(10_000)) / 10_000)

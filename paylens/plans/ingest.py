@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.exact import exact_mean, money
 from paylens.operators.cleaning import clean_records, drop_blank, strip_suffix_token, value_counts
+from paylens.operators.keys import minimal_keys
 from paylens.operators.quality import column_profile, label_variants, repeated_records
 from paylens.plans.common import CLEANED_CTE, cleaned, raw_records
 from paylens.schema import PAY_COLUMNS, TEXT_COLUMNS
@@ -221,3 +222,12 @@ def title_gap_trend_by_export_month(spark: SparkSession, folder: str) -> DataFra
     return months.select(
         "job_title", "export_month", "male_n", "female_n", money(F.col("gap")).alias("salary_disparity"), higher.alias("higher_salary_gender"), money(F.col("gap") - before).alias("change_from_previous")
     )
+
+
+def minimal_record_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, the smallest column sets that identify a record, and how many rows repeat another one."""
+    found = []
+    for name in ("pay_records", "pay_export_lines", "cohort_specs", "band_specs"):
+        rows, records, keys = minimal_keys(read_table(spark, table_path(folder, name)))
+        found += [(name, ",".join(key), len(key), rows - records) for key in keys]
+    return spark.createDataFrame(found, "table_name string, key_columns string, key_size int, repeated_rows long")

@@ -21,14 +21,18 @@ from paylens.plans.common import CLEANED_CTE, sql_band, sql_mean
 from paylens.session import new_run_dir
 from paylens.streaming import aggregates as agg
 from paylens.streaming import exports as sx
+from paylens.streaming import gaps
 
 EXPORT_FILES = "pay_export_lines"
 RECORD_FILES = "pay_records"
 
 
 def table_files(folder: str, name: str) -> str:
-    """What a stream of a table reads: its one file, or all part files of its folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet*"
+    """What a stream of a table reads: its one file, or all part files of its folder.
+
+    Streams take a single file only by a pattern; this one fits that name alone.
+    """
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
 
 
 def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +63,13 @@ def stream_daily_export_volume(spark: SparkSession, folder: str) -> DataFrame:
     return sx.daily_volume(spark, root)
 
 
+def stream_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of more than 24 hours without an export, as files land and late ones fill them."""
+    root = new_run_dir(spark, "stream_delivery_gaps")
+    gaps.delivery_day_stream(spark, table_files(folder, EXPORT_FILES), root)
+    return gaps.delivery_gaps(spark, root)
+
+
 def _totals(spark: SparkSession, folder: str, job: str, keys, names) -> DataFrame:
     root = new_run_dir(spark, job)
     agg.running_totals(spark, table_files(folder, RECORD_FILES), root, keys)
@@ -129,3 +140,10 @@ FROM cleaned GROUP BY job_title
 STREAM_GENDER_GAP_BY_TITLE_SQL = reports.GENDER_GAP_BY_TITLE_SQL
 STREAM_EXPERIENCE_GROWTH_SQL = reports.EXPERIENCE_GROWTH_SQL
 STREAM_TOP_TITLES_MIN_COUNT_SQL = reports.TOP_TITLES_MIN_COUNT_SQL
+
+STREAM_DELIVERY_GAPS_SQL = """
+WITH t AS (SELECT exported_at AS gap_end, lag(exported_at) OVER (ORDER BY exported_at) AS gap_start
+           FROM (SELECT DISTINCT exported_at FROM pay_export_lines))
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS hours
+FROM t WHERE epoch_us(gap_end) - epoch_us(gap_start) > 86400000000
+"""

@@ -130,8 +130,7 @@ def adjusted_gap(
     The fixed-effects least-squares estimate of the coefficient on the ``b``
     indicator equals sum(S_fy) / sum(S_ff), the within-cell co-moments of the
     indicator and pay summed over cells.  Each cell's moments come from one
-    aggregation whose sums are exact whole numbers (long sums, and a wide
-    decimal only for the sum of squares), so the whole estimate is two
+    aggregation whose sums are exact whole numbers, but for the variance, so the whole estimate is two
     aggregations with no join.  The standard error assumes equal residual
     variance; degrees of freedom are records - cells - 1.  One row, or one
     row per value of the ``by`` keys, each estimated within its own cells.
@@ -145,10 +144,10 @@ def adjusted_gap(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_b).alias("sf"),
         exact_sum(y).alias("sy"),
-        F.sum(F.when(is_b, y).otherwise(F.lit(0))).alias("sfy"),
-        F.sum(y.cast(wide) * y.cast(wide)).alias("syy"),
+        exact_sum(F.when(is_b, y).otherwise(F.lit(0))).alias("sfy"),
+        F.var_pop(_d(y)).alias("vy"),
     )
-    n, sf, sy, sfy, syy = (F.col(c).cast(wide) for c in ("n", "sf", "sy", "sfy", "syy"))
+    n, sf, sy, sfy = (F.col(c).cast(wide) for c in ("n", "sf", "sy", "sfy"))
     moments = per_cell.select(
         *by,
         n,
@@ -157,7 +156,7 @@ def adjusted_gap(
         sfy,
         (_d(n * sf - sf * sf) / _d(n)).alias("cff"),
         (_d(n * sfy - sf * sy) / _d(n)).alias("cfy"),
-        (_d(n * syy - sy * sy) / _d(n)).alias("cyy"),
+        (_d(n) * F.col("vy")).alias("cyy"),
     )
     tot = moments.groupBy(*by).agg(
         F.sum("n").alias("records"),

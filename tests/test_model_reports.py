@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.intervals import prediction_intervals
 from paylens.operators.keys import minimal_keys
+from paylens.operators.models import adjusted_gap
 from paylens.operators.privacy import private_means
 from paylens.plans import ingest, models, streams
 from paylens.schema import EXPORT_LINE_SCHEMA, PAY_RECORD_SCHEMA
@@ -47,6 +48,12 @@ def test_ranges_of_tiny_tables_with_empty_columns(spark, salaries):
         assert (r["low"] is None) if not any(salaries) else r["low"] <= r["predicted"] <= r["high"]
 
 
+def test_adjusted_gap_takes_any_salary(spark):
+    rows = [("Female", 3 * 10**18)] * 4 + [("Male", 10**18), ("Male", 2 * 10**18), ("Female", 1)]
+    out = adjusted_gap(spark.createDataFrame(rows, "gender string, salary long"), [F.lit("one cell")]).first()
+    assert out["adjusted_gap"] == out["raw_gap"] == pytest.approx(0.9e18) and out["std_error"] > 0
+
+
 def test_private_means_are_close_and_hide_small_groups(spark):
     sizes = {f"large {i}": 100 + 30 * i for i in range(40)} | {f"small {i}": 1 + i % 4 for i in range(400)}
     rows = [(name, (i * 7919) % 400_000 - 20_000) for name, n in sizes.items() for i in range(n)] + [(None, 5), ("large 0", None)] * 500

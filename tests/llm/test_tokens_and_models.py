@@ -43,6 +43,14 @@ def test_encoding_matches_the_library_and_decodes_back(spark, texts):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_pairs_merge_as_in_the_library():
+    """Short words of made-up letters, which merge together, and long ones, which merge one by one."""
+    encoder, rng = slice_encoder(path("byte_bpe_50k.tiktoken")), random.Random(9)
+    words = ["".join(rng.choice("etaoinshrdlué中AB") for _ in range(rng.randint(1, 120))) for _ in range(3000)] + ["a" * 5000, "é" * 300, "x"]
+    assert [ids.tolist() for ids in encoder.pairs([word.encode() for word in words])] == [encoder.merge(word) for word in words]
+    assert encoder.pairs([]) == []
+
+
 def test_counts_and_packed_ids_match_the_library(spark, texts):
     from tokenizers import Tokenizer
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.operators.components import connected_components
+from paylens.session import ensure_checkpoint_dir
 
 # Words with fewer letters must be equal, which keeps grades such as II and III apart.
 MISSPELT_LETTERS = 5
@@ -75,7 +76,9 @@ def title_roles(df: DataFrame, title: str = "job_title") -> DataFrame:
     called by its title with the most records, the first of equals.
     """
     titles = df.where(F.col(title).isNotNull()).groupBy(F.col(title).alias("job_title")).agg(F.count(F.lit(1)).alias("records"))
-    titles = titles.withColumn("form", F.array_join(title_words(F.col("job_title")), " "))
+    # Stored, as the records would otherwise be read again for the links and for the result.
+    ensure_checkpoint_dir(df.sparkSession)
+    titles = titles.withColumn("form", F.array_join(title_words(F.col("job_title")), " ")).checkpoint()
     components = connected_components(misspelling_links(titles.select("form").distinct()))
     titles = titles.join(components, titles["form"] == components["node"], "left")
     titles = titles.select("job_title", "records", F.coalesce("component", "form").alias("of"))

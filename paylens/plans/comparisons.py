@@ -12,6 +12,8 @@ from paylens.functions.exact import exact_sum, half_away_ratio, money
 from paylens.functions.text import ANY_WHITE_SPACE
 from paylens.operators.cleaning import clean_records
 from paylens.operators.peers import lookup, peer_medians, release_shared
+from paylens.operators.repairs import in_expected_unit
+from paylens.operators.segments import broadest, gap_segments
 from paylens.plans.common import CLEANED_CTE, cleaned, raw_records, sql_band, table_path
 from paylens.schema import PAY_COLUMNS, TEXT_COLUMNS
 from paylens.session import ensure_checkpoint_dir, new_run_dir
@@ -28,14 +30,19 @@ def _experience_band() -> Column:
     return band_label(F.col("years_of_experience"), EXPERIENCE_BANDS).alias("experience_band")
 
 
-def pay_position_among_peers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cleaned record with the median salary of its peers and its own salary as a ratio of it.
+def _beside_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned record with its peers' number and median salary.
 
     Peers share title, education and experience band; where fewer than five
     have a salary, title and experience band; else the title.
     """
     lists = [["job_title", "education_level", "experience_band"], ["job_title", "experience_band"], ["job_title"]]
-    found = peer_medians(cleaned(spark, folder).select("*", _experience_band()), "salary", lists, 5)
+    return peer_medians(cleaned(spark, folder).select("*", _experience_band()), "salary", lists, 5)
+
+
+def pay_position_among_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned record with the median salary of its peers and its own salary as a ratio of it."""
+    found = _beside_peers(spark, folder)
     ratio = F.try_divide(F.col("salary").cast("double"), F.col("peer_median"))
     return found.select(*PAY_COLUMNS, "peer_columns", "peers", "peer_median", ratio.alias("pay_ratio"))
 
@@ -223,3 +230,110 @@ r1 AS (SELECT *, count(*) OVER (PARTITION BY age_band, gender, education_level,
 {",".join(_release_round(i, c) for i, c in enumerate(["job_title", "age_band", "education_level", "experience_band"], 2))}
 {" UNION ALL ".join(_RELEASED.format(i) for i in range(1, 6))}
 """
+
+
+def repaired_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned records with salaries in the unit of their peers' median, stored as a table.
+
+    Salaries less than a tenth of the median or more than ten times it were
+    mistyped, for example in thousands, and are shifted by a power of ten.
+    ``recorded_salary`` keeps the salary before.  The changed records are stored
+    beside the table as a log, in ``changes``; the raw records aren't touched.
+    """
+    root = new_run_dir(spark, "repaired_snapshot")
+    salary = F.col("salary")
+    repaired = _beside_peers(spark, folder).withColumn("recorded_salary", salary).withColumn("salary", in_expected_unit(salary, F.col("peer_median")))
+    repaired = repaired.select(*PAY_COLUMNS, "recorded_salary")
+    repaired.write.parquet(f"{root}/records")
+    stored = spark.read.schema(repaired.schema).parquet(f"{root}/records")
+    stored.where("salary != recorded_salary").write.parquet(f"{root}/changes")
+    return stored
+
+
+REPAIRED_SNAPSHOT_SQL = f"""
+WITH p AS ({PAY_POSITION_AMONG_PEERS_SQL}),
+k AS (SELECT *, CASE WHEN salary > 0 AND peer_median > 0 AND (salary * 10.0 < peer_median OR salary > peer_median * 10)
+                     THEN CAST(round(log10(peer_median / salary)) AS INTEGER) ELSE 0 END AS shift FROM p)
+SELECT age, gender, education_level, job_title, years_of_experience,
+       CASE WHEN shift > 0 THEN salary * CAST(pow(10, shift) AS BIGINT)
+            WHEN shift < 0 THEN CAST(round(salary / pow(10, -shift)) AS BIGINT) ELSE salary END AS salary,
+       salary AS recorded_salary
+FROM k
+"""
+
+
+def pay_gap_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The broadest groups of records in which men's and women's mean pay differ clearly.
+
+    Groups share any mix of education, title, age band and experience band; a
+    NULL stands for any value.  A group is left out if a broader one already
+    shows the same gender paid less.
+    """
+    dims = ["education_level", "job_title", "age_band", "experience_band"]
+    people = cleaned(spark, folder).where(F.col("salary").isNotNull() & F.col("gender").isin("Male", "Female")).select(
+        "education_level", "job_title", band_label(F.col("age"), AGE_BANDS).alias("age_band"), _experience_band(), (F.col("gender") == "Male").alias("man"), "salary"
+    )
+    return broadest(gap_segments(people, dims), dims, "women_less").drop("women_less")
+
+
+PAY_GAP_HOTSPOTS_SQL = f"""
+WITH {CLEANED_CTE},
+p AS (SELECT education_level AS e, job_title AS t, {_AGE_SQL} AS a, {_EXP_SQL} AS x, gender = 'Male' AS man, salary AS s
+      FROM cleaned WHERE salary IS NOT NULL AND gender IN ('Male', 'Female')),
+g AS (SELECT e, t, a, x, grouping(e) AS any_e, grouping(t) AS any_t, grouping(a) AS any_a, grouping(x) AS any_x,
+             count(*) FILTER (man) AS mn, count(*) FILTER (NOT man) AS fn,
+             sum(s) FILTER (man) AS ms, sum(s) FILTER (NOT man) AS fs,
+             avg(s) FILTER (man) AS m, avg(s) FILTER (NOT man) AS f,
+             var_samp(s) FILTER (man) AS mv, var_samp(s) FILTER (NOT man) AS fv
+      FROM p GROUP BY CUBE (e, t, a, x)),
+h AS (SELECT *, any_e + any_t + any_a + any_x AS free FROM g
+      WHERE (any_e = 1 OR e IS NOT NULL) AND (any_t = 1 OR t IS NOT NULL)
+        AND (any_a = 1 OR a IS NOT NULL) AND (any_x = 1 OR x IS NOT NULL) AND mn >= 5 AND fn >= 5
+        AND 10 * abs(ms * fn - fs * mn) >= greatest(ms * fn, fs * mn) AND abs(m - f) > 4 * sqrt(mv / mn + fv / fn))
+SELECT e AS education_level, t AS job_title, a AS age_band, x AS experience_band,
+       mn AS male_n, fn AS female_n, m AS male_avg, f AS female_avg
+FROM h WHERE NOT EXISTS (
+    SELECT 1 FROM h b WHERE b.free > h.free AND (b.m > b.f) = (h.m > h.f) AND (b.e IS NULL OR b.e = h.e)
+       AND (b.t IS NULL OR b.t = h.t) AND (b.a IS NULL OR b.a = h.a) AND (b.x IS NULL OR b.x = h.x))
+"""
+
+
+def promotion_pay_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per role, what the step from junior to regular and from regular to senior pays at equal experience.
+
+    ``pay_ratio`` is what the lower level would earn at the upper one's mean pay
+    of each experience band, relative to what it earns, over the bands that both
+    levels have.
+    """
+    title, salary = F.col("job_title"), F.col("salary")
+    levels = {"junior": title.startswith("Junior "), "senior": title.startswith("Senior ")}
+    levels["regular"] = ~levels["junior"] & ~levels["senior"]
+    role = F.when(levels["regular"], title).otherwise(F.substring(title, F.lit(8), F.length(title))).alias("role")
+    bands = cleaned(spark, folder).where(title.isNotNull() & salary.isNotNull()).groupBy(role, _experience_band()).agg(
+        *(F.count_if(of).alias(f"{level}_n") for level, of in levels.items()), *(exact_sum(F.when(of, salary)).alias(f"{level}_pay") for level, of in levels.items())
+    )
+
+    def step(name: str, lower: str, upper: str) -> Column:
+        parts = {"lower_n": f"{lower}_n", "lower_pay": f"{lower}_pay", "upper_n": f"{upper}_n", "upper_pay": f"{upper}_pay"}
+        return F.struct(F.lit(name).alias("step"), *(F.col(c).alias(part) for part, c in parts.items()))
+
+    steps = bands.select("role", F.inline(F.array(step("to_regular", "junior", "regular"), step("to_senior", "regular", "senior"))))
+    both = (F.col("lower_n") > 0) & (F.col("upper_n") > 0)
+    raised = F.col("lower_n") * F.try_divide(F.col("upper_pay").cast("double"), F.col("upper_n"))
+    ratio = F.try_divide(F.sum(F.when(both, raised)), F.sum(F.when(both, F.col("lower_pay"))).cast("double"))
+    found = steps.groupBy("role", "step").agg(F.sum("lower_n").alias("lower_n"), F.sum("upper_n").alias("upper_n"), ratio.alias("pay_ratio"))
+    return found.where("lower_n > 0 AND upper_n > 0")
+
+
+PROMOTION_PAY_STEPS_SQL = f"""
+WITH {CLEANED_CTE},
+r AS (SELECT CASE WHEN starts_with(job_title, 'Junior ') THEN 1 WHEN starts_with(job_title, 'Senior ') THEN 3 ELSE 2 END AS level,
+             regexp_replace(job_title, '^(Junior|Senior) ', '') AS role, coalesce({_EXP_SQL}, '') AS band, salary
+      FROM cleaned WHERE job_title IS NOT NULL AND salary IS NOT NULL),
+b AS (SELECT role, level, band, count(*) AS n, avg(salary) AS mean FROM r GROUP BY ALL),
+t AS (SELECT role, level, count(*) AS n FROM r GROUP BY ALL),
+s AS (SELECT l.role, l.level, sum(l.n * u.mean) / nullif(sum(l.n * l.mean), 0) AS pay_ratio
+      FROM b l JOIN b u ON u.role = l.role AND u.band = l.band AND u.level = l.level + 1 GROUP BY ALL)
+SELECT l.role, CASE l.level WHEN 1 THEN 'to_regular' ELSE 'to_senior' END AS step, l.n AS lower_n, u.n AS upper_n, pay_ratio
+FROM t l JOIN t u ON u.role = l.role AND u.level = l.level + 1 LEFT JOIN s ON s.role = l.role AND s.level = l.level
+"""

@@ -3,8 +3,10 @@
 Texts are sequences of words; words are cut into the subwords of a given BPE
 vocabulary.  The model predicts the class of the next subword and, within it,
 the subword by its frequency.  Frequent subwords are classes of their own, the
-rest share classes by frequency and by whether they open a word.  Logits are a
-bigram table plus what one attention layer gathers from the window's subwords.
+rest share classes by frequency and by whether they open a word.  Classes come
+in groups: the model chooses a group and then one of its members, so a place
+costs two choices among 16 instead of one among 256.  Logits of both choices are
+a bigram table plus what one attention layer gathers from the window's subwords.
 
 Subwords and pairs are counted over the whole training text, and every window of
 it is trained on once.  Partitions train on their own windows, a block of text
@@ -28,11 +30,13 @@ from .exchange import partitions, ranges
 from .text import LOWER, text_blocks, words
 from .word_model import learn_mixture, unigram_scores
 
-SINGLES, BINS = 200, 27
-#: Classes: single subwords, bins of word-opening and of other subwords, the end, and (as context only) the start.
-END = SINGLES + 2 * BINS
-CLASSES = END + 1
-START = CLASSES
+#: Groups of classes, and classes in each.  A group's subwords either all open a word or none does.
+GROUPS, MEMBERS = 16, 16
+CLASSES = GROUPS * MEMBERS
+#: Rare subwords share this many classes, for word-opening and for other ones.
+BINS = 27
+#: The end of a text is a class among those that open a word; the start is context only.
+END, START = 0, CLASSES
 CONTEXT, SCORED = 8, 24
 WINDOW = CONTEXT + SCORED
 WIDTH = 16
@@ -63,64 +67,98 @@ def windows_of(stream: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return context, np.where(target < ends[doc][:, None], target, -1)
 
 
-def forward(w: dict[str, np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unnormalised class logits at the scored places, with what the gradient needs."""
-    last = context[:, CONTEXT:]
-    query, key, value = w["query"][last], w["key"][context], w["value"][context]
+def attend(w: dict[str, np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What attention gathers at each scored place, with what the gradient needs."""
+    query, key, value = w["query"][context[:, CONTEXT:]], w["key"][context], w["value"][context]
     attention = query @ key.transpose(0, 2, 1)
     attention += w["place"] + CAUSAL
     np.exp(np.minimum(attention, 30, out=attention), out=attention)
-    attention /= attention.sum(2, keepdims=True)
-    gathered = attention @ value
-    logits = gathered.reshape(-1, WIDTH) @ w["out"]
-    logits += w["bigram"][last.ravel()]
-    return logits, attention, gathered, query, key, value
+    attention /= attention @ np.ones((WINDOW, 1), np.float32)
+    return attention @ value, attention, query, key, value
+
+
+def by_group(rows: np.ndarray, group: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """Each row times the matrix of its group."""
+    order = np.argsort(group.astype(np.uint8), kind="stable")
+    border = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    taken, product = rows[order], np.empty((len(rows), matrices.shape[2]), np.float32)
+    for matrix, a, b in zip(matrices, border[:-1], border[1:]):
+        np.matmul(taken[a:b], matrix, out=product[a:b])
+    out = np.empty_like(product)
+    out[order] = product
+    return out
+
+
+def log_choices(w: dict[str, np.ndarray], last: np.ndarray, gathered: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural logs of the probabilities of all groups, and of the members of ``group``, at each place."""
+    choices = gathered @ w["out"] + w["near"][last], by_group(gathered, group, w["inner"]) + w["member"][last * GROUPS + group]
+    for logits in choices:
+        # The table holds logs of probabilities, so logits stay near them; sums by a product are faster.
+        np.minimum(logits, 60, out=logits)
+        logits -= np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
+    return choices
 
 
 def log_masses(w: dict[str, np.ndarray], opens: np.ndarray, stream: np.ndarray, ends: np.ndarray, batch: int = 256) -> np.ndarray:
-    """Natural logs for each place of the stream: its class, all classes, and those that open a word, not normalised."""
+    """Natural logs of the probabilities of the class at each place of the stream, and of the groups that open a word."""
     context, target = windows_of(stream, ends)
-    both = np.stack([np.ones(CLASSES), opens], 1).astype(np.float32)
-    out = np.empty((len(stream), 3), np.float32)
+    out = np.empty((len(stream), 2), np.float32)
     for at in range(0, len(context), batch):
-        logits = forward(w, context[at : at + batch])[0]
-        place = target[at : at + batch].ravel()
+        part, place = context[at : at + batch], target[at : at + batch].ravel()
         real = np.flatnonzero(place >= 0)
         place = place[real]
-        out[place, 0] = logits[real, stream[place]]
-        np.exp(logits, out=logits)
-        out[place, 1:] = np.log((logits @ both)[real])
+        group, member = np.divmod(stream[place], MEMBERS)
+        groups, members = log_choices(w, part[:, CONTEXT:].ravel()[real], attend(w, part)[0].reshape(-1, WIDTH)[real], group)
+        row = np.arange(len(place))
+        out[place, 0] = groups[row, group] + members[row, member]
+        out[place, 1] = np.log(np.exp(groups) @ opens.astype(np.float32))
     return out
 
 
 def gradient(w: dict[str, np.ndarray], context: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy; ``label`` is -1 where nothing is scored."""
-    logits, attention, gathered, query, key, value = forward(w, context)
-    real = label.ravel() >= 0
-    error = np.exp(logits - logits.max(1, keepdims=True))
-    error /= error.sum(1, keepdims=True)
-    error[np.flatnonzero(real), label.ravel()[real]] -= 1
-    error *= real[:, None] / np.float32(max(real.sum(), 1))
-    to_gathered = (error @ w["out"].T).reshape(gathered.shape)
-    to_attention = to_gathered @ value.transpose(0, 2, 1)
-    energy = attention * (to_attention - (to_attention * attention).sum(2, keepdims=True))
+    gathered, attention, query, key, value = attend(w, context)
+    real = np.flatnonzero(label.ravel() >= 0)
     last = context[:, CONTEXT:].ravel()
+    before, rows = last[real], gathered.reshape(-1, WIDTH)[real]
+    group, member = np.divmod(label.ravel()[real], MEMBERS)
+    errors = log_choices(w, before, rows, group)
+    for error, chosen in zip(errors, (group, member)):
+        np.exp(error, out=error)
+        error[np.arange(len(real)), chosen] -= 1
+        error /= np.float32(max(len(real), 1))
+    to_gathered = np.zeros((label.size, WIDTH), np.float32)
+    to_gathered[real] = errors[0] @ w["out"].T + by_group(errors[1], group, w["inner"].transpose(0, 2, 1))
+    to_gathered = to_gathered.reshape(gathered.shape)
+    energy = to_gathered @ value.transpose(0, 2, 1)
+    energy -= (to_gathered * gathered) @ np.ones((WIDTH, 1), np.float32)
+    energy *= attention
+    inner = np.zeros_like(w["inner"])
+    for g in range(GROUPS):
+        own = np.flatnonzero(group == g)
+        inner[g] = rows[own].T @ errors[1][own]
+    both = np.concatenate([energy.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ to_gathered], 2)
+    both = _sums(context.ravel(), both.reshape(-1, 2 * WIDTH), CLASSES + 1)
     return {
-        "bigram": _sum_by_class(last, error),
-        "out": gathered.reshape(-1, WIDTH).T @ error,
+        "near": _sums(before, errors[0], CLASSES + 1),
+        "member": _sums(before * GROUPS + group, errors[1], (CLASSES + 1) * GROUPS),
+        "out": rows.T @ errors[0],
+        "inner": inner,
         "place": energy.sum(0),
-        "query": _sum_by_class(last, (energy @ key).reshape(-1, WIDTH)),
-        "key": _sum_by_class(context.ravel(), (energy.transpose(0, 2, 1) @ query).reshape(-1, WIDTH)),
-        "value": _sum_by_class(context.ravel(), (attention.transpose(0, 2, 1) @ to_gathered).reshape(-1, WIDTH)),
+        "query": _sums(last, (energy @ key).reshape(-1, WIDTH), CLASSES + 1),
+        "key": both[:, :WIDTH],
+        "value": both[:, WIDTH:],
     }
 
 
-def _sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each class."""
-    order = np.argsort(classes, kind="stable")
-    found, first = np.unique(classes[order], return_index=True)
-    out = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], first)
+def _sums(place: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of each place below ``size``, at most 65,536."""
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    if len(place):
+        order = np.argsort(place.astype(np.uint16), kind="stable")
+        place = place[order]
+        first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        out[place[first]] = np.add.reduceat(rows[order], first)
     return out
 
 
@@ -151,7 +189,7 @@ def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarr
 
 @dataclass
 class AttentionModel:
-    """Classes of subwords, log10 of each subword's share in its class, classes that open a word, weights, and the counts behind them."""
+    """Classes of subwords, log10 of each subword's share in its class, groups that open a word, weights, and the counts behind them."""
 
     ranks_path: str
     classes: np.ndarray
@@ -164,15 +202,18 @@ class AttentionModel:
 
 def classify_subwords(counts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of every subword and log10 of its share in it, from counts with half a count for each added."""
-    counts = counts + 0.5
-    order = np.argsort(-counts, kind="stable")
+    mass = np.bincount(opens, counts + 0.5, 2)
+    opening = MEMBERS * int(np.clip(np.rint(GROUPS * mass[1] / mass.sum()), 1, GROUPS - 1))
     classes = np.empty(len(counts), np.int64)
-    classes[order[:SINGLES]] = np.arange(len(order[:SINGLES]))
-    for kind in (0, 1):
-        rest = order[SINGLES:][opens[order[SINGLES:]] == kind]
-        mass = np.cumsum(counts[rest])
-        classes[rest] = SINGLES + kind * BINS + np.minimum((mass * BINS / mass[-1]).astype(np.int64), BINS - 1) if len(rest) else 0
-    return classes, shares_in_classes(counts - 0.5, classes)
+    for kind, start, stop in ((1, END + 1, opening), (0, opening, CLASSES)):
+        own = np.flatnonzero(opens == kind)
+        own = own[np.argsort(-counts[own], kind="stable")]
+        singles = stop - start - BINS if stop - start > BINS else 0
+        classes[own[:singles]] = start + np.arange(len(own[:singles]))
+        rest, bins = own[singles:], stop - start - singles
+        upto = np.cumsum(counts[rest] + 0.5)
+        classes[rest] = start + singles + np.minimum((upto * bins / upto[-1:]).astype(np.int64), bins - 1)
+    return classes, shares_in_classes(counts, classes)
 
 
 def shares_in_classes(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -180,10 +221,12 @@ def shares_in_classes(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.log10(counts / np.bincount(classes, counts, CLASSES)[classes])
 
 
-def pair_logits(pairs: np.ndarray) -> np.ndarray:
-    """Natural logs of how likely each class follows another, drawn towards its overall share."""
+def pair_logits(pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """Natural logs of how likely each group, and each member of it, follows a class, drawn towards its overall share."""
     single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    return np.log((pairs + 20 * single) / (pairs.sum(1, keepdims=True) + 20)).astype(np.float32)
+    share = ((pairs + 20 * single) / (pairs.sum(1, keepdims=True) + 20)).reshape(-1, GROUPS, MEMBERS)
+    group = share.sum(2)
+    return {"near": np.log(group).astype(np.float32), "member": np.log(share / group[:, :, None]).reshape(-1, MEMBERS).astype(np.float32)}
 
 
 def _encoded(ranks_path: str, stop: int) -> Callable:
@@ -295,15 +338,17 @@ def fit_attention_model(docs: DataFrame, ranks_path: str, id_column: str = "doc_
     pairs = _add_up(encoded, follow, cells, np.int64)[0].reshape(-1, CLASSES)
     if start:
         pairs += start.pairs
-        weights = start.weights | {"bigram": start.weights["bigram"] + pair_logits(pairs) - pair_logits(start.pairs)}
+        old = pair_logits(start.pairs)
+        weights = start.weights | {name: start.weights[name] + new - old[name] for name, new in pair_logits(pairs).items()}
     else:
         random = np.random.default_rng(1)
         weights = {name: random.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for name in ("query", "key", "value")}
-        weights |= {"place": np.zeros((SCORED, WINDOW), np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32), "bigram": pair_logits(pairs)}
+        weights |= {name: np.zeros(shape, np.float32) for name, shape in (("place", (SCORED, WINDOW)), ("out", (WIDTH, GROUPS)), ("inner", (GROUPS, WIDTH, MEMBERS)))}
+        weights |= pair_logits(pairs)
     for part in range(ROUNDS):
         weights = _averaged(encoded, weights, known, part)
-    opening = np.zeros(CLASSES, bool)
-    opening[classes[opens == 1]] = opening[END] = True
+    opening = np.zeros(GROUPS, bool)
+    opening[np.append(classes[opens == 1], END) // MEMBERS] = True
     return AttentionModel(ranks_path, classes, shares, opening, weights, counts, pairs)
 
 
@@ -351,15 +396,15 @@ class WordScorer:
             self.shares[word] = sum([self.share_of[i] for i in ids])
         known = list(map(self.classes.__getitem__, found))
         size = np.concatenate([[0], np.cumsum(np.fromiter(map(len, known), np.int64, len(known)))])
-        stream = np.insert(np.frombuffer(b"".join(known), np.uint8), size[at[1:]], END)
+        stream = np.insert(np.frombuffer(b"".join(known), np.uint8), size[at[1:]], END).astype(np.int64)
         ends = size[at[1:]] + np.arange(1, len(at))
         logs = log_masses(self.model.weights, self.model.opens, stream, ends).astype(float)
         first = size[:-1] + np.repeat(np.arange(len(at) - 1), np.diff(at))
         follow = first + np.diff(size)
-        each = np.concatenate([[0], np.cumsum(logs[:, 0] - logs[:, 1])])
-        scores = each[follow] - each[first] + logs[first, 1] - logs[first, 2] + logs[follow, 2] - logs[follow, 1]
+        each = np.concatenate([[0], np.cumsum(logs[:, 0])])
+        scores = each[follow] - each[first] - logs[first, 1] + logs[follow, 1]
         within = np.fromiter(map(self.shares.__getitem__, found), float, len(found))
-        return scores / np.log(10) + within, (logs[ends - 1, 0] - logs[ends - 1, 2]) / np.log(10)
+        return scores / np.log(10) + within, (logs[ends - 1, 0] - logs[ends - 1, 1]) / np.log(10)
 
 
 def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

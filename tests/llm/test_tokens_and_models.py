@@ -169,6 +169,31 @@ def test_rounds_train_on_every_window_once(monkeypatch):
     assert np.sort(np.concatenate(seen)).tolist() == np.sort(stream).tolist()
 
 
+def small_model(rng: np.random.Generator) -> dict[str, np.ndarray]:
+    m = attention_lm
+    shapes = {"query": (m.CLASSES + 1, m.WIDTH), "key": (m.CLASSES + 1, m.WIDTH), "value": (m.CLASSES + 1, m.WIDTH), "place": (m.SCORED, m.WINDOW), "out": (m.WIDTH, m.GROUPS), "inner": (m.GROUPS, m.WIDTH, m.MEMBERS)}
+    return {name: rng.normal(0, 0.3, shape) for name, shape in shapes.items()} | m.pair_logits(rng.integers(0, 9, (m.CLASSES + 1, m.CLASSES)))
+
+
+def test_probabilities_and_gradients_of_the_model():
+    """All classes together are certain at any place, and gradients are what small steps change."""
+    rng = np.random.default_rng(4)
+    weights, ends = small_model(rng), np.array([1, 90, 120])
+    stream = rng.integers(0, attention_lm.CLASSES, 120)
+    opens = np.arange(attention_lm.GROUPS) < 5
+    logs = lambda stream, w=weights: attention_lm.log_masses(w, opens, stream, ends).astype(float)
+    for place in (0, 40, 119):
+        chance = [np.exp(logs(np.where(np.arange(120) == place, c, stream))[place]) for c in range(attention_lm.CLASSES)]
+        assert np.isclose(sum(c[0] for c in chance), 1, atol=1e-4)
+        assert np.isclose(sum(c[0] for c in chance[: 5 * attention_lm.MEMBERS]), chance[0][1], atol=1e-4)
+    context, target = attention_lm.windows_of(stream, ends)
+    found = attention_lm.gradient(weights, context, np.where(target >= 0, stream[target], -1))
+    for name, of in found.items():
+        steepest = np.unravel_index(np.abs(of).argmax(), of.shape)
+        up, down = ({**weights, name: weights[name] + sign * 0.01 * (np.arange(of.size) == np.ravel_multi_index(steepest, of.shape)).reshape(of.shape)} for sign in (1, -1))
+        assert np.isclose(of[steepest], (logs(stream, down)[:, 0] - logs(stream, up)[:, 0]).mean() / 0.02, rtol=0.02), name
+
+
 def test_model_prefers_text_like_its_training(spark):
     rng = random.Random(8)
     syllables = ["ba", "ko", "ti", "ren", "lu"]

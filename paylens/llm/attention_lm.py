@@ -69,7 +69,7 @@ def windows_of(stream: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def attend(w: dict[str, np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
     """What attention gathers at each scored place, with what the gradient needs."""
-    query, key, value = w["query"][context[:, CONTEXT:]], w["key"][context], w["value"][context]
+    query, key, value = w["query"].take(context[:, CONTEXT:], 0), w["key"].take(context, 0), w["value"].take(context, 0)
     attention = query @ key.transpose(0, 2, 1)
     attention += w["place"] + CAUSAL
     np.exp(np.minimum(attention, 30, out=attention), out=attention)
@@ -77,23 +77,29 @@ def attend(w: dict[str, np.ndarray], context: np.ndarray) -> tuple[np.ndarray, .
     return attention @ value, attention, query, key, value
 
 
-def by_group(rows: np.ndarray, group: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+def scored_places(label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places with a class, by its group: places, groups and members, and where each group begins and ends."""
+    real = np.flatnonzero(label >= 0)
+    group = (label[real] // MEMBERS).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    real, group = real[order], group[order].astype(np.int64)
+    return real, group, label[real] % MEMBERS, np.searchsorted(group, np.arange(GROUPS + 1))
+
+
+def by_group(rows: np.ndarray, border: np.ndarray, matrices: np.ndarray) -> np.ndarray:
     """Each row times the matrix of its group."""
-    order = np.argsort(group.astype(np.uint8), kind="stable")
-    border = np.searchsorted(group[order], np.arange(GROUPS + 1))
-    taken, product = rows[order], np.empty((len(rows), matrices.shape[2]), np.float32)
+    out = np.empty((len(rows), matrices.shape[2]), np.float32)
     for matrix, a, b in zip(matrices, border[:-1], border[1:]):
-        np.matmul(taken[a:b], matrix, out=product[a:b])
-    out = np.empty_like(product)
-    out[order] = product
+        out[a:b] = rows[a:b] @ matrix
     return out
 
 
-def log_choices(w: dict[str, np.ndarray], last: np.ndarray, gathered: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_choices(w: dict[str, np.ndarray], last: np.ndarray, gathered: np.ndarray, group: np.ndarray, border: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Natural logs of the probabilities of all groups, and of the members of ``group``, at each place."""
-    choices = gathered @ w["out"] + w["near"][last], by_group(gathered, group, w["inner"]) + w["member"][last * GROUPS + group]
-    for logits in choices:
-        # The table holds logs of probabilities, so logits stay near them; sums by a product are faster.
+    choices = gathered @ w["out"], by_group(gathered, border, w["inner"])
+    for logits, table, row in zip(choices, (w["near"], w["member"]), (last, last * GROUPS + group)):
+        logits += table.take(row, 0)
+        # The tables hold logs of probabilities, so logits stay near them; sums by a product are faster.
         np.minimum(logits, 60, out=logits)
         logits -= np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
     return choices
@@ -105,10 +111,9 @@ def log_masses(w: dict[str, np.ndarray], opens: np.ndarray, stream: np.ndarray,
     out = np.empty((len(stream), 2), np.float32)
     for at in range(0, len(context), batch):
         part, place = context[at : at + batch], target[at : at + batch].ravel()
-        real = np.flatnonzero(place >= 0)
+        real, group, member, border = scored_places(np.where(place >= 0, stream[place], -1))
         place = place[real]
-        group, member = np.divmod(stream[place], MEMBERS)
-        groups, members = log_choices(w, part[:, CONTEXT:].ravel()[real], attend(w, part)[0].reshape(-1, WIDTH)[real], group)
+        groups, members = log_choices(w, part[:, CONTEXT:].ravel()[real], attend(w, part)[0].reshape(-1, WIDTH).take(real, 0), group, border)
         row = np.arange(len(place))
         out[place, 0] = groups[row, group] + members[row, member]
         out[place, 1] = np.log(np.exp(groups) @ opens.astype(np.float32))
@@ -118,32 +123,27 @@ def log_masses(w: dict[str, np.ndarray], opens: np.ndarray, stream: np.ndarray,
 def gradient(w: dict[str, np.ndarray], context: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy; ``label`` is -1 where nothing is scored."""
     gathered, attention, query, key, value = attend(w, context)
-    real = np.flatnonzero(label.ravel() >= 0)
+    real, group, member, border = scored_places(label.ravel())
     last = context[:, CONTEXT:].ravel()
-    before, rows = last[real], gathered.reshape(-1, WIDTH)[real]
-    group, member = np.divmod(label.ravel()[real], MEMBERS)
-    errors = log_choices(w, before, rows, group)
+    before, rows = last[real], gathered.reshape(-1, WIDTH).take(real, 0)
+    errors = log_choices(w, before, rows, group, border)
     for error, chosen in zip(errors, (group, member)):
         np.exp(error, out=error)
         error[np.arange(len(real)), chosen] -= 1
         error /= np.float32(max(len(real), 1))
     to_gathered = np.zeros((label.size, WIDTH), np.float32)
-    to_gathered[real] = errors[0] @ w["out"].T + by_group(errors[1], group, w["inner"].transpose(0, 2, 1))
+    to_gathered[real] = errors[0] @ w["out"].T + by_group(errors[1], border, w["inner"].transpose(0, 2, 1))
     to_gathered = to_gathered.reshape(gathered.shape)
     energy = to_gathered @ value.transpose(0, 2, 1)
     energy -= (to_gathered * gathered) @ np.ones((WIDTH, 1), np.float32)
     energy *= attention
-    inner = np.zeros_like(w["inner"])
-    for g in range(GROUPS):
-        own = np.flatnonzero(group == g)
-        inner[g] = rows[own].T @ errors[1][own]
     both = np.concatenate([energy.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ to_gathered], 2)
     both = _sums(context.ravel(), both.reshape(-1, 2 * WIDTH), CLASSES + 1)
     return {
         "near": _sums(before, errors[0], CLASSES + 1),
         "member": _sums(before * GROUPS + group, errors[1], (CLASSES + 1) * GROUPS),
         "out": rows.T @ errors[0],
-        "inner": inner,
+        "inner": np.stack([rows[a:b].T @ errors[1][a:b] for a, b in zip(border[:-1], border[1:])]),
         "place": energy.sum(0),
         "query": _sums(last, (energy @ key).reshape(-1, WIDTH), CLASSES + 1),
         "key": both[:, :WIDTH],
@@ -152,14 +152,10 @@ def gradient(w: dict[str, np.ndarray], context: np.ndarray, label: np.ndarray) -
 
 
 def _sums(place: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of each place below ``size``, at most 65,536."""
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    if len(place):
-        order = np.argsort(place.astype(np.uint16), kind="stable")
-        place = place[order]
-        first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        out[place[first]] = np.add.reduceat(rows[order], first)
-    return out
+    """Sum of the rows of each place below ``size``."""
+    width = rows.shape[1]
+    cell = (place * width)[:, None] + np.arange(width)
+    return np.bincount(cell.ravel(), rows.ravel(), size * width).reshape(size, width).astype(np.float32)
 
 
 def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarray]], part: int, batch: int = 64) -> tuple[dict[str, np.ndarray], int]:
@@ -179,11 +175,20 @@ def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarr
             step += 1
             pick = order[at : at + batch]
             label = np.where(target[pick] >= 0, stream[target[pick]], -1)
+            started = (1 - 0.99**step) ** 0.5
             for k, g in gradient(w, context[pick], label).items():
                 m, v = moment[k]
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w[k] -= np.float32(0.003) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + np.float32(1e-6))
+                m *= 0.9
+                m += 0.1 * g
+                g *= g
+                g *= 0.01
+                v *= 0.99
+                v += g
+                change = np.sqrt(v, out=g)
+                change += 1e-6 * started
+                np.divide(m, change, out=change)
+                change *= 0.003 * started / (1 - 0.9**step)
+                w[k] -= change
     return w, places
 
 

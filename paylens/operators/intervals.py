@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.models import CATEGORICAL, NUMERIC, salary_features, salary_pipeline, title_pay
+from paylens.operators.models import CATEGORICAL, predicted_salary, salary_cells, salary_features, salary_pipeline, title_pay, usual_numbers
 from paylens.schema import PAY_COLUMNS
 from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import spread
@@ -34,30 +34,31 @@ def prediction_intervals(df: DataFrame, coverage: float = 0.9) -> DataFrame:
     values = [F.col(c) + F.lit(0.0) if c == "years_of_experience" else F.col(c) for c in PAY_COLUMNS]
     draw = F.pmod(F.xxhash64(*values, *(F.isnull(c) for c in PAY_COLUMNS)), F.lit(100))
     part = F.when(draw < FIT, "fit").when(draw < FIT + CALIBRATE, "calibrate").otherwise("test")
-    rows = spread(df).select(*PAY_COLUMNS, F.when(F.col("salary").isNotNull(), part).alias("part")).checkpoint()
-    parts = {r["part"] for r in rows.select("part").distinct().collect()}
-    if parts == {None} or not parts:
+    rows = spread(df).select(*PAY_COLUMNS, F.when(F.col("salary").isNotNull(), part).alias("part"))
+    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
+    if not sizes.keys() - {None}:
         return rows.select("*", *(F.lit(None).cast("double").alias(name) for name in ("predicted", "low", "high")))
-    if "fit" not in parts:
-        rows = rows.withColumn("part", F.when(F.col("part").isNotNull(), "fit"))
-
-    # The model takes no column that is all NULL, so gaps are filled before.
-    usual = rows.where("part = 'fit'").agg(*(F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC)).first()
-    filled = rows.select(F.struct(*rows.columns).alias("row"), *rows.columns)
-    for name in NUMERIC:
-        number = F.nanvl(F.col(name).cast("double"), F.lit(None))
-        filled = filled.withColumn(name, F.coalesce(number, F.lit(usual[name] or 0.0)))
-    # Nor does it take an empty label.
-    for name in CATEGORICAL:
-        filled = filled.withColumn(name, F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit("unknown")))
-    filled = salary_features(filled)
-    pay, mean = title_pay(filled.where("part = 'fit'"))
-    filled = filled.join(pay.checkpoint(), F.col("job_title").eqNullSafe(F.col("_paid_title")), "left").withColumn("title_pay", F.coalesce("title_pay", F.lit(mean)))
-    model = salary_pipeline().fit(filled.where("part = 'fit'"))
-    scored = model.transform(filled).select("row.*", F.col("prediction").alias("predicted")).checkpoint()
-
-    misses = scored.where("part = 'calibrate'").select(F.abs(F.col("salary") - F.col("predicted")).alias("miss"))
-    n = misses.count()
+    if "fit" not in sizes:
+        rows, sizes = rows.withColumn("part", F.when(F.col("part").isNotNull(), "fit")), {}
+
+    # The model takes no empty label.
+    labels = {name: F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit("unknown")) for name in CATEGORICAL}
+    filled = rows.select(*(F.col(name).alias(f"_{name}") for name in CATEGORICAL), "*").withColumns(labels)
+    cells = salary_cells(filled.where("part = 'fit'")).checkpoint()
+    usual = usual_numbers(cells)
+    usual["years_sq"] = usual["years_of_experience"] ** 2
+    pay, mean = title_pay(cells)
+    pay = pay.checkpoint()
+    model = salary_pipeline().fit(salary_features(cells, usual, pay, mean))
+
+    def scored(wanted: DataFrame) -> DataFrame:
+        given = [F.col(f"_{c}").alias(c) if c in CATEGORICAL else F.col(c) for c in rows.columns]
+        return salary_features(wanted, usual, pay, mean).select(*given, predicted_salary(model).alias("predicted"))
+
+    n = sizes.get("calibrate", 0)
     rank = math.ceil((n + 1) * coverage)
-    width = misses.agg(F.percentile_approx("miss", rank / n, 100_000)).first()[0] if 0 < rank <= n else math.inf
-    return scored.select("*", (F.col("predicted") - width).alias("low"), (F.col("predicted") + width).alias("high"))
+    width = math.inf
+    if 0 < rank <= n:
+        miss = F.abs(F.col("salary") - F.col("predicted"))
+        width = scored(filled.where("part = 'calibrate'")).agg(F.percentile_approx(miss, rank / n, 100_000)).first()[0]
+    return scored(filled).select("*", (F.col("predicted") - width).alias("low"), (F.col("predicted") + width).alias("high"))

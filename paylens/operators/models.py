@@ -3,29 +3,30 @@ gap adjusted for title, education and experience."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from paylens.functions.exact import exact_sum
+from paylens.operators.peers import lookup_counted
 from paylens.schema import PAY_COLUMNS
 from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import spread
 
 CATEGORICAL = ("gender", "education_level")
 NUMERIC = ("age", "years_of_experience")
+FEATURES = ("age_f", "years_of_experience_f", "years_sq_f", "title_pay")
 # A title's mean pay counts as if so many more of its records had the overall mean.
 PRIOR_RECORDS = 5
 
 
 def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Imputation, one-hot encoding and a ridge-regularised linear regression.
+    """One-hot encoding and a ridge-regularised linear regression over :func:`salary_cells`.
 
     NULL categories get their own level (``handleInvalid='keep'``) and NULL
     numbers the training mean, so every record can be scored.  A title counts by
@@ -37,31 +38,54 @@ def salary_pipeline(reg_param: float = 0.01) -> Pipeline:
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
-    imputer = Imputer(
-        inputCols=[f"{c}_d" for c in NUMERIC] + ["years_sq"], outputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f"]
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_f" for c in NUMERIC] + ["years_sq_f", "title_pay"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features"
-    )
+    assembler = VectorAssembler(inputCols=[*FEATURES, *(f"{c}_oh" for c in CATEGORICAL)], outputCol="features")
     model = LinearRegression(
-        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, solver="auto", maxIter=100
+        featuresCol="features", labelCol="label", weightCol="n", regParam=reg_param, elasticNetParam=0.0, solver="auto", maxIter=100
     )
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, assembler, model])
+
+
+def _number(name: str) -> Column:
+    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+
 
+def salary_cells(records: DataFrame) -> DataFrame:
+    """Salaried records summed up by all values that a prediction depends on: their number ``n`` and mean pay ``label``.
 
-def salary_features(df: DataFrame) -> DataFrame:
-    years = F.col("years_of_experience").cast("double")
-    out = df.withColumn("years_sq", years * years).withColumn("label", F.col("salary").cast("double"))
-    for c in NUMERIC:
-        out = out.withColumn(f"{c}_d", F.col(c).cast("double"))
-    return out
+    A weighted regression over these gives the same line as one over the
+    records, which are far more where ages, years and titles are shared.
+    """
+    pay = F.col("salary").cast("double")
+    return records.where(pay.isNotNull()).groupBy("job_title", *CATEGORICAL, *NUMERIC).agg(F.count(pay).alias("n"), F.avg(pay).alias("label"))
+
+
+def usual_numbers(cells: DataFrame) -> dict[str, float]:
+    """Means over the records of ``cells``, which stand in for missing numbers; 0 for a column without any."""
+    years = _number("years_of_experience")
+    numbers = {"age": _number("age"), "years_of_experience": years, "years_sq": years * years}
+    means = [F.try_divide(F.sum(x * F.col("n")), F.sum(F.when(x.isNotNull(), F.col("n")))).alias(name) for name, x in numbers.items()]
+    return {name: mean or 0.0 for name, mean in cells.agg(*means).first().asDict().items()}
+
+
+def salary_features(df: DataFrame, usual: dict[str, float], pay: DataFrame, mean: float) -> DataFrame:
+    """``df`` with the numbers that the regression takes; gaps are filled from ``usual``, and with ``mean`` for titles not in ``pay``."""
+    years = _number("years_of_experience")
+    return lookup_counted(df, pay, ["job_title"]).withColumns(
+        {
+            "age_f": F.coalesce(_number("age"), F.lit(usual["age"])),
+            "years_of_experience_f": F.coalesce(years, F.lit(usual["years_of_experience"])),
+            "years_sq_f": F.coalesce(years * years, F.lit(usual["years_sq"])),
+            "title_pay": F.coalesce("title_pay", F.lit(mean)),
+        }
+    ).drop("records")
 
 
-def title_pay(train: DataFrame) -> tuple[DataFrame, float]:
+def title_pay(cells: DataFrame) -> tuple[DataFrame, float]:
     """Mean pay of each title, drawn towards the overall mean if it has few records, and that mean."""
-    mean = train.agg(F.avg("label")).first()[0]
-    total = F.sum("label") + F.lit(PRIOR_RECORDS * mean)
-    return train.groupBy(F.col("job_title").alias("_paid_title")).agg((total / (F.count("label") + PRIOR_RECORDS)).alias("title_pay")), mean
+    n, total = F.sum("n"), F.sum(F.col("n") * F.col("label"))
+    mean = cells.agg(total / n).first()[0]
+    pay = (total + F.lit(PRIOR_RECORDS * mean)) / (n + PRIOR_RECORDS)
+    return cells.groupBy("job_title").agg(n.alias("records"), pay.alias("title_pay")), mean
 
 
 def fit_salary_model(
@@ -69,46 +93,54 @@ def fit_salary_model(
 ) -> tuple[PipelineModel, dict[str, float], DataFrame]:
     """Fit on records with a salary, holding out ``test_fraction`` of them.
 
-    The labelled records are kept in memory (spilling to disk) while the
-    pipeline's stages make their passes over them, then released.  A hash of a
-    record's values decides whether it is held out, so the split doesn't depend
-    on how the records are partitioned and copies stay on one side.
+    The records are read three times and never stored or sorted: to sum up those
+    that the model learns from (:func:`salary_cells`), to measure its error on
+    the others, and to score all.  A hash of a record's values decides whether
+    it is held out, so the split doesn't depend on how the records are
+    partitioned and copies stay on one side.
 
-    Returns the model, held-out metrics (``rmse``, ``r2``, ``mae``, sizes) and
-    the prepared records to score.
+    Returns the model, held-out metrics (``rmse``, ``r2``, ``mae``) and the
+    prepared records to score.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    prepared = salary_features(spread(df)).checkpoint()
-    labelled = (
-        prepared.where(F.col("label").isNotNull())
-        .withColumn("_u", F.pmod(F.xxhash64(*PAY_COLUMNS), F.lit(10_000)) / 10_000)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        held_out = F.col("_u") < F.lit(test_fraction)
-        pay, mean = title_pay(labelled.where(~held_out))
-        pay = pay.checkpoint()
-
-        def with_title_pay(rows: DataFrame) -> DataFrame:
-            joined = rows.join(pay, F.col("job_title").eqNullSafe(F.col("_paid_title")), "left").drop("_paid_title")
-            return joined.withColumn("title_pay", F.coalesce("title_pay", F.lit(mean)))
-
-        train, test = with_title_pay(labelled.where(~held_out)), with_title_pay(labelled.where(held_out))
-        model = salary_pipeline().fit(train)
-        scored = model.transform(test).select("label", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
-        metrics = {
-            m: RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=m).evaluate(scored)
-            for m in ("rmse", "r2", "mae")
-        }
-        scored.unpersist()
-    finally:
-        labelled.unpersist()
-    return model, metrics, with_title_pay(prepared)
+    df = spread(df)
+    held_out = F.pmod(F.xxhash64(*PAY_COLUMNS), F.lit(10_000)) / 10_000 < F.lit(test_fraction)
+    cells = salary_cells(df.where(~held_out)).checkpoint()
+    usual = usual_numbers(cells)
+    pay, mean = title_pay(cells)
+    pay = pay.checkpoint()
+    model = salary_pipeline().fit(salary_features(cells, usual, pay, mean))
+
+    salary = F.col("salary").cast("double")
+    miss = salary - F.col("predicted_salary")
+    test = score_records(model, salary_features(df.where(held_out & salary.isNotNull()), usual, pay, mean), ["salary"])
+    errors = test.agg(
+        F.sqrt(F.avg(miss * miss)).alias("rmse"), (1 - F.try_divide(F.avg(miss * miss), F.var_pop(salary))).alias("r2"), F.avg(F.abs(miss)).alias("mae")
+    ).first()
+    metrics = {name: math.nan if error is None else error for name, error in errors.asDict().items()}
+    return model, metrics, salary_features(df, usual, pay, mean)
+
+
+def predicted_salary(model: PipelineModel) -> Column:
+    """What the fitted regression predicts from :func:`salary_features`, as a sum of columns.
+
+    It equals the pipeline's own prediction, without building vectors for every record.
+    """
+    line = model.stages[-1]
+    weights = [float(w) for w in line.coefficients]
+    total = F.lit(line.intercept)
+    for name in FEATURES:
+        total = total + F.col(name) * F.lit(weights.pop(0))
+    for name, indexer in zip(CATEGORICAL, model.stages):
+        known = [F.lit(x) for label in indexer.labels for x in (label, weights.pop(0))]
+        other = F.lit(weights.pop(0))
+        total = total + (F.coalesce(F.try_element_at(F.create_map(*known), F.col(name)), other) if known else other)
+    return total
 
 
 def score_records(model: PipelineModel, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every prepared record with its predicted salary."""
-    return model.transform(prepared).select(*keep, F.col("prediction").alias("predicted_salary"))
+    return prepared.select(*keep, predicted_salary(model).alias("predicted_salary"))
 
 
 def _d(x: Column) -> Column:

@@ -13,6 +13,10 @@ from paylens.operators.quantiles import exact_quantiles
 from paylens.session import ensure_checkpoint_dir
 
 
+# Rows of a table that every task of a join may hold.
+MOST_SENT = 100_000
+
+
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], nulls_match: bool = True) -> DataFrame:
     """``df`` with the other columns of ``table``, which has one row per ``keys``; NULL where there is none."""
     table = table.withColumnsRenamed({k: f"_{k}" for k in keys})
@@ -20,6 +24,24 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], nulls_match: bo
     return df.join(table, reduce(and_, same), "left").drop(*[f"_{k}" for k in keys])
 
 
+def lookup_counted(df: DataFrame, table: DataFrame, keys: Sequence[str], nulls_match: bool = True, most: int = MOST_SENT) -> DataFrame:
+    """As :func:`lookup`, for many rows and a stored ``table`` whose ``records`` tell how many rows have each key.
+
+    A table of up to ``most`` rows goes to every task, so the rows of ``df`` stay
+    where they are.  Of a larger one, only keys with at least one in ``most``
+    records do, which can't be more than ``most`` either; the rows of all rarer
+    keys are shuffled, and none of these fills a task.
+    """
+    size, total = table.agg(F.count(F.lit(1)), F.sum("records")).first()
+    if size <= most:
+        return lookup(df, F.broadcast(table), keys, nulls_match)
+    common = F.col("records") * most >= total
+    sent = F.broadcast(table.where(common).withColumnsRenamed({k: f"_{k}" for k in keys}))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) if nulls_match else F.col(k) == F.col(f"_{k}") for k in keys])
+    found = df.join(sent, same).drop(*[f"_{k}" for k in keys])
+    return found.unionByName(lookup(df.join(sent, same, "left_anti"), table.where(~common), keys, nulls_match))
+
+
 def peer_medians(df: DataFrame, value: str, peer_lists: Sequence[Sequence[str]], size: int) -> DataFrame:
     """Every row with the median of its peers: ``peer_columns``, ``peers`` and ``peer_median``.
 

@@ -11,7 +11,7 @@ from paylens.functions.bands import AGE_BANDS, EXPERIENCE_BANDS, band_label
 from paylens.functions.exact import exact_sum, half_away_ratio, money
 from paylens.functions.text import ANY_WHITE_SPACE
 from paylens.operators.cleaning import clean_records
-from paylens.operators.peers import lookup, peer_medians, release_shared
+from paylens.operators.peers import MOST_SENT, lookup, lookup_counted, peer_medians, release_shared
 from paylens.operators.repairs import in_expected_unit
 from paylens.operators.segments import broadest, gap_segments
 from paylens.plans.common import CLEANED_CTE, cleaned, raw_records, sql_band, table_path
@@ -153,26 +153,35 @@ def _trimmed(records: DataFrame) -> DataFrame:
     return clean_records(records.withColumns(bare)).withColumn("education_level", bare["education_level"])
 
 
-def harmonized_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned records with one spelling per gender, education level and title, stored as a new table.
+def one_spelling(raw: DataFrame) -> DataFrame:
+    """The cleaned records with one spelling per gender, education level and title.
 
     Outer white space goes; values that differ only in letter case take their
-    most frequent spelling, or the first by code points on a tie.  Only the
-    rarer spellings are looked up, which are few.
+    most frequent spelling, or the first by code points on a tie.  The rarer
+    spellings of a column are few and go to every task, so records stay where
+    they are instead of meeting by gender or education level.
     """
-    ensure_checkpoint_dir(spark)
-    raw = raw_records(spark, folder)
+    ensure_checkpoint_dir(raw.sparkSession)
     records = _trimmed(raw)
     # Combinations of labels are counted first: they are far fewer than records.
     combinations = _trimmed(raw.groupBy(*TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     labels = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in TEXT_COLUMNS]))
-    counts = combinations.select("n", labels).where("label IS NOT NULL").groupBy("column", "label").agg(F.sum("n").alias("n"))
-    best = F.min(F.struct(-F.col("n"), F.col("label"))).over(Window.partitionBy("column", F.lower("label")))["label"]
-    rarer = counts.select("column", "label", best.alias("best")).where("label <> best").checkpoint()
+    counts = combinations.select("n", labels).where("label IS NOT NULL").groupBy("column", "label").agg(F.sum("n").alias("records"))
+    best = F.min(F.struct(-F.col("records"), F.col("label"))).over(Window.partitionBy("column", F.lower("label")))["label"]
+    spellings = counts.select("column", "label", "records", best.alias("_best")).checkpoint()
     for c in TEXT_COLUMNS:
-        spelling = rarer.where(F.col("column") == c).select(F.col("label").alias(c), F.col("best").alias("_best"))
-        records = lookup(records, spelling, [c], nulls_match=False).withColumn(c, F.coalesce("_best", c)).drop("_best")
-    return read_snapshot(spark, write_snapshot(records.select(*PAY_COLUMNS), new_run_dir(spark, "harmonized_snapshot")))
+        known = spellings.where(F.col("column") == c).select(F.col("label").alias(c), "records", "_best")
+        rarer = known.where(F.col(c) != F.col("_best"))
+        # Too many of them are looked up among all labels, of which the common ones still go to every task.
+        table = rarer if rarer.count() <= MOST_SENT else known
+        records = lookup_counted(records, table, [c], nulls_match=False).withColumn(c, F.coalesce("_best", c)).drop("_best", "records")
+    return records.select(*PAY_COLUMNS)
+
+
+def harmonized_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned records with one spelling per gender, education level and title, stored as a new table."""
+    records = one_spelling(raw_records(spark, folder))
+    return read_snapshot(spark, write_snapshot(records, new_run_dir(spark, "harmonized_snapshot")))
 
 
 _SPACE_SQL = " || ".join(f"chr({ord(c)})" for c in ANY_WHITE_SPACE)

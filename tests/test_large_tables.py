@@ -9,6 +9,7 @@ import pytest
 
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted
+from paylens.plans.comparisons import one_spelling
 from paylens.schema import PAY_RECORD_SCHEMA
 
 
@@ -42,3 +43,11 @@ def test_salary_model_scores_records_in_place(records):
     both = model.transform(prepared).withColumn("own", predicted_salary(model)).select("prediction", "own").collect()
     assert len(both) == 3000 and all(row["own"] == pytest.approx(row["prediction"]) for row in both)
     assert metrics["rmse"] >= metrics["mae"] > 0
+
+
+def test_labels_are_harmonized_in_place(records):
+    mixed = records.withColumn("gender", F.when(F.col("age") == 25, F.upper("gender")).otherwise(F.col("gender")))
+    found = one_spelling(mixed)
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {row["gender"] for row in found.select("gender").distinct().collect()} == {"Male", "Female", None}

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted
 from paylens.plans.comparisons import one_spelling
@@ -45,6 +46,11 @@ def test_salary_model_scores_records_in_place(records):
     assert metrics["rmse"] >= metrics["mae"] > 0
 
 
+def test_ranges_are_added_in_place(records):
+    plan = plan_of(prediction_intervals(records))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_labels_are_harmonized_in_place(records):
     mixed = records.withColumn("gender", F.when(F.col("age") == 25, F.upper("gender")).otherwise(F.col("gender")))
     found = one_spelling(mixed)

@@ -10,6 +10,7 @@ import pytest
 from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted
+from paylens.operators.stats import outliers
 from paylens.plans.comparisons import one_spelling
 from paylens.schema import PAY_RECORD_SCHEMA
 
@@ -57,3 +58,10 @@ def test_labels_are_harmonized_in_place(records):
     plan = plan_of(found)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {row["gender"] for row in found.select("gender").distinct().collect()} == {"Male", "Female", None}
+
+
+def test_outliers_are_found_in_place(records):
+    found = outliers(records, "job_title", "salary")
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {row["salary"] for row in found.collect()} <= {1, None} and found.count() > 0

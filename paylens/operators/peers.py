@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from paylens.operators.quantiles import exact_quantiles
 from paylens.session import ensure_checkpoint_dir
 
-
 # Rows of a table that every task of a join may hold.
 MOST_SENT = 100_000
 
@@ -47,22 +46,26 @@ def peer_medians(df: DataFrame, value: str, peer_lists: Sequence[Sequence[str]],
 
     Peers share the columns of the first list that gives at least ``size`` rows
     with a value; lists in which the row has a NULL are skipped.  The first list
-    must hold the columns of all others.  Medians are found for each combination
-    of the first list, so the rows themselves are joined only once.
+    must hold the columns of all others.  Rows are counted once per combination
+    of the first list and value; all medians come from these counts, and the rows
+    themselves are only joined with the median of their combination.
     """
-    valued = df.where(F.col(value).isNotNull())
-    cells = df.select(*peer_lists[0]).distinct()
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.groupBy(*peer_lists[0], value).agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    valued = counted.where(F.col(value).isNotNull())
+    cells = counted.groupBy(*peer_lists[0]).agg(F.sum("records").alias("records"))
     for i, keys in enumerate(peer_lists):
-        medians = exact_quantiles(valued, keys, value, [(f"median{i}", 0.5)]).withColumnRenamed("salaried", f"peers{i}")
+        medians = exact_quantiles(valued, keys, value, [(f"median{i}", 0.5)], copies="records").withColumnRenamed("salaried", f"peers{i}")
         cells = lookup(cells, medians.where(F.col(f"peers{i}") >= size), keys, nulls_match=False)
     order = range(len(peer_lists))
     chosen = cells.select(
         *peer_lists[0],
+        "records",
         F.coalesce(*[F.when(F.col(f"peers{i}").isNotNull(), F.lit(len(peer_lists[i]))) for i in order]).alias("peer_columns"),
         F.coalesce(*[F.col(f"peers{i}") for i in order]).cast("bigint").alias("peers"),
         F.coalesce(*[F.col(f"median{i}") for i in order]).alias("peer_median"),
     )
-    return lookup(df, chosen, peer_lists[0])
+    return lookup_counted(df, chosen.checkpoint(), peer_lists[0]).drop("records")
 
 
 def release_shared(df: DataFrame, profile: Sequence[str], hide: Sequence[str], size: int, mark: str = "*") -> DataFrame:

@@ -13,6 +13,7 @@ def exact_quantiles(
     keys: Sequence[str | Column],
     value: str,
     quantiles: Sequence[tuple[str, float]],
+    copies: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 
@@ -23,9 +24,10 @@ def exact_quantiles(
     one row per distinct value rather than one per record; running counts then
     locate the two values around each position.  Adds ``salaried`` (n).  A
     group whose values are all NULL is kept, with n = 0 and NULL quantiles.
+    ``copies`` names a column that tells how many records a row stands for.
     """
     key_cols = [k if isinstance(k, Column) else F.col(k) for k in keys]
-    counted = df.groupBy(*key_cols, F.col(value).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = df.groupBy(*key_cols, F.col(value).alias("_x")).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_c"))
     names = [c for c in counted.columns if c not in ("_x", "_c")]
     w_run = (
         Window.partitionBy(*names)

@@ -9,7 +9,7 @@ import pytest
 
 from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
-from paylens.operators.peers import lookup, lookup_counted
+from paylens.operators.peers import lookup, lookup_counted, peer_medians
 from paylens.operators.stats import outliers
 from paylens.plans.comparisons import one_spelling
 from paylens.schema import PAY_RECORD_SCHEMA
@@ -52,6 +52,11 @@ def test_ranges_are_added_in_place(records):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_peer_medians_are_added_in_place(records):
+    plan = plan_of(peer_medians(records, "salary", [["job_title", "education_level"], ["job_title"]], 5))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_labels_are_harmonized_in_place(records):
     mixed = records.withColumn("gender", F.when(F.col("age") == 25, F.upper("gender")).otherwise(F.col("gender")))
     found = one_spelling(mixed)

@@ -11,7 +11,7 @@ from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted, peer_medians
 from paylens.operators.stats import outliers
-from paylens.plans.comparisons import one_spelling
+from paylens.plans.comparisons import one_spelling, pay_position_among_peers
 from paylens.schema import PAY_RECORD_SCHEMA
 
 
@@ -70,3 +70,8 @@ def test_outliers_are_found_in_place(records):
     plan = plan_of(found)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {row["salary"] for row in found.collect()} <= {1, None} and found.count() > 0
+
+
+def test_records_are_compared_with_peers_in_place(spark, sf_small):
+    plan = plan_of(pay_position_among_peers(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

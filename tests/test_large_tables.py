@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from paylens.operators import keys
 from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted, peer_medians
@@ -72,6 +73,12 @@ def test_outliers_are_found_in_place(records):
     assert {row["salary"] for row in found.collect()} <= {1, None} and found.count() > 0
 
 
+def test_keys_that_few_rows_suggest_are_checked_on_all(spark, monkeypatch):
+    monkeypatch.setattr(keys, "FIRST_ROWS", 20)
+    rows = [(i, i // 2, i % 2, i % 7) for i in range(1000)] + [(5, 2, 1, 5)]
+    assert keys.minimal_keys(spark.createDataFrame(rows, "a int, b int, c int, d int")) == (1001, 1000, [("a",), ("b", "c"), ("b", "d")])
+
+
 def test_records_are_compared_with_peers_in_place(spark, sf_small):
     plan = plan_of(pay_position_among_peers(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.models import CATEGORICAL, predicted_salary, salary_cells, salary_features, salary_pipeline, title_pay, usual_numbers
+from paylens.operators.models import CATEGORICAL, fit_cells, predicted_salary, salary_cells, salary_features, title_pay, usual_numbers
 from paylens.schema import PAY_COLUMNS
 from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import spread
@@ -49,7 +49,7 @@ def prediction_intervals(df: DataFrame, coverage: float = 0.9) -> DataFrame:
     usual["years_sq"] = usual["years_of_experience"] ** 2
     pay, mean = title_pay(cells)
     pay = pay.checkpoint()
-    model = salary_pipeline().fit(salary_features(cells, usual, pay, mean))
+    model = fit_cells(salary_features(cells, usual, pay, mean), mean)
 
     def scored(wanted: DataFrame) -> DataFrame:
         given = [F.col(f"_{c}").alias(c) if c in CATEGORICAL else F.col(c) for c in rows.columns]

@@ -50,13 +50,24 @@ def _number(name: str) -> Column:
 
 
 def salary_cells(records: DataFrame) -> DataFrame:
-    """Salaried records summed up by all values that a prediction depends on: their number ``n`` and mean pay ``label``.
+    """Salaried records summed up by all values that a prediction depends on: number ``n``, mean pay ``label`` and its ``variance``.
 
     A weighted regression over these gives the same line as one over the
     records, which are far more where ages, years and titles are shared.
     """
     pay = F.col("salary").cast("double")
-    return records.where(pay.isNotNull()).groupBy("job_title", *CATEGORICAL, *NUMERIC).agg(F.count(pay).alias("n"), F.avg(pay).alias("label"))
+    return records.where(pay.isNotNull()).groupBy("job_title", *CATEGORICAL, *NUMERIC).agg(F.count(pay).alias("n"), F.avg(pay).alias("label"), F.var_pop(pay).alias("variance"))
+
+
+def fit_cells(cells: DataFrame, mean: float) -> PipelineModel:
+    """The regression over :func:`salary_cells` with their features; ``mean`` is the mean pay of all their records.
+
+    Spark takes the penalty relative to the labels' deviation, which is smaller
+    among means than among records, so it is lowered by as much.
+    """
+    between = F.sum(F.col("n") * (F.col("label") - mean) ** 2)
+    share = cells.agg(F.sqrt(F.try_divide(between, between + F.sum(F.col("n") * F.col("variance"))))).first()[0]
+    return salary_pipeline(0.01 * (share or 1.0)).fit(cells)
 
 
 def usual_numbers(cells: DataFrame) -> dict[str, float]:
@@ -109,7 +120,7 @@ def fit_salary_model(
     usual = usual_numbers(cells)
     pay, mean = title_pay(cells)
     pay = pay.checkpoint()
-    model = salary_pipeline().fit(salary_features(cells, usual, pay, mean))
+    model = fit_cells(salary_features(cells, usual, pay, mean), mean)
 
     salary = F.col("salary").cast("double")
     miss = salary - F.col("predicted_salary")

@@ -14,6 +14,9 @@ from paylens.sources.tables import spread
 
 # Of 100 distinct salaried records: how many teach the model, and how many set the ranges' width.
 FIT, CALIBRATE = 50, 25
+PARTS = ["fit"] * FIT + ["calibrate"] * CALIBRATE + ["test"] * (100 - FIT - CALIBRATE)
+# Misses are ranked to within one in so many.
+ACCURACY = 100_000
 
 
 def prediction_intervals(df: DataFrame, coverage: float = 0.9) -> DataFrame:
@@ -33,18 +36,19 @@ def prediction_intervals(df: DataFrame, coverage: float = 0.9) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     values = [F.col(c) + F.lit(0.0) if c == "years_of_experience" else F.col(c) for c in PAY_COLUMNS]
     draw = F.pmod(F.xxhash64(*values, *(F.isnull(c) for c in PAY_COLUMNS)), F.lit(100))
-    part = F.when(draw < FIT, "fit").when(draw < FIT + CALIBRATE, "calibrate").otherwise("test")
+    part = F.get(F.array(*map(F.lit, PARTS)), draw.cast("int"))
     rows = spread(df).select(*PAY_COLUMNS, F.when(F.col("salary").isNotNull(), part).alias("part"))
-    sizes = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
-    if not sizes.keys() - {None}:
-        return rows.select("*", *(F.lit(None).cast("double").alias(name) for name in ("predicted", "low", "high")))
-    if "fit" not in sizes:
-        rows, sizes = rows.withColumn("part", F.when(F.col("part").isNotNull(), "fit")), {}
 
     # The model takes no empty label.
     labels = {name: F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit("unknown")) for name in CATEGORICAL}
     filled = rows.select(*(F.col(name).alias(f"_{name}") for name in CATEGORICAL), "*").withColumns(labels)
     cells = salary_cells(filled.where("part = 'fit'")).checkpoint()
+    divided = not cells.isEmpty()
+    if not divided:
+        filled = filled.withColumn("part", F.when(F.col("part").isNotNull(), "fit"))
+        cells = salary_cells(filled).checkpoint()
+        if cells.isEmpty():
+            return rows.select("*", *(F.lit(None).cast("double").alias(name) for name in ("predicted", "low", "high")))
     usual = usual_numbers(cells)
     usual["years_sq"] = usual["years_of_experience"] ** 2
     pay, mean = title_pay(cells)
@@ -55,10 +59,13 @@ def prediction_intervals(df: DataFrame, coverage: float = 0.9) -> DataFrame:
         given = [F.col(f"_{c}").alias(c) if c in CATEGORICAL else F.col(c) for c in rows.columns]
         return salary_features(wanted, usual, pay, mean).select(*given, predicted_salary(model).alias("predicted"))
 
-    n = sizes.get("calibrate", 0)
-    rank = math.ceil((n + 1) * coverage)
     width = math.inf
-    if 0 < rank <= n:
+    if divided:
         miss = F.abs(F.col("salary") - F.col("predicted"))
-        width = scored(filled.where("part = 'calibrate'")).agg(F.percentile_approx(miss, rank / n, 100_000)).first()[0]
+        missed = scored(filled.where("part = 'calibrate'"))
+        n, found = missed.agg(F.count(miss), F.percentile_approx(miss, coverage, ACCURACY)).first()
+        rank = math.ceil((n + 1) * coverage)
+        # The rank is up to two above that share of n, which only tells among few records.
+        if 0 < rank <= n:
+            width = found if n > 10 * ACCURACY else missed.agg(F.percentile_approx(miss, rank / n, ACCURACY)).first()[0]
     return scored(filled).select("*", (F.col("predicted") - width).alias("low"), (F.col("predicted") + width).alias("high"))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators import keys
+from paylens.operators import intervals, keys
 from paylens.operators.intervals import prediction_intervals
 from paylens.operators.models import fit_salary_model, predicted_salary
 from paylens.operators.peers import lookup, lookup_counted, peer_medians
@@ -54,6 +54,21 @@ def test_ranges_are_added_in_place(records):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_many_titles_are_sent_in_one_pass(spark):
+    many = spark.range(120_000).selectExpr("'Title ' || id AS job_title", "1L AS records", "id AS pay").checkpoint()
+    found = lookup_counted(many.select("job_title"), many, ["job_title"])
+    assert "Union" not in plan_of(found) and found.agg(F.sum("pay")).first()[0] == 120_000 * 119_999 // 2
+
+
+def test_ranges_over_many_records_need_no_second_ranking(records, monkeypatch):
+    exact = prediction_intervals(records).selectExpr("high - low").first()[0]
+    monkeypatch.setattr(intervals, "ACCURACY", 50)
+    found = prediction_intervals(records)
+    assert found.selectExpr("high - low").first()[0] == pytest.approx(exact, rel=0.1)
+    inside, n = found.where("part = 'test'").agg(F.count_if(F.expr("salary BETWEEN low AND high")), F.count("*")).first()
+    assert abs(inside / n - 0.9) < 0.01 + 2 / n**0.5 + 1 / 50
+
+
 def test_peer_medians_are_added_in_place(records):
     plan = plan_of(peer_medians(records, "salary", [["job_title", "education_level"], ["job_title"]], 5))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -47,25 +47,24 @@ def peer_medians(df: DataFrame, value: str, peer_lists: Sequence[Sequence[str]],
     Peers share the columns of the first list that gives at least ``size`` rows
     with a value; lists in which the row has a NULL are skipped.  The first list
     must hold the columns of all others.  Rows are counted once per combination
-    of the first list and value; all medians come from these counts, and the rows
-    themselves are only joined with the median of their combination.
+    of the first list and value; all medians come from these counts.  Only groups
+    of at least ``size`` are looked up, list by list, so the many rare
+    combinations of a large table are never joined with its rows.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    counted = df.groupBy(*peer_lists[0], value).agg(F.count(F.lit(1)).alias("records")).checkpoint()
-    valued = counted.where(F.col(value).isNotNull())
-    cells = counted.groupBy(*peer_lists[0]).agg(F.sum("records").alias("records"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*peer_lists[0], value).agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    found = df
     for i, keys in enumerate(peer_lists):
-        medians = exact_quantiles(valued, keys, value, [(f"median{i}", 0.5)], copies="records").withColumnRenamed("salaried", f"peers{i}")
-        cells = lookup(cells, medians.where(F.col(f"peers{i}") >= size), keys, nulls_match=False)
+        medians = exact_quantiles(counted, keys, value, [(f"_median{i}", 0.5)], copies="records").withColumnRenamed("salaried", "records")
+        large = medians.where(F.col("records") >= size).withColumn(f"_peers{i}", F.col("records"))
+        found = lookup_counted(found, large.checkpoint(), keys, nulls_match=False).drop("records")
     order = range(len(peer_lists))
-    chosen = cells.select(
-        *peer_lists[0],
-        "records",
-        F.coalesce(*[F.when(F.col(f"peers{i}").isNotNull(), F.lit(len(peer_lists[i]))) for i in order]).alias("peer_columns"),
-        F.coalesce(*[F.col(f"peers{i}") for i in order]).cast("bigint").alias("peers"),
-        F.coalesce(*[F.col(f"median{i}") for i in order]).alias("peer_median"),
+    return found.select(
+        *df.columns,
+        F.coalesce(*[F.when(F.col(f"_peers{i}").isNotNull(), F.lit(len(peer_lists[i]))) for i in order]).alias("peer_columns"),
+        F.coalesce(*[F.col(f"_peers{i}") for i in order]).cast("bigint").alias("peers"),
+        F.coalesce(*[F.col(f"_median{i}") for i in order]).alias("peer_median"),
     )
-    return lookup_counted(df, chosen.checkpoint(), peer_lists[0]).drop("records")
 
 
 def release_shared(df: DataFrame, profile: Sequence[str], hide: Sequence[str], size: int, mark: str = "*") -> DataFrame:

@@ -69,6 +69,13 @@ def test_ranges_over_many_records_need_no_second_ranking(records, monkeypatch):
     assert abs(inside / n - 0.9) < 0.01 + 2 / n**0.5 + 1 / 50
 
 
+def test_combinations_without_peers_are_not_looked_up(spark):
+    rows = spark.range(1_100_000).selectExpr("IF(id < 10, 'Clerk', 'Title ' || id) AS job_title", "id % 3 AS band", "id AS salary").checkpoint()
+    found = peer_medians(rows, "salary", [["job_title", "band"], ["job_title"]], 5)
+    assert "Union" not in plan_of(found)
+    assert [tuple(row)[3:] for row in found.where("peers > 0").collect()] == [(1, 10, 4.5)] * 10
+
+
 def test_peer_medians_are_added_in_place(records):
     plan = plan_of(peer_medians(records, "salary", [["job_title", "education_level"], ["job_title"]], 5))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paylens.operators.quantiles import exact_quantiles
 from paylens.session import ensure_checkpoint_dir
 
-# Rows of a table that every task of a join may hold: with a few short columns, up to about 200 MB an executor.
+# Rows of a table that every task of a join may hold: with a few short columns, an estimated 200 MB an executor.
 MOST_SENT = 1_000_000
 
 

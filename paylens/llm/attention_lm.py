@@ -15,6 +15,7 @@ at a time, and their weights are averaged after each quarter.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from .bpe import slice_encoder
 from .exchange import partitions, ranges
-from .text import LOWER, text_blocks, words
+from .text import LOWER, text_blocks, word_hashes, words
 from .word_model import learn_mixture, unigram_scores
 
 #: Groups of classes, and classes in each.  A group's subwords either all open a word or none does.
@@ -41,7 +42,8 @@ CONTEXT, SCORED = 8, 24
 WINDOW = CONTEXT + SCORED
 WIDTH = 16
 ROUNDS = 4
-CACHED_WORDS = 400_000
+#: White space beyond ASCII, in UTF-8.
+ODD_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 #: Values sent as one row when arrays of all partitions are added up.
 PIECE = 8192
 #: One in so many training documents is kept aside until the mix with word counts is learned from it.
@@ -49,44 +51,52 @@ ASIDE = 20
 CAUSAL = np.where(np.arange(WINDOW)[None] <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
-def windows_of(stream: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows_of(stream: np.ndarray, ends: np.ndarray, choose: Callable[[int], np.ndarray] = np.arange) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over the documents of a class stream that end at ``ends``.
 
     Returns the context classes of each window and the places in the stream
     that it scores, -1 for padding.  Every place is scored in one window.
+    ``choose`` gets the number of windows and says which ones to return.
     """
     size = np.diff(ends, prepend=0)
     count = -(-size // SCORED)
-    doc = np.repeat(np.arange(len(size)), count)
-    first = (ends - size)[doc]
-    begin = first + ranges(np.zeros(len(size), np.int64), count) * SCORED
-    at = begin[:, None] + np.arange(-CONTEXT - 1, SCORED - 1)
-    inside = (at >= first[:, None]) & (at < ends[doc][:, None])
-    context = np.where(inside, stream[np.clip(at, 0, len(stream) - 1)], START)
-    target = begin[:, None] + np.arange(SCORED)
-    return context, np.where(target < ends[doc][:, None], target, -1)
+    chosen = choose(int(count.sum()))
+    doc = np.repeat(np.arange(len(size)), count)[chosen]
+    first, end = (ends - size)[doc, None], ends[doc, None]
+    begin = first + (chosen - (np.cumsum(count) - count)[doc])[:, None] * SCORED
+    at = begin + np.arange(-CONTEXT - 1, SCORED - 1)
+    context = np.where((at >= first) & (at < end), stream[np.clip(at, 0, len(stream) - 1)], START)
+    target = begin + np.arange(SCORED)
+    return context, np.where(target < end, target, -1)
 
 
 def attend(w: dict[str, np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What attention gathers at each scored place, with what the gradient needs."""
+    """What attention gathers at each scored place, with what the gradient needs; attention is yet to be divided by its sum."""
     query, key, value = w["query"].take(context[:, CONTEXT:], 0), w["key"].take(context, 0), w["value"].take(context, 0)
     attention = query @ key.transpose(0, 2, 1)
     attention += w["place"] + CAUSAL
     np.exp(np.minimum(attention, 30, out=attention), out=attention)
-    attention /= attention @ np.ones((WINDOW, 1), np.float32)
-    return attention @ value, attention, query, key, value
+    total = _row_sums(attention)
+    gathered = attention @ value
+    gathered /= total
+    return gathered, attention, total, query, key, value
 
 
-def scored_places(label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; a product is faster than ``sum``."""
+    return (rows.reshape(-1, rows.shape[-1]) @ np.ones(rows.shape[-1], rows.dtype)).reshape(*rows.shape[:-1], 1)
+
+
+def scored_places(label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """The places with a class, by its group: places, groups and members, and where each group begins and ends."""
     real = np.flatnonzero(label >= 0)
     group = (label[real] // MEMBERS).astype(np.uint8)
     order = np.argsort(group, kind="stable")
     real, group = real[order], group[order].astype(np.int64)
-    return real, group, label[real] % MEMBERS, np.searchsorted(group, np.arange(GROUPS + 1))
+    return real, group, label[real] % MEMBERS, np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
 
 
-def by_group(rows: np.ndarray, border: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+def by_group(rows: np.ndarray, border: list[int], matrices: np.ndarray) -> np.ndarray:
     """Each row times the matrix of its group."""
     out = np.empty((len(rows), matrices.shape[2]), np.float32)
     for matrix, a, b in zip(matrices, border[:-1], border[1:]):
@@ -94,14 +104,14 @@ def by_group(rows: np.ndarray, border: np.ndarray, matrices: np.ndarray) -> np.n
     return out
 
 
-def log_choices(w: dict[str, np.ndarray], last: np.ndarray, gathered: np.ndarray, group: np.ndarray, border: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_choices(w: dict[str, np.ndarray], last: np.ndarray, gathered: np.ndarray, group: np.ndarray, border: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Natural logs of the probabilities of all groups, and of the members of ``group``, at each place."""
     choices = gathered @ w["out"], by_group(gathered, border, w["inner"])
     for logits, table, row in zip(choices, (w["near"], w["member"]), (last, last * GROUPS + group)):
         logits += table.take(row, 0)
-        # The tables hold logs of probabilities, so logits stay near them; sums by a product are faster.
+        # The tables hold logs of probabilities, so logits stay near them.
         np.minimum(logits, 60, out=logits)
-        logits -= np.log(np.exp(logits) @ np.ones((logits.shape[1], 1), np.float32))
+        logits -= np.log(_row_sums(np.exp(logits)))
     return choices
 
 
@@ -122,40 +132,49 @@ def log_masses(w: dict[str, np.ndarray], opens: np.ndarray, stream: np.ndarray,
 
 def gradient(w: dict[str, np.ndarray], context: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy; ``label`` is -1 where nothing is scored."""
-    gathered, attention, query, key, value = attend(w, context)
+    gathered, attention, total, query, key, value = attend(w, context)
     real, group, member, border = scored_places(label.ravel())
-    last = context[:, CONTEXT:].ravel()
-    before, rows = last[real], gathered.reshape(-1, WIDTH).take(real, 0)
+    before, rows = context[:, CONTEXT:].ravel()[real], gathered.reshape(-1, WIDTH).take(real, 0)
     errors = log_choices(w, before, rows, group, border)
     for error, chosen in zip(errors, (group, member)):
         np.exp(error, out=error)
-        error[np.arange(len(real)), chosen] -= 1
+        error.reshape(-1)[np.arange(0, error.size, error.shape[1]) + chosen] -= 1
         error /= np.float32(max(len(real), 1))
     to_gathered = np.zeros((label.size, WIDTH), np.float32)
     to_gathered[real] = errors[0] @ w["out"].T + by_group(errors[1], border, w["inner"].transpose(0, 2, 1))
     to_gathered = to_gathered.reshape(gathered.shape)
+    to_gathered /= total
     energy = to_gathered @ value.transpose(0, 2, 1)
-    energy -= (to_gathered * gathered) @ np.ones((WIDTH, 1), np.float32)
+    energy -= _row_sums(to_gathered * gathered)
     energy *= attention
-    both = np.concatenate([energy.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ to_gathered], 2)
-    both = _sums(context.ravel(), both.reshape(-1, 2 * WIDTH), CLASSES + 1)
+    # What every place of the windows adds to the rows of its class; the first ones are not scored.
+    added = np.zeros((*context.shape, 3 * WIDTH + GROUPS), np.float32)
+    np.matmul(energy.transpose(0, 2, 1), query, out=added[:, :, :WIDTH])
+    np.matmul(attention.transpose(0, 2, 1), to_gathered, out=added[:, :, WIDTH : 2 * WIDTH])
+    np.matmul(energy, key, out=added[:, CONTEXT:, 2 * WIDTH : 3 * WIDTH])
+    added[real // SCORED, real % SCORED + CONTEXT, 3 * WIDTH :] = errors[0]
+    key, value, query, near = np.split(_sums_by_class(context.ravel(), added.reshape(context.size, -1)), [WIDTH, 2 * WIDTH, 3 * WIDTH], 1)
+    chosen = np.zeros((CLASSES + 1) * GROUPS * MEMBERS, np.float32)
+    np.add.at(chosen, (((before * GROUPS + group) * MEMBERS)[:, None] + np.arange(MEMBERS)).ravel(), errors[1].ravel())
     return {
-        "near": _sums(before, errors[0], CLASSES + 1),
-        "member": _sums(before * GROUPS + group, errors[1], (CLASSES + 1) * GROUPS),
+        "near": near,
+        "member": chosen.reshape(-1, MEMBERS),
         "out": rows.T @ errors[0],
         "inner": np.stack([rows[a:b].T @ errors[1][a:b] for a, b in zip(border[:-1], border[1:])]),
         "place": energy.sum(0),
-        "query": _sums(last, (energy @ key).reshape(-1, WIDTH), CLASSES + 1),
-        "key": both[:, :WIDTH],
-        "value": both[:, WIDTH:],
+        "query": query,
+        "key": key,
+        "value": value,
     }
 
 
-def _sums(place: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of each place below ``size``."""
-    width = rows.shape[1]
-    cell = (place * width)[:, None] + np.arange(width)
-    return np.bincount(cell.ravel(), rows.ravel(), size * width).reshape(size, width).astype(np.float32)
+def _sums_by_class(label: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class and of ``START``, by a product for each group of classes."""
+    group = (label // MEMBERS).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    border = np.searchsorted(group[order], np.arange(GROUPS + 2, dtype=np.uint8)).tolist()
+    member, rows = np.eye(MEMBERS, dtype=np.float32).take(label[order] % MEMBERS, 0), rows.take(order, 0)
+    return np.concatenate([member[a:b].T @ rows[a:b] for a, b in zip(border[:-1], border[1:])])[: CLASSES + 1]
 
 
 def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarray]], part: int, batch: int = 64) -> tuple[dict[str, np.ndarray], int]:
@@ -164,31 +183,31 @@ def train(w: dict[str, np.ndarray], streams: Iterable[tuple[np.ndarray, np.ndarr
     Returns the new weights and the number of places in the streams.
     """
     random = np.random.default_rng(3)
-    w = {k: v.copy() for k, v in w.items()}
-    moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
+    # All weights in one array, which ``w`` shows by name.
+    flat = np.concatenate([np.empty(0, np.float32), *(v.ravel() for v in w.values())])
+    ends_at = np.cumsum([v.size for v in w.values()], dtype=np.int64)
+    w = {k: part.reshape(v.shape) for (k, v), part in zip(w.items(), np.split(flat, ends_at))}
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     step = places = 0
     for stream, ends in streams:
-        context, target = windows_of(stream, ends)
-        order = random.permutation(len(context))[part::ROUNDS]
+        context, target = windows_of(stream, ends, lambda n: random.permutation(n)[part::ROUNDS])
+        label = np.where(target >= 0, stream[target], -1)
         places += len(stream)
-        for at in range(0, len(order), batch):
+        for at in range(0, len(context), batch):
             step += 1
-            pick = order[at : at + batch]
-            label = np.where(target[pick] >= 0, stream[target[pick]], -1)
+            found = gradient(w, context[at : at + batch], label[at : at + batch])
+            g = np.concatenate([flat[:0], *(found[k].ravel() for k in w)])
+            # Moments are kept as plain sums, 10 and 100 times what Adam has.
             started = (1 - 0.99**step) ** 0.5
-            for k, g in gradient(w, context[pick], label).items():
-                m, v = moment[k]
-                m *= 0.9
-                m += 0.1 * g
-                g *= g
-                g *= 0.01
-                v *= 0.99
-                v += g
-                change = np.sqrt(v, out=g)
-                change += 1e-6 * started
-                np.divide(m, change, out=change)
-                change *= 0.003 * started / (1 - 0.9**step)
-                w[k] -= change
+            mean *= 0.9
+            mean += g
+            square *= 0.99
+            square += np.multiply(g, g, out=g)
+            change = np.sqrt(square, out=g)
+            change += 1e-5 * started
+            np.divide(mean, change, out=change)
+            change *= 0.003 * started / (1 - 0.9**step)
+            flat -= change
     return w, places
 
 
@@ -234,27 +253,65 @@ def pair_logits(pairs: np.ndarray) -> dict[str, np.ndarray]:
     return {"near": np.log(group).astype(np.float32), "member": np.log(share / group[:, :, None]).reshape(-1, MEMBERS).astype(np.float32)}
 
 
+def encode_words(ranks_path: str, data: np.ndarray, start: np.ndarray, end: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subword ids of all distinct words of a block, how many each has, and which of them stands at each place.
+
+    ``word`` has the words' hashes.  Words are encoded together, a line each.
+    Only white space beyond ASCII could join a line's end, so words with any are
+    encoded alone.
+    """
+    encoder = slice_encoder(ranks_path)
+    order = np.argsort(word)
+    new = np.ones(len(word), bool)
+    new[1:] = word[order[1:]] != word[order[:-1]]
+    kind = np.empty(len(word), np.int64)
+    kind[order] = np.cumsum(new) - 1
+    first = order[new]
+    start, end = start[first], end[first]
+    odd = np.zeros(len(first), bool)
+    by_start = np.argsort(start)
+    spaces = np.array([x.start() for x in ODD_SPACE.finditer(data)], np.int64)
+    near = by_start[np.maximum(np.searchsorted(start[by_start], spaces, "right") - 1, 0)] if len(first) else by_start
+    odd[near[spaces < end[near]]] = True
+    plain, rest = np.flatnonzero(~odd), np.flatnonzero(odd)
+    length = end[plain] - start[plain] + 2
+    lines = np.full(int(length.sum()), 0x20, np.uint8)
+    close = np.cumsum(length)
+    lines[close - 1] = 0x0A
+    lines[ranges(close - length + 1, length - 2)] = data[ranges(start[plain], length - 2)]
+    ids = np.array(encoder.merge(lines.tobytes().decode()), np.int64)
+    breaks = ids == encoder.ranks[b"\n"]
+    alone = [encoder.merge(" " + data[a:b].tobytes().decode()) for a, b in zip(start[rest].tolist(), end[rest].tolist())]
+    size = np.concatenate([np.diff(np.flatnonzero(breaks), prepend=-1) - 1, np.array([len(x) for x in alone], np.int64)])
+    place = np.empty(len(first), np.int64)
+    place[np.concatenate([plain, rest])] = np.arange(len(first))
+    return np.concatenate([ids[~breaks], *(np.array(x, np.int64) for x in alone)]), size, place[kind]
+
+
+def _joined(values: np.ndarray, size: np.ndarray, kind: np.ndarray, at: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each document's words, then ``last``, and where each word and each end begins.
+
+    Distinct words have ``size`` of the ``values`` each; ``at``: words before each document.
+    """
+    kind = np.insert(kind, at[1:], len(size))
+    values, size = np.append(values, values.dtype.type(last)), np.append(size, 1)
+    length = size[kind]
+    return values[ranges((np.cumsum(size) - size)[kind], length)], np.concatenate([[0], np.cumsum(length)])
+
+
 def _encoded(ranks_path: str, stop: int) -> Callable:
     """The subword ids of each document's words, then ``stop``, as bytes of the smallest type that holds them."""
-    kind = np.min_scalar_type(stop)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = slice_encoder(ranks_path).merge
-        known: dict[bytes, bytes] = {}
-        final = np.array([stop], kind).tobytes()
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 data = LOWER[data]
                 start, end, at = words(data, offsets)
-                raw = data.tobytes()
-                found = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                for word in set(found) - known.keys():
-                    known[word] = np.array(encode(" " + word.decode()), kind).tobytes()
-                ids = list(map(known.__getitem__, found))
-                docs = [b"".join(ids[a:b]) + final for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(docs, pa.binary())], names=["ids"])
+                ids, size, kind = encode_words(ranks_path, data, start, end, word_hashes(data, start, end))
+                ids, begin = _joined(ids.astype(np.min_scalar_type(stop)), size, kind, at, stop)
+                borders = (begin[at + np.arange(len(at))] * ids.itemsize).astype(np.int32)
+                docs = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(borders.tobytes()), pa.py_buffer(ids.tobytes())])
+                yield pa.RecordBatch.from_arrays([docs], names=["ids"])
 
     return run
 
@@ -375,7 +432,7 @@ def _averaged(encoded: DataFrame, weights: dict[str, np.ndarray], classes: np.nd
 
 
 class WordScorer:
-    """Log10 probability of every word given the words before it, with a bounded cache of words.
+    """Log10 probability of every word given the words before it.
 
     A word's subwords must be followed by one that opens the next word or by
     the end, so the probabilities of all possible words add up to one.
@@ -383,33 +440,19 @@ class WordScorer:
 
     def __init__(self, model: AttentionModel):
         self.model = model
-        self.encode = slice_encoder(model.ranks_path).merge
-        self.class_of, self.share_of = model.classes.tolist(), model.shares.tolist()
-        self.classes: dict[bytes, bytes] = {}
-        self.shares: dict[bytes, float] = {}
-
-    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of the words at ``start`` to ``end`` and of the end of each document; ``at``: words before each."""
-        raw = data.tobytes()
-        found = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
-        if len(self.classes) > CACHED_WORDS:
-            self.classes.clear()
-            self.shares.clear()
-        for word in set(found) - self.classes.keys():
-            ids = self.encode(" " + word.decode())
-            self.classes[word] = bytes([self.class_of[i] for i in ids])
-            self.shares[word] = sum([self.share_of[i] for i in ids])
-        known = list(map(self.classes.__getitem__, found))
-        size = np.concatenate([[0], np.cumsum(np.fromiter(map(len, known), np.int64, len(known)))])
-        stream = np.insert(np.frombuffer(b"".join(known), np.uint8), size[at[1:]], END).astype(np.int64)
-        ends = size[at[1:]] + np.arange(1, len(at))
-        logs = log_masses(self.model.weights, self.model.opens, stream, ends).astype(float)
-        first = size[:-1] + np.repeat(np.arange(len(at) - 1), np.diff(at))
-        follow = first + np.diff(size)
+
+    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of the words at ``start`` to ``end`` and of the end of each document; ``at``: words before each, ``word``: hashes."""
+        ids, size, kind = encode_words(self.model.ranks_path, data, start, end, word)
+        stream, begin = _joined(self.model.classes[ids], size, kind, at, END)
+        logs = log_masses(self.model.weights, self.model.opens, stream, begin[at[1:] + np.arange(1, len(at))]).astype(float)
+        place = np.arange(len(kind)) + np.repeat(np.arange(len(at) - 1), np.diff(at))
+        first, follow = begin[place], begin[place + 1]
         each = np.concatenate([[0], np.cumsum(logs[:, 0])])
         scores = each[follow] - each[first] - logs[first, 1] + logs[follow, 1]
-        within = np.fromiter(map(self.shares.__getitem__, found), float, len(found))
-        return scores / np.log(10) + within, (logs[ends - 1, 0] - logs[ends - 1, 1]) / np.log(10)
+        within = np.bincount(np.repeat(np.arange(len(size)), size), self.model.shares[ids], len(size))[kind]
+        last = logs[begin[at[1:] + np.arange(len(at) - 1)]]
+        return scores / np.log(10) + within, (last[:, 0] - last[:, 1]) / np.log(10)
 
 
 def score_texts(docs: DataFrame, training: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -136,8 +136,9 @@ def _kept_words(parts: int, scorer: Callable) -> Callable:
             for _, data, offsets in text_blocks(batch.column(1)):
                 data = LOWER[data]
                 start, end, at = words(data, offsets)
-                model, last = score(data, start, end, at)
-                word = np.append(word_hashes(data, start, end).view(np.int64), np.full(len(last), NO_WORD))
+                word = word_hashes(data, start, end)
+                model, last = score(data, start, end, at, word)
+                word = np.append(word.view(np.int64), np.full(len(last), NO_WORD))
                 step = np.rint(np.maximum(np.append(model, last), -300) * STEPS).astype(np.int64)
                 order = np.lexsort((step, word))
                 word, step = word[order], step[order]
@@ -204,8 +205,9 @@ def _score(parts: int, frequent: np.ndarray, seen: np.ndarray, ends: int, factor
                 data = LOWER[data]
                 start, end, at = words(data, offsets)
                 n = len(at) - 1
-                model, last = score(data, start, end, at)
-                word = word_hashes(data, start, end).view(np.int64)
+                word = word_hashes(data, start, end)
+                model, last = score(data, start, end, at, word)
+                word = word.view(np.int64)
                 doc = np.repeat(np.arange(n), np.diff(at))
                 place = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
                 often = frequent[place] == word

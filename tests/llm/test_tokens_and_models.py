@@ -15,6 +15,7 @@ from paylens.llm.embedding_dedup import near_duplicate_vectors
 from paylens.llm.neighbours import distinct_vectors, nearest_neighbours
 from paylens.llm.packing import pack_sequences
 from paylens.llm.quality import fit_quality, keep_quality, score_quality
+from paylens.llm.text import word_hashes, words
 from paylens.llm.token_counts import count_tokens
 
 PARTS = ["'s", "'re", "'ll", "'", "a", "The", "don't", " ", "  ", "\n", " \n", "\t", "é", "　", "\x85", "12", "!", "?!", "中文", " of", "<|endoftext|>", "😀"]
@@ -160,6 +161,18 @@ def test_model_counts_every_training_document(spark):
     assert (model.classes == classes).all() and np.allclose(model.shares, shares)
 
 
+def test_words_encoded_together_have_the_ids_that_each_has_alone():
+    """Made-up words, some with white space beyond ASCII, which could join the white space around them."""
+    rng, ranks = random.Random(10), path("byte_bpe_50k.tiktoken")
+    listed = ["".join(rng.choice(["'s", "a", "The", "\x85", "\xa0", "\u2009", "\u3000", "12", "?!", "中文", "“", "😀"]) for _ in range(rng.randint(1, 6))) for _ in range(2000)]
+    for listed in (listed, ["\u3000"], []):
+        data = np.frombuffer(" ".join(listed).encode(), np.uint8)
+        start, end, _ = words(data, np.array([0, len(data)]))
+        ids, size, kind = attention_lm.encode_words(ranks, data, start, end, word_hashes(data, start, end))
+        each = np.split(ids, np.cumsum(size))
+        assert [each[i].tolist() for i in kind] == [slice_encoder(ranks).merge(" " + word) for word in listed]
+
+
 def test_rounds_train_on_every_window_once(monkeypatch):
     stream, ends = np.arange(5000) % 200, np.array([7, 900, 901, 5000])
     seen = []
